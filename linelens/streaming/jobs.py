@@ -51,10 +51,13 @@ def track_plays_hourly_stream(lines: DataFrame, lateness: str = "1 hour") -> Dat
     """Valid plays per track per UTC hour of arrival: (window_start, track_id, plays).
 
     The watermark follows ``landed_at`` and is set before validity checks,
-    so every arriving row moves it. In append mode each hour is emitted
+    so every arriving row moves it, malformed or heartbeat rows included. In append mode each hour is emitted
     once, when the watermark passes its end.
     """
-    plays = ingest.valid(ingest.parse_plays(lines.withWatermark("landed_at", lateness), ("user_id", "track_id")))
+    parsed = ingest.parse_plays(lines.withWatermark("landed_at", lateness), ("user_id", "track_id"))
+    # The validity test mentions the event-time column, so the optimizer
+    # keeps it above the watermark and rejected rows still advance it.
+    plays = parsed.where(F.when(F.col("landed_at").isNotNull(), F.col("reason").isNull()))
     return (
         plays.groupBy(F.window("landed_at", "1 hour").alias("w"), "track_id")
         .agg(F.count(F.lit(1)).alias("plays"))
