@@ -12,125 +12,150 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.rules import utc_date
 from ..operators import calls as calls_ops
 from ..operators import ingest
-from ..functions.rules import utc_date
 from .reports import path_exists, publish_atomically
 
-_SUMS = ("total_plays", "shares", "radio_plays", "skips")
 METRIC_COLUMNS = ("track_id", "total_plays", "unique_listeners", "shares", "radio_plays", "skips")
+METRIC_SCHEMA = "track_id string, total_plays long, unique_listeners long, shares long, radio_plays long, skips long"
 
 
-class TrackMetricsStore:
-    """Per-track metrics (total_plays, unique_listeners, shares, radio_plays,
-    skips) upserted by track_id, one landing day at a time.
-
-    Layout under ``root``:
+def _list_children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
-    - ``listeners/batch=<day>``: the (track_id, user_id) pairs first seen in
-      that day's batch, so distinct listeners merge exactly;
-    - ``metrics/batch=<day>``: the full metrics table after that batch. Its
-      presence is the record that the batch was applied.
 
-    Both are published by atomic rename. Reapplying an applied batch is a
-    no-op, and a batch interrupted after its listener pairs were published
-    is redone against the pairs of earlier batches only, so nothing is
-    counted twice.
+class TrackMetricsStore:
+    """Per-track metrics (total_plays, unique_listeners, shares, radio_plays,
+    skips) upserted by track_id as daily batches of play lines arrive.
+
+    Batches are identified by their UTC landing day and applied in day
+    order. A commit merges one batch, or several consecutive pending ones
+    (the merge is a sum per track plus a union of listener sets, so the
+    result is the same either way). Layout under ``root``:
+
+    - ``listeners/through=<day>``: (track_id, user_id) pairs first seen in the
+      commit ending at that day, so distinct listeners merge exactly;
+    - ``metrics/through=<day>``: the whole table after that commit. Its
+      presence records every batch up to that day as applied.
+
+    Both are published by atomic rename. Applying a batch at or before the
+    last commit is a no-op, and a commit interrupted after its listener pairs
+    were published is redone against the pairs of earlier commits only, so
+    nothing is counted twice.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _metrics_path(self, day: str) -> str:
-        return f"{self.root}/metrics/batch={day}"
-
-    def _listeners_path(self, day: str) -> str:
-        return f"{self.root}/listeners/batch={day}"
+    def _path(self, kind: str, day: str) -> str:
+        return f"{self.root}/{kind}/through={day}"
 
-    def applied_batches(self) -> list[str]:
-        path = f"{self.root}/metrics"
-        if not path_exists(self.spark, path):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-        return sorted(name.split("=", 1)[1] for name in names if name.startswith("batch="))
+    def applied_through(self) -> str | None:
+        """The last applied batch day, or None before the first commit."""
+        names = _list_children(self.spark, f"{self.root}/metrics")
+        days = sorted(name.split("=", 1)[1] for name in names if name.startswith("through="))
+        return days[-1] if days else None
 
     def current(self) -> DataFrame:
-        """The stored table after the latest applied batch."""
-        applied = self.applied_batches()
-        if not applied:
-            return self.spark.createDataFrame(
-                [], "track_id string, total_plays long, unique_listeners long, shares long, radio_plays long, skips long"
-            )
-        return self.spark.read.parquet(self._metrics_path(applied[-1])).select(*METRIC_COLUMNS)
+        """The stored table after the latest commit."""
+        last = self.applied_through()
+        if last is None:
+            return self.spark.createDataFrame([], METRIC_SCHEMA)
+        return self.spark.read.parquet(self._path("metrics", last)).select(*METRIC_COLUMNS)
 
     def _earlier_listeners(self, day: str) -> DataFrame | None:
+        """Listener pairs of commits before ``day`` (partition-pruned read)."""
         path = f"{self.root}/listeners"
-        if not path_exists(self.spark, path):
+        if not any(name.startswith("through=") for name in _list_children(self.spark, path)):
             return None
         pairs = self.spark.read.parquet(path)
-        return pairs.where(F.col("batch").cast("string") < F.lit(day)).select("track_id", "user_id")
-
-    def apply(self, day: str, lines: DataFrame) -> bool:
-        """Merge one day's landed play lines; False if already applied.
+        return pairs.where(F.col("through").cast("string") < F.lit(day)).select("track_id", "user_id")
 
-        Batches must be applied in day order.
-        """
-        if path_exists(self.spark, self._metrics_path(day)):
+    def apply(self, day: str, plays: DataFrame) -> bool:
+        """Merge the valid plays (``ingest_plays`` output) of every pending
+        batch up to ``day``; False when ``day`` was already applied."""
+        last = self.applied_through()
+        if last is not None and day <= last:
             return False
-        applied = self.applied_batches()
-        if applied and applied[-1] > day:
-            raise ValueError(f"batch {day} is older than the last applied batch {applied[-1]}")
-        plays = ingest.ingest_plays(lines)
-        batch_pairs = plays.select("track_id", "user_id").distinct()
+        # New listener pairs: pairs of this commit not seen in earlier ones.
+        # Both merges below are a union plus one aggregation, a single
+        # shuffle each, instead of joins.
+        batch_pairs = plays.select("track_id", "user_id", F.lit(1).alias("_new"))
         earlier = self._earlier_listeners(day)
-        new_pairs = batch_pairs if earlier is None else batch_pairs.join(earlier, ["track_id", "user_id"], "left_anti")
-        listeners_path = self._listeners_path(day)
+        if earlier is not None:
+            batch_pairs = batch_pairs.unionByName(earlier.withColumn("_new", F.lit(0)))
+        new_pairs = (
+            batch_pairs.groupBy("track_id", "user_id").agg(F.min("_new").alias("_new")).where(F.col("_new") == 1).drop("_new")
+        )
+        listeners_path = self._path("listeners", day)
         if not path_exists(self.spark, listeners_path):
             publish_atomically(self.spark, lambda p: new_pairs.write.parquet(p), listeners_path)
-        fresh = self.spark.read.parquet(listeners_path).groupBy("track_id").agg(
-            F.count(F.lit(1)).alias("new_listeners")
+        zero = F.lit(0).cast("long")
+        rows = (
+            self.current()
+            .unionByName(
+                plays.select(
+                    "track_id",
+                    F.lit(1).cast("long").alias("total_plays"),
+                    zero.alias("unique_listeners"),
+                    F.col("shared").cast("long").alias("shares"),
+                    F.col("radio").cast("long").alias("radio_plays"),
+                    F.col("skipped").cast("long").alias("skips"),
+                )
+            )
+            .unionByName(
+                self.spark.read.parquet(listeners_path).select(
+                    "track_id",
+                    zero.alias("total_plays"),
+                    F.lit(1).cast("long").alias("unique_listeners"),
+                    zero.alias("shares"),
+                    zero.alias("radio_plays"),
+                    zero.alias("skips"),
+                )
+            )
         )
-        delta = plays.groupBy("track_id").agg(
-            F.count(F.lit(1)).alias("total_plays"),
-            F.sum("shared").cast("long").alias("shares"),
-            F.sum("radio").cast("long").alias("radio_plays"),
-            F.sum("skipped").cast("long").alias("skips"),
-        ).join(fresh, "track_id", "left")
-        old = self.current()
-        merged = old.join(delta.withColumnsRenamed({c: f"d_{c}" for c in _SUMS}), "track_id", "full_outer").select(
-            "track_id",
-            *[
-                (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"d_{c}"), F.lit(0))).cast("long").alias(c)
-                for c in ("total_plays",)
-            ],
-            (F.coalesce("unique_listeners", F.lit(0)) + F.coalesce("new_listeners", F.lit(0)))
-            .cast("long")
-            .alias("unique_listeners"),
-            *[
-                (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"d_{c}"), F.lit(0))).cast("long").alias(c)
-                for c in ("shares", "radio_plays", "skips")
-            ],
+        merged = rows.groupBy("track_id").agg(
+            *[F.sum(c).cast("long").alias(c) for c in METRIC_COLUMNS[1:]]
         )
-        return publish_atomically(self.spark, lambda p: merged.write.parquet(p), self._metrics_path(day))
+        return publish_atomically(self.spark, lambda p: merged.write.parquet(p), self._path("metrics", day))
+
 
+def daily_batches(lines: DataFrame) -> DataFrame:
+    """Valid plays of landed play lines with their batch ``day`` (UTC landing
+    date as 'yyyy-MM-dd')."""
+    parsed = ingest.valid(ingest.parse_plays(lines)).withColumn("day", F.date_format(utc_date(F.col("landed_at")), "yyyy-MM-dd"))
+    return parsed.select("day", "line_id", *ingest.PLAY_FIELDS)
 
-def landing_days(lines: DataFrame) -> list[str]:
-    """The UTC landing dates present in ``lines``, in order (one small row
-    per day reaches the driver)."""
-    days = lines.select(utc_date(F.col("landed_at")).alias("day")).distinct().orderBy("day").collect()
-    return [row["day"].isoformat() for row in days]
 
+def merge_daily_batches(store: TrackMetricsStore, lines: DataFrame, days_per_commit: int = 1) -> DataFrame:
+    """Apply every pending landing day of ``lines`` in day order, committing
+    ``days_per_commit`` consecutive days at a time; returns the final table.
 
-def merge_daily_batches(store: TrackMetricsStore, lines: DataFrame) -> DataFrame:
-    """Apply every landing day of ``lines`` in order, skipping applied ones;
-    returns the final stored table."""
-    day_col = utc_date(F.col("landed_at"))
-    for day in landing_days(lines):
-        store.apply(day, lines.where(day_col == F.lit(dt.date.fromisoformat(day))))
+    The lines are parsed once and staged by day next to the store, so each
+    commit reads only its own days.
+    """
+    spark = store.spark
+    staged_path = f"{store.root}/staged"
+    if not path_exists(spark, staged_path):
+        publish_atomically(
+            spark,
+            lambda p: daily_batches(lines).repartition("day").write.partitionBy("day").parquet(p),
+            staged_path,
+        )
+    days = sorted(name.split("=", 1)[1] for name in _list_children(spark, staged_path) if name.startswith("day="))
+    last = store.applied_through()
+    pending = [d for d in days if last is None or d > last]
+    staged = spark.read.parquet(staged_path)
+    for start in range(0, len(pending), days_per_commit):
+        group = pending[start : start + days_per_commit]
+        store.apply(group[-1], staged.where(F.col("day").cast("string").isin(group)))
     return store.current()
 
 

@@ -513,7 +513,7 @@ def track_metrics_incremental_merge(spark: SparkSession, folder: str, store_root
     from .incremental import TrackMetricsStore, merge_daily_batches
 
     store = TrackMetricsStore(spark, store_root or scratch_path(spark, "track-metrics"))
-    return merge_daily_batches(store, read_landing(spark, folder, landing.PLAYS))
+    return merge_daily_batches(store, read_landing(spark, folder, landing.PLAYS), days_per_commit=1)
 
 
 def call_daily_totals_partitioned(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
