@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.frames import ranked
+from ..functions.frames import attach_totals, ranked
 from ..functions.rules import elapsed_seconds, utc_date, utc_hour_of_day, whole_minutes
 
 STD_FLAG = "1"
@@ -213,7 +213,7 @@ def _sessionize(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame
     )
 
 
-def caller_call_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_hours: int = 24) -> DataFrame:
+def caller_call_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_hours: int = 1) -> DataFrame:
     """Group each caller's calls into sessions separated by more than
     ``gap_minutes`` without a call: (caller, session_start, session_end, calls).
 
@@ -301,13 +301,18 @@ def overlapping_calls(calls: DataFrame, bucket_minutes: int = 60) -> DataFrame:
 # ------------------------------------------------------------ sampling
 
 
-def sampled_std_minutes_estimate(calls: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def sampled_std_minutes_estimate(calls: DataFrame, fraction: float = 0.01, seed: int = 17, z: float = 1.96) -> DataFrame:
     """Estimate long-distance minutes per UTC day from a Bernoulli sample.
 
-    Each valid flagged line is kept with probability ``fraction``; the daily
-    estimate is the sample sum divided by ``fraction`` (Horvitz-Thompson) and
-    the 95% interval uses its unbiased variance estimate,
-    sum((1 - p) / p^2 * y^2) over sampled lines.
+    Each valid flagged line with both times is kept with probability ``p =
+    fraction``; a day's estimate is its sample sum divided by p
+    (Horvitz-Thompson). The estimator's variance, (1 - p) / p * n_d * E[y^2]
+    for n_d lines that day, is estimated with the day's line count read off
+    the sample, (m_d + 1) / p for m_d sampled lines (the +1 keeps days with
+    very few sampled lines from getting a near-zero width), and the second
+    moment E[y^2] pooled over every sampled line, which is stable even when a
+    day has only a handful of samples. The interval is estimate +- z
+    standard errors.
     """
     p = float(fraction)
     sample = (
@@ -315,12 +320,11 @@ def sampled_std_minutes_estimate(calls: DataFrame, fraction: float = 0.01, seed:
         .select(utc_date(F.col("start_ts")).alias("call_date"), call_minutes().cast("double").alias("y"))
         .sample(withReplacement=False, fraction=p, seed=seed)
     )
-    daily = sample.groupBy("call_date").agg(
-        (F.sum("y") / p).alias("est_minutes"),
-        (F.sum(F.col("y") * F.col("y")) * ((1 - p) / (p * p))).alias("var"),
-    )
-    half = F.lit(1.96) * F.sqrt("var")
-    return daily.select(
+    moment = sample.agg(F.avg(F.col("y") * F.col("y")).alias("ey2"))
+    daily = sample.groupBy("call_date").agg((F.sum("y") / p).alias("est_minutes"), F.count(F.lit(1)).alias("m"))
+    var = (F.lit((1 - p) / (p * p)) * (F.col("m") + 1) * F.col("ey2"))
+    half = F.lit(z) * F.sqrt(var)
+    return attach_totals(daily, moment).select(
         "call_date",
         "est_minutes",
         (F.col("est_minutes") - half).alias("low"),

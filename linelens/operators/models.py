@@ -22,30 +22,41 @@ from ..functions.rules import utc_date, utc_hour_of_day, utc_hour_start, whole_m
 # ------------------------------------------------------------ skip model
 
 
-def _smoothed_rate(train: DataFrame, key: str, prior: DataFrame, strength: float) -> DataFrame:
-    """Skip rate per ``key`` shrunk toward the global rate (additive smoothing)."""
-    stats = train.groupBy(key).agg(F.count(F.lit(1)).alias(f"{key}_n"), F.sum("label").alias("_s"))
-    return attach_totals(stats, prior).select(
-        key,
-        ((F.col("_s") + F.lit(strength) * F.col("prior")) / (F.col(f"{key}_n") + F.lit(strength))).alias(f"{key}_rate"),
-        F.log1p(F.col(f"{key}_n")).alias(f"{key}_log_n"),
-    )
+def _key_stats(train: DataFrame, key: str) -> DataFrame:
+    return train.groupBy(key).agg(F.count(F.lit(1)).alias(f"{key}_n"), F.sum("label").alias(f"{key}_s"))
 
 
-def skip_features(plays: DataFrame, train: DataFrame, strength: float = 5.0) -> DataFrame:
+def skip_features(plays: DataFrame, train: DataFrame, strength: float = 20.0, leave_one_out: bool = False) -> DataFrame:
     """Features per play from training lines only: smoothed user and track
-    skip rates, their activity, radio and shared. Unknown users or tracks
-    fall back to the global training rate."""
+    skip rates (shrunk toward the global training rate), their activity,
+    radio and shared.
+
+    With ``leave_one_out`` (for the training lines themselves) each line's
+    own label is taken out of its user and track rates, so the model cannot
+    learn from a feature that already contains the answer. Unknown users or
+    tracks fall back to the global rate.
+    """
     prior = train.agg(F.avg("label").alias("prior"))
-    user = _smoothed_rate(train, "user_id", prior, strength)
-    track = _smoothed_rate(train, "track_id", prior, strength)
-    joined = attach_totals(plays.join(user, "user_id", "left").join(track, "track_id", "left"), prior)
+    joined = attach_totals(
+        plays.join(_key_stats(train, "user_id"), "user_id", "left").join(_key_stats(train, "track_id"), "track_id", "left"),
+        prior,
+    )
+    own = F.col("label") if leave_one_out else F.lit(0.0)
+    own_n = F.lit(1) if leave_one_out else F.lit(0)
+
+    def rate(key: str):
+        n = F.coalesce(F.col(f"{key}_n"), F.lit(0)) - own_n
+        s = F.coalesce(F.col(f"{key}_s"), F.lit(0.0)) - own
+        return (s + F.lit(strength) * F.col("prior")) / (n + F.lit(strength)), F.log1p(n.cast("double"))
+
+    user_rate, user_n = rate("user_id")
+    track_rate, track_n = rate("track_id")
     return joined.select(
         "*",
-        F.coalesce("user_id_rate", "prior").alias("f_user"),
-        F.coalesce("track_id_rate", "prior").alias("f_track"),
-        F.coalesce("user_id_log_n", F.lit(0.0)).alias("f_user_n"),
-        F.coalesce("track_id_log_n", F.lit(0.0)).alias("f_track_n"),
+        user_rate.alias("f_user"),
+        track_rate.alias("f_track"),
+        user_n.alias("f_user_n"),
+        track_n.alias("f_track_n"),
         F.col("radio").cast("double").alias("f_radio"),
         F.col("shared").cast("double").alias("f_shared"),
     )
@@ -81,7 +92,7 @@ def skip_prediction(plays: DataFrame, is_holdout, model_path: str | None = None)
     labelled = plays.withColumn("label", (F.col("skipped") == 1).cast("double"))
     train = labelled.where(~is_holdout)
     holdout = plays.where(is_holdout)
-    model = train_skip_model(skip_features(train, train))
+    model = train_skip_model(skip_features(train, train, leave_one_out=True))
     if model_path:
         model.write().overwrite().save(model_path)
     return skip_probabilities(model, skip_features(holdout, train))

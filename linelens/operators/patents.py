@@ -175,9 +175,9 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-9,
     max_iterations: int = 300,
-    check_every: int = 5,
+    check_every: int = 10,
 ) -> DataFrame:
     """PageRank over distinct directed edges, dangling mass spread evenly:
     r(v) = (1-d)/N + d * (sum over u->v of r(u)/outdeg(u) + dangling/N).

@@ -199,17 +199,49 @@ def repeated_lines_across_documents(lines: DataFrame, min_documents: int = 3) ->
     )
 
 
-def heavy_hitter_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
-    """Tokens making up at least ``support`` of all tokens: (word, est_occurrences).
-
-    Counts are combined map-side per task before the shuffle, so each task
-    ships at most one row per distinct word it saw; the threshold is then
-    applied against the exact total.
+def _misra_gries_summaries(counters: int):
+    """Per-task Misra-Gries summary of the ``word`` column.
+
+    Each Arrow batch is counted with pandas, merged into the running summary,
+    and pruned back to ``counters`` entries by subtracting the
+    (counters + 1)-th largest count (the mergeable form of the algorithm), so
+    a task holds at most ``counters`` words plus one batch's vocabulary and
+    every count it reports is low by at most n / (counters + 1). A final row
+    with a null word carries the task's token total.
     """
-    counts = word_count(lines)
-    total = counts.agg(F.sum("occurrences").alias("n"))
-    return (
-        attach_totals(counts, total)
-        .where(F.col("occurrences") >= F.col("n") * F.lit(support))
-        .select("word", F.col("occurrences").alias("est_occurrences"))
-    )
+    import pandas as pd
+
+    def summarise(batches):
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            total += len(batch)
+            summary = summary.add(batch["word"].value_counts(), fill_value=0)
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        words = pd.DataFrame({"word": summary.index.astype(object), "cnt": summary.values.astype("int64")})
+        words = pd.concat([words, pd.DataFrame({"word": [None], "cnt": [total]})], ignore_index=True)
+        yield words
+
+    return summarise
+
+
+def heavy_hitter_words(lines: DataFrame, support: float = 0.001, counters: int = 5000) -> DataFrame:
+    """Tokens making up at least ``support`` of all tokens, in one
+    bounded-memory pass: (word, est_occurrences).
+
+    Every task keeps a Misra-Gries summary of at most ``counters`` words;
+    summaries are merged by summing per word, which undercounts any word by
+    at most N / (counters + 1) for N tokens in total. Words whose merged
+    count reaches (support - 1 / (counters + 1)) * N are reported, so every
+    word at or above ``support`` is found and none below
+    support - 1 / (counters + 1) is. Only the summaries are shuffled.
+    """
+    slack = 1.0 / (counters + 1)
+    summaries = tokens(lines).mapInPandas(_misra_gries_summaries(counters), "word string, cnt long")
+    total = summaries.where(F.col("word").isNull()).agg(F.sum("cnt").alias("n"))
+    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("cnt").alias("est_occurrences"))
+    return attach_totals(merged, total).where(
+        F.col("est_occurrences") >= F.col("n") * F.lit(support - slack)
+    ).select("word", "est_occurrences")

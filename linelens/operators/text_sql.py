@@ -35,10 +35,6 @@ SELECT file_name, CAST(rank AS INTEGER) AS rank, word, score FROM (
   SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank FROM s) WHERE rank <= 10
 """
 
-APPROX_HEAVY_HITTER_WORDS_SQL = f"""WITH c AS ({WORD_COUNT_SQL})
-SELECT word, occurrences AS est_occurrences FROM c WHERE occurrences >= 0.001 * (SELECT sum(occurrences) FROM c)
-"""
-
 LONGEST_TOKENS_SQL = f"""WITH c AS ({WORD_COUNT_SQL})
 SELECT CAST(rank AS INTEGER) AS rank, word, word_length, occurrences FROM (
   SELECT row_number() OVER (ORDER BY word_length DESC, word) AS rank, * FROM (

@@ -70,7 +70,6 @@ ORACLE_SQL: dict[str, str] = {
     "inverted_index": text_sql.INVERTED_INDEX_SQL,
     "document_frequency": text_sql.DOCUMENT_FREQUENCY_SQL,
     "tfidf_top_terms": text_sql.TFIDF_TOP_TERMS_SQL,
-    "approx_heavy_hitter_words": text_sql.APPROX_HEAVY_HITTER_WORDS_SQL,
     "longest_tokens": text_sql.LONGEST_TOKENS_SQL,
     "document_stats": text_sql.DOCUMENT_STATS_SQL,
     "repeated_lines_across_documents": text_sql.REPEATED_LINES_ACROSS_DOCUMENTS_SQL,

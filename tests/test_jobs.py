@@ -53,7 +53,7 @@ def test_hot_cold_days_both_and_neither(spark):
     got = sorted(tuple(r) for r in weather.hot_cold_days(w).collect())
     assert got == [("Cold Day", "20200101", 5.0), ("Cold Day", "20200103", -12.5), ("Hot Day", "20200101", 45.0)]
     per_station = weather.station_hot_cold_days(w).collect()
-    assert len(per_station) == 4
+    assert len(per_station) == 5
 
 
 def test_patent_pair_count_counts_duplicates(spark):

@@ -79,7 +79,10 @@ def test_partitioned_daily_totals_overwrite_only_recomputed_dates(spark, tmp_pat
         (dt.date(2026, 1, 2), "A", 1, 0, 0),
         (dt.date(2026, 1, 2), "B", 1, 1, 5),
     ]
-    assert sorted(os.listdir(path))[:2] == ["_SUCCESS", "call_date=2026-01-01"]
+    assert sorted(d for d in os.listdir(path) if d.startswith("call_date=")) == [
+        "call_date=2026-01-01",
+        "call_date=2026-01-02",
+    ]
 
 
 def test_merging_days_one_or_seven_per_commit_agree(spark, tmp_path):
