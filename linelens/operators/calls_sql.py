@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the call record jobs; see ``ingest_sql``."""
 
-from .ingest_sql import VALID_CALLS, utc_date, whole_minutes
+from .ingest_sql import VALID_CALLS, whole_minutes
 
 _C = f"WITH calls AS ({VALID_CALLS})"
 _MIN = whole_minutes("start_ts", "end_ts")

@@ -222,7 +222,7 @@ def forecast_hourly_volume(calls: DataFrame, days: int = 7, recent_weeks: int =
     with_span = attach_totals(filled, span)
     recent = with_span.where(
         F.col("hour_start") > F.col("last") - F.expr(f"INTERVAL {recent_weeks * 7} DAYS")
-    ).withColumn("dow", F.dayofweek(F.col("hour_start"))).withColumn("hod", F.hour(F.col("hour_start")))
+    ).withColumn("dow", F.dayofweek(utc_date(F.col("hour_start")))).withColumn("hod", utc_hour_of_day(F.col("hour_start")))
     profile = recent.groupBy("dow", "hod").agg(F.avg("calls").alias("mean_calls"))
     last_week = recent.where(F.col("hour_start") > F.col("last") - F.expr("INTERVAL 7 DAYS")).agg(
         F.sum("calls").alias("last_week")
@@ -239,7 +239,7 @@ def forecast_hourly_volume(calls: DataFrame, days: int = 7, recent_weeks: int =
                 F.expr("INTERVAL 1 HOUR"),
             )
         ).alias("hour_start")
-    ).withColumn("dow", F.dayofweek("hour_start")).withColumn("hod", F.hour("hour_start"))
+    ).withColumn("dow", F.dayofweek(utc_date(F.col("hour_start")))).withColumn("hod", utc_hour_of_day(F.col("hour_start")))
     return attach_totals(future.join(profile, ["dow", "hod"], "left"), scale).select(
         "hour_start",
         (F.coalesce("mean_calls", F.lit(0.0)) * F.col("scale")).alias("forecast_calls"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.frames import ranked
+from ..functions.rules import utc_date
 
 
 
@@ -268,3 +269,11 @@ def merge_track_metrics(plays: DataFrame) -> DataFrame:
     unique_listeners, shares, radio_plays, skips."""
     return track_play_summary(plays).drop("radio_skips")
 
+
+
+def track_daily_listeners(plays: DataFrame) -> DataFrame:
+    """Per UTC landing day and track: plays and distinct listeners. Needs
+    ``landed_at``: (day, track_id, plays, listeners)."""
+    return plays.groupBy(utc_date(F.col("landed_at")).alias("day"), "track_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
+    )

@@ -107,3 +107,9 @@ SELECT row_number() OVER (ORDER BY track_id || ',') AS line_no,
        track_id || ',' || chr(9) || CAST(total_plays AS VARCHAR) AS text
 FROM t
 """
+
+TRACK_DAILY_LISTENERS_SQL = f"""{_TU}
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, track_id, count(*) AS plays,
+       count(DISTINCT user_id) AS listeners
+FROM plays GROUP BY 1, 2
+"""

@@ -89,3 +89,20 @@ def salary_outliers(salaries: DataFrame, factor: float = 10.0) -> DataFrame:
         .where(F.col("salary") > F.col("median_salary") * factor)
         .select("line_id", "dept_id", "salary", (F.col("salary") / F.col("median_salary")).alias("ratio"))
     )
+
+
+def department_case_collisions(salaries: DataFrame) -> DataFrame:
+    """Department codes that differ only by letter case ('ENG-65', 'eng-65'):
+    (dept_key, variants, lines, dept_ids) with dept_key the upper-cased code
+    and dept_ids the sorted distinct spellings. Only keys with at least two
+    spellings are kept; the spellings per key are few, so the sorted set is
+    small."""
+    return (
+        salaries.groupBy(F.upper("dept_id").alias("dept_key"))
+        .agg(
+            F.count_distinct("dept_id").alias("variants"),
+            F.count(F.lit(1)).alias("lines"),
+            F.array_sort(F.collect_set("dept_id")).alias("dept_ids"),
+        )
+        .where(F.col("variants") >= 2)
+    )

@@ -29,3 +29,9 @@ SALARY_OUTLIERS_SQL = f"""{_S}, m AS (SELECT dept_id, median(salary) AS med FROM
 SELECT line_id, dept_id, salary, salary / med AS ratio FROM s JOIN m USING (dept_id)
 WHERE med > 0 AND salary > 10 * med
 """
+
+DEPARTMENT_CASE_COLLISIONS_SQL = f"""{_S}
+SELECT upper(dept_id) AS dept_key, count(DISTINCT dept_id) AS variants, count(*) AS lines,
+       list_sort(list_distinct(list(dept_id))) AS dept_ids
+FROM s GROUP BY 1 HAVING count(DISTINCT dept_id) >= 2
+"""

@@ -9,6 +9,12 @@ WORD_COUNT_SQL = f"{_T} SELECT word, count(*) AS occurrences FROM t GROUP BY wor
 
 WORD_LENGTH_HISTOGRAM_SQL = f"{_T} SELECT {UTF16_LENGTH} AS word_length, count(*) AS occurrences FROM t GROUP BY 1"
 
+# Full Unicode lower-casing maps U+0130 to 'i' plus U+0307; DuckDB's lower()
+# uses the one-character mapping, so the reference spells that case out.
+WORD_COUNT_FOLDED_SQL = f"""{_T}, f AS (SELECT regexp_replace(lower(replace(word, chr(304), 'i' || chr(775))), '^\\p{{P}}+|\\p{{P}}+$', '', 'g') AS word FROM t)
+SELECT word, count(*) AS occurrences FROM f WHERE word <> '' GROUP BY word
+"""
+
 TOP_WORDS_SQL = f"""WITH c AS ({WORD_COUNT_SQL})
 SELECT CAST(rank AS INTEGER) AS rank, word, occurrences FROM (
   SELECT row_number() OVER (ORDER BY occurrences DESC, word) AS rank, * FROM c) WHERE rank <= 50

@@ -223,3 +223,19 @@ def weather_gap_fill(records: DataFrame) -> DataFrame:
         "max_method",
         "min_method",
     )
+
+
+def station_daily_range(records: DataFrame) -> DataFrame:
+    """Diurnal range per station over lines with both values:
+    (station_id, lines, mean_range, min_range, max_range), range = t_max - t_min."""
+    spread = F.col("t_max") - F.col("t_min")
+    return (
+        records.where(F.col("t_max").isNotNull() & F.col("t_min").isNotNull())
+        .groupBy("station_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.avg(spread).alias("mean_range"),
+            F.min(spread).alias("min_range"),
+            F.max(spread).alias("max_range"),
+        )
+    )

@@ -54,3 +54,9 @@ b AS (SELECT *, max(t_max) OVER (PARTITION BY station_id ORDER BY obs_date
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM d)
 SELECT station_id, obs_date, t_max FROM b WHERE best IS NULL OR t_max > best
 """
+
+STATION_DAILY_RANGE_SQL = f"""{_W}
+SELECT station_id, count(*) AS lines, avg(t_max - t_min) AS mean_range, min(t_max - t_min) AS min_range,
+       max(t_max - t_min) AS max_range
+FROM w WHERE t_max IS NOT NULL AND t_min IS NOT NULL GROUP BY station_id
+"""

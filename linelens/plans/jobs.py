@@ -525,3 +525,19 @@ def call_daily_totals_partitioned(spark: SparkSession, folder: str, table_path:
     path = table_path or scratch_path(spark, "call-daily-totals")
     write_call_daily_totals(calls(spark, folder), path)
     return read_call_daily_totals(spark, path)
+
+
+# ---------------------------------------------------------- further jobs
+
+
+def station_daily_range(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.station_daily_range(weather(spark, folder))
+
+
+def department_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return salary_ops.department_case_collisions(salaries(spark, folder))
+
+
+def track_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = ingest.parse_plays(read_landing(spark, folder, landing.PLAYS), _TRACK_USER)
+    return music_ops.track_daily_listeners(ingest.valid(parsed))

@@ -61,10 +61,12 @@ ORACLE_SQL: dict[str, str] = {
     "track_co_listening_pairs": music_sql.TRACK_CO_LISTENING_PAIRS_SQL,
     "track_plays_hourly_stream": music_sql.TRACK_PLAYS_HOURLY_SQL,
     "track_plays_report": music_sql.TRACK_PLAYS_REPORT_SQL,
+    "track_daily_listeners": music_sql.TRACK_DAILY_LISTENERS_SQL,
     # text
     "word_count": text_sql.WORD_COUNT_SQL,
     "word_count_stream": text_sql.WORD_COUNT_SQL,
     "word_length_histogram": text_sql.WORD_LENGTH_HISTOGRAM_SQL,
+    "word_count_folded": text_sql.WORD_COUNT_FOLDED_SQL,
     "top_words": text_sql.TOP_WORDS_SQL,
     "bigram_count": text_sql.BIGRAM_COUNT_SQL,
     "inverted_index": text_sql.INVERTED_INDEX_SQL,
@@ -81,6 +83,7 @@ ORACLE_SQL: dict[str, str] = {
     "salary_band_histogram": salary_sql.SALARY_BAND_HISTOGRAM_SQL,
     "department_salary_ranking": salary_sql.DEPARTMENT_SALARY_RANKING_SQL,
     "salary_outliers": salary_sql.SALARY_OUTLIERS_SQL,
+    "department_case_collisions": salary_sql.DEPARTMENT_CASE_COLLISIONS_SQL,
     # temperature
     "max_temperature": temperature_sql.MAX_TEMPERATURE_SQL,
     "yearly_temperature_stats": temperature_sql.YEARLY_TEMPERATURE_STATS_SQL,
@@ -94,6 +97,7 @@ ORACLE_SQL: dict[str, str] = {
     "heat_wave_runs": weather_sql.HEAT_WAVE_RUNS_SQL,
     "daily_temperature_anomalies": weather_sql.DAILY_TEMPERATURE_ANOMALIES_SQL,
     "station_record_highs": weather_sql.STATION_RECORD_HIGHS_SQL,
+    "station_daily_range": weather_sql.STATION_DAILY_RANGE_SQL,
     # patents
     "patent_pair_count": patents_sql.PATENT_PAIR_COUNT_SQL,
     "patent_distinct_related": patents_sql.PATENT_DISTINCT_RELATED_SQL,
