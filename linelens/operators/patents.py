@@ -205,12 +205,15 @@ def pagerank(
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
-        updated = attach_totals(nodes.join(contrib, "node", "left"), dangling).select(
-            "node",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n_nodes)).alias("rank"),
+        # The new ranks read the old ones twice, so they are checkpointed
+        # every iteration to keep the plan from doubling each round.
+        updated = _checkpointed(
+            attach_totals(nodes.join(contrib, "node", "left"), dangling).select(
+                "node",
+                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n_nodes)).alias("rank"),
+            )
         )
-        if iteration % check_every == 0 or iteration == max_iterations:
-            updated = _checkpointed(updated)
+        if iteration % check_every == 0:
             delta = (
                 updated.join(ranks.withColumnRenamed("rank", "old"), "node")
                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
