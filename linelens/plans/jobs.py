@@ -92,12 +92,30 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.quarantine_all(landing_tables(spark, folder))
 
 
-def ingest_error_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_summary(landing_tables(spark, folder))
+def write_quarantine(spark: SparkSession, folder: str, path: str) -> None:
+    """Write every rejected line to a quarantine table (Parquet, partitioned
+    by source table); fails if ``path`` exists."""
+    quarantine_malformed_lines(spark, folder).write.mode("errorifexists").partitionBy("source").parquet(path)
 
 
-def dedupe_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.dedupe_redelivered(read_landing(spark, folder, landing.CALLS))
+def ingest_error_summary(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Lines read, accepted and rejected per table. With ``strict`` the call
+    fails when any line was rejected, quoting one of them."""
+    tables = landing_tables(spark, folder)
+    summary = ingest.ingest_summary(tables)
+    if strict:
+        ingest.require_clean(summary, ingest.quarantine_all(tables))
+    return summary
+
+
+def dedupe_redelivered_lines(spark: SparkSession, folder: str, table: str = landing.CALLS) -> DataFrame:
+    return ingest.dedupe_redelivered(read_landing(spark, folder, table))
+
+
+def write_deduplicated(spark: SparkSession, folder: str, table: str, path: str) -> None:
+    """Write ``table`` without redelivered copies to ``path`` (Parquet); fails
+    if ``path`` exists."""
+    dedupe_redelivered_lines(spark, folder, table).write.mode("errorifexists").parquet(path)
 
 
 # -------------------------------------------------------------------- text

@@ -46,7 +46,10 @@ def read_lines(spark: SparkSession, path: str, name_column: str | None = None) -
     blocks; both come from small per-block aggregates, so no file is ever
     read whole by a single task.
     """
-    raw = spark.read.text(path)
+    # Without a partition column every file below the folder is read,
+    # however deeply nested.
+    reader = spark.read if name_column else spark.read.option("recursiveFileLookup", "true")
+    raw = reader.text(path)
     name = F.col(name_column) if name_column else F.input_file_name()
     rows = raw.select(
         F.input_file_name().alias("_path"),

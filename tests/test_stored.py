@@ -93,3 +93,26 @@ def test_merging_days_one_or_seven_per_commit_agree(spark, tmp_path):
     weekly_rows = sorted(tuple(r) for r in daily.collect())
     want = sorted(tuple(r) for r in music.track_play_summary(ingest.ingest_plays(lines)).drop("radio_skips").collect())
     assert weekly_rows == want
+
+
+def test_quarantine_and_dedupe_tables_are_written(spark, tmp_path):
+    from linelens.plans import jobs
+
+    folder = data_dir("odd")
+    qpath, dpath = str(tmp_path / "q"), str(tmp_path / "d")
+    jobs.write_quarantine(spark, folder, qpath)
+    jobs.write_deduplicated(spark, folder, "call_log_lines", dpath)
+    summary = {r["source"]: r["malformed_lines"] for r in jobs.ingest_error_summary(spark, folder).collect()}
+    stored = {r["source"]: r["count"] for r in spark.read.parquet(qpath).groupBy("source").count().collect()}
+    assert stored == {k: v for k, v in summary.items() if v}
+    assert spark.read.parquet(dpath).count() == jobs.dedupe_redelivered_lines(spark, folder).count()
+
+
+def test_strict_summary_fails_on_malformed_lines(spark):
+    import pytest
+
+    from linelens.operators.ingest import MalformedLineError
+    from linelens.plans import jobs
+
+    with pytest.raises(MalformedLineError):
+        jobs.ingest_error_summary(spark, data_dir("odd"), strict=True)
