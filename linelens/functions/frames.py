@@ -16,6 +16,17 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(0)).join(F.broadcast(totals.withColumn(key, F.lit(0))), key).drop(key)
 
 
+def with_computed(df: DataFrame, *columns) -> DataFrame:
+    """Append named columns to ``df``, each evaluated exactly once per row.
+
+    The expressions are produced by a one-element ``inline`` generator, so
+    later filters and projections refer to its output columns instead of
+    having the optimizer copy (and re-run) expensive parse expressions into
+    every place a column is used.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def ranked(df: DataFrame, limit: int, *order) -> DataFrame:
     """The first ``limit`` rows of ``df`` in ``order`` with a 1-based ``rank``.
 

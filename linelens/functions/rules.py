@@ -65,7 +65,7 @@ def parse_record_time(text: Column) -> Column:
     """
 
     def part(pos: int, width: int) -> Column:
-        return F.substring(text, pos, width).cast("int")
+        return F.substring(text, pos, width).try_cast("int")
 
     seconds = part(18, 2)
     return F.when(

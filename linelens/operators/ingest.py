@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.frames import with_computed
 from ..functions.rules import (
     parse_decimal,
     parse_int32,
@@ -57,19 +58,20 @@ def parse_salaries(lines: DataFrame) -> DataFrame:
     tabs do not separate. Extra fields are ignored. ``dept_id`` is the first
     field verbatim.
     """
-    fields = F.split(F.col("line"), " ", -1)
-    amount = trim_blanks(F.get(fields, 1))
-    salary = parse_decimal(amount)
-    return lines.select(
+    split = with_computed(lines, F.split(F.col("line"), " ", -1).alias("_f"))
+    typed = with_computed(
+        split,
+        F.get(F.col("_f"), 0).alias("dept_id"),
+        parse_decimal(trim_blanks(F.get(F.col("_f"), 1))).alias("salary"),
+    )
+    return typed.select(
         "*",
-        F.get(fields, 0).alias("dept_id"),
-        salary.alias("salary"),
         _first_reason(
             (F.col("line").isNull(), "null line"),
-            (F.get(fields, 1).isNull(), "fewer than two fields"),
-            (salary.isNull(), "salary is not a number"),
+            (F.get(F.col("_f"), 1).isNull(), "fewer than two fields"),
+            (F.col("salary").isNull(), "salary is not a number"),
         ).alias("reason"),
-    )
+    ).drop("_f")
 
 
 def ingest_salaries(lines: DataFrame) -> DataFrame:
@@ -82,18 +84,20 @@ def ingest_salaries(lines: DataFrame) -> DataFrame:
 def parse_temperatures(lines: DataFrame) -> DataFrame:
     """'year,temperature' lines. Tokens are runs of non-commas, so ',,'
     collapses; both tokens are trimmed of characters up to U+0020."""
-    tokens = F.regexp_extract_all(F.col("line"), F.lit("[^,]+"), 0)
-    reading = parse_decimal(trim_blanks(F.get(tokens, 1)))
-    return lines.select(
+    split = with_computed(lines, F.regexp_extract_all(F.col("line"), F.lit("[^,]+"), 0).alias("_t"))
+    typed = with_computed(
+        split,
+        trim_blanks(F.get(F.col("_t"), 0)).alias("year"),
+        parse_decimal(trim_blanks(F.get(F.col("_t"), 1))).alias("temperature"),
+    )
+    return typed.select(
         "*",
-        trim_blanks(F.get(tokens, 0)).alias("year"),
-        reading.alias("temperature"),
         _first_reason(
             (F.col("line").isNull(), "null line"),
-            (F.size(tokens) < 2, "fewer than two tokens"),
-            (reading.isNull(), "temperature is not a number"),
+            (F.size("_t") < 2, "fewer than two tokens"),
+            (F.col("temperature").isNull(), "temperature is not a number"),
         ).alias("reason"),
-    )
+    ).drop("_t")
 
 
 def ingest_temperatures(lines: DataFrame) -> DataFrame:
@@ -123,19 +127,24 @@ def parse_weather(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     t_max, bad_max = _fixed_width_temperature(line, 39, 40, 6)
     t_min, bad_min = _fixed_width_temperature(line, 47, 48, 6)
-    return lines.select(
-        "*",
+    typed = with_computed(
+        lines,
         trim_blanks(F.substring(line, 1, 5)).alias("station_id"),
         F.substring(line, 7, 8).alias("obs_date"),
         t_max.alias("t_max"),
         t_min.alias("t_min"),
+        bad_max.alias("_bad_max"),
+        bad_min.alias("_bad_min"),
+    )
+    return typed.select(
+        "*",
         _first_reason(
             (line.isNull(), "null line"),
             (F.length(line) < 53, "shorter than 53 characters"),
-            (bad_max, "maximum is not a number"),
-            (bad_min, "minimum is not a number"),
+            (F.col("_bad_max"), "maximum is not a number"),
+            (F.col("_bad_min"), "minimum is not a number"),
         ).alias("reason"),
-    )
+    ).drop("_bad_max", "_bad_min")
 
 
 def ingest_weather(lines: DataFrame) -> DataFrame:
@@ -150,20 +159,22 @@ def parse_citations(lines: DataFrame) -> DataFrame:
     tokens), read two at a time. An odd token count is malformed; an empty
     line is valid and gives no pairs. Adds ``pairs``, an array of
     (patent_id, related_id) structs in line order."""
-    tokens = F.regexp_extract_all(F.col("line"), F.lit("[^ ]+"), 0)
     pair_regex = F.lit("([^ ]+) +([^ ]+)")
-    pairs = F.arrays_zip(
-        F.regexp_extract_all(F.col("line"), pair_regex, 1).alias("patent_id"),
-        F.regexp_extract_all(F.col("line"), pair_regex, 2).alias("related_id"),
+    typed = with_computed(
+        lines,
+        F.size(F.regexp_extract_all(F.col("line"), F.lit("[^ ]+"), 0)).alias("_n"),
+        F.arrays_zip(
+            F.regexp_extract_all(F.col("line"), pair_regex, 1).alias("patent_id"),
+            F.regexp_extract_all(F.col("line"), pair_regex, 2).alias("related_id"),
+        ).alias("pairs"),
     )
-    return lines.select(
+    return typed.select(
         "*",
-        pairs.alias("pairs"),
         _first_reason(
             (F.col("line").isNull(), "null line"),
-            (F.size(tokens) % 2 != 0, "odd number of tokens"),
+            (F.col("_n") % 2 != 0, "odd number of tokens"),
         ).alias("reason"),
-    )
+    ).drop("_n")
 
 
 def ingest_patent_pairs(lines: DataFrame) -> DataFrame:
@@ -189,23 +200,29 @@ def parse_calls(lines: DataFrame) -> DataFrame:
     as UTC; on a long-distance row (flag exactly '1') both must parse, on
     other rows an unparsable time is null.
     """
-    fields = F.split(F.regexp_replace(F.col("line"), "[|]+$", ""), "[|]", -1)
-    start_ts = parse_record_time(F.get(fields, 2))
-    end_ts = parse_record_time(F.get(fields, 3))
-    flag = F.get(fields, 4)
-    return lines.select(
+    split = with_computed(
+        lines, F.split(F.regexp_replace(F.col("line"), "[|]+$", ""), "[|]", -1).alias("_f")
+    )
+    def field(i: int) -> Column:
+        return F.get(F.col("_f"), i)
+
+    typed = with_computed(
+        split,
+        field(0).alias("caller"),
+        field(1).alias("callee"),
+        parse_record_time(field(2)).alias("start_ts"),
+        parse_record_time(field(3)).alias("end_ts"),
+        field(4).alias("std_flag"),
+    )
+    flag = F.col("std_flag")
+    return typed.select(
         "*",
-        F.get(fields, 0).alias("caller"),
-        F.get(fields, 1).alias("callee"),
-        start_ts.alias("start_ts"),
-        end_ts.alias("end_ts"),
-        flag.alias("std_flag"),
         _first_reason(
             (F.col("line").isNull(), "null line"),
-            (F.size(fields) < 5, "fewer than five fields"),
-            ((flag == "1") & (start_ts.isNull() | end_ts.isNull()), "bad time on long-distance call"),
+            (F.size("_f") < 5, "fewer than five fields"),
+            ((flag == "1") & (F.col("start_ts").isNull() | F.col("end_ts").isNull()), "bad time on long-distance call"),
         ).alias("reason"),
-    )
+    ).drop("_f")
 
 
 CALL_COLUMNS = ("line_id", "caller", "callee", "start_ts", "end_ts", "std_flag")
@@ -231,24 +248,20 @@ def parse_plays(lines: DataFrame, fields: tuple[str, ...] = PLAY_FIELDS) -> Data
     if unknown:
         raise ValueError(f"unknown play fields: {sorted(unknown)}")
     body = F.regexp_replace(F.col("line"), "^\\x{FEFF}", "")
-    tokens = F.regexp_extract_all(body, F.lit("[^,]+"), 0)
-    needed = max(PLAY_FIELDS.index(name) for name in fields) + 1
-    values = {}
-    checks = [(F.col("line").isNull(), "null line"), (F.size(tokens) < needed, f"fewer than {needed} tokens")]
+    split = with_computed(lines, F.regexp_extract_all(body, F.lit("[^,]+"), 0).alias("_t"))
+    values = []
     for pos, name in enumerate(PLAY_FIELDS):
-        token = trim_blanks(F.get(tokens, pos))
-        if name == "track_id":
-            values[name] = token
-            continue
-        number = parse_int32(token)
-        values[name] = number
-        if name in fields:
-            checks.append((number.isNull(), f"{name} is not a 32-bit integer"))
-    return lines.select(
-        "*",
-        *[values[name].alias(name) for name in PLAY_FIELDS],
-        _first_reason(*checks).alias("reason"),
-    )
+        token = trim_blanks(F.get(F.col("_t"), pos))
+        values.append((token if name == "track_id" else parse_int32(token)).alias(name))
+    typed = with_computed(split, *values)
+    needed = max(PLAY_FIELDS.index(name) for name in fields) + 1
+    checks = [(F.col("line").isNull(), "null line"), (F.size("_t") < needed, f"fewer than {needed} tokens")]
+    checks += [
+        (F.col(name).isNull(), f"{name} is not a 32-bit integer")
+        for name in PLAY_FIELDS
+        if name in fields and name != "track_id"
+    ]
+    return typed.select("*", _first_reason(*checks).alias("reason")).drop("_t")
 
 
 def ingest_plays(lines: DataFrame, fields: tuple[str, ...] = PLAY_FIELDS) -> DataFrame:
