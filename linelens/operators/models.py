@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.frames import attach_totals, number_lines
 from ..functions.rules import utc_date, utc_hour_of_day, utc_hour_start, whole_minutes
+from ..session import reliable_checkpoint
 
 # ------------------------------------------------------------ skip model
 
@@ -107,7 +108,7 @@ def recommend_tracks(plays: DataFrame, per_user: int = 10, rank: int = 16, seed:
     Tracks and users are indexed by dense ranks, ALS is trained on
     log-scaled play counts as implicit confidence, and each user's candidate
     list excludes tracks they already played: (user_id, rank, track_id,
-    score).
+    score). Users who heard every track get no rows.
     """
     counts = plays.groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("plays"))
     track_ids = number_lines(counts.select("track_id").distinct().orderBy("track_id")).select(
@@ -130,18 +131,37 @@ def recommend_tracks(plays: DataFrame, per_user: int = 10, rank: int = 16, seed:
     )
     model = als.fit(data)
     heard = data.select("user", "item")
-    # Ask for enough candidates to still have per_user after removing heard
-    # tracks; the heaviest listener bounds how many can be removed.
-    most_heard = heard.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(per_user + int(most_heard)).select(
-        "user", F.posexplode("recommendations").alias("pos", "rec")
-    )
-    fresh = recs.select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"), "pos").join(
-        heard, ["user", "item"], "left_anti"
-    )
-    ordered = Window.partitionBy("user").orderBy("pos")
-    top = fresh.withColumn("rank", F.row_number().over(ordered).cast("int")).where(F.col("rank") <= per_user)
-    return top.join(track_ids, "item").select(F.col("user").alias("user_id"), "rank", "track_id", "score")
+    heard_count = heard.groupBy("user").agg(F.count(F.lit(1)).alias("h"))
+    n_items = track_ids.count()
+    ordered = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    done = None
+    # Ask each user for k candidates; users left with fewer than per_user
+    # unheard tracks (they have heard most of their top k) ask again with 4k,
+    # until every user is served or k covers the whole catalogue. The answer
+    # is exact and no user is asked for more candidates than it needs.
+    pending = heard_count.select("user")
+    k = per_user + 40
+    while True:
+        recs = model.recommendForUserSubset(pending, min(k, n_items)).select(
+            "user", F.explode("recommendations").alias("rec")
+        )
+        fresh = recs.select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")).join(
+            heard, ["user", "item"], "left_anti"
+        )
+        top = reliable_checkpoint(
+            fresh.withColumn("rank", F.row_number().over(ordered).cast("int")).where(F.col("rank") <= per_user)
+        )
+        counts = top.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
+        complete = counts.where(F.col("n") >= per_user).select("user")
+        if k >= n_items:
+            complete = pending
+        served = top.join(complete, "user", "left_semi")
+        done = served if done is None else done.unionByName(served)
+        pending = reliable_checkpoint(pending.join(complete, "user", "left_anti"))
+        if k >= n_items or pending.limit(1).count() == 0:
+            break
+        k *= 4
+    return done.join(track_ids, "item").select(F.col("user").alias("user_id"), "rank", "track_id", "score")
 
 
 # --------------------------------------------------------------- clusters

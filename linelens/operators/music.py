@@ -208,7 +208,7 @@ def similar_track_pairs_minhash(
     plays: DataFrame,
     min_listeners: int = 5,
     threshold: float = 0.4,
-    bands: int = 25,
+    bands: int = 50,
     rows_per_band: int = 4,
     seed: int = 7,
 ) -> DataFrame:
@@ -218,9 +218,10 @@ def similar_track_pairs_minhash(
     Each track's listener set is summarised by ``bands * rows_per_band``
     MinHash values (computed as grouped minima of hashed user ids). Tracks
     whose signatures agree on every row of some band become candidates; with
-    25 bands of 4 rows a pair at Jaccard 0.5 is found with probability
-    1 - (1 - 0.5^4)^25 ~ 0.8 per band set, and 0.99 at 0.6. Candidates are
-    then scored with their exact Jaccard from the listener sets and kept at
+    50 bands of 4 rows a pair at Jaccard 0.5 becomes a candidate with
+    probability 1 - (1 - 0.5^4)^50 ~ 0.96, and above 0.999 at 0.6, while a
+    pair at 0.2 does so with probability ~0.08. Candidates are then scored
+    with their exact Jaccard from the listener sets and kept at
     ``threshold`` or above.
     """
     listened = listeners(plays)

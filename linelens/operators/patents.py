@@ -81,7 +81,9 @@ def co_cited_patents(pairs: DataFrame, min_citing: int = 3) -> DataFrame:
     Pairs are formed per citing patent from its own distinct cited patents;
     co-citation counts are combined map-side before the final shuffle.
     """
-    edges = citation_edges(pairs)
+    # Distinct directed edges; a self-citation still makes its patent one of
+    # the patents the citing patent cites.
+    edges = pairs.select(F.col("patent_id").alias("src"), F.col("related_id").alias("dst")).distinct()
     a = edges.select("src", F.col("dst").alias("patent_a"))
     b = edges.select("src", F.col("dst").alias("patent_b"))
     return (

@@ -24,7 +24,7 @@ RECIPROCAL_CITATIONS_SQL = f"""{_E}
 SELECT a.src AS patent_a, a.dst AS patent_b FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
 """
 
-CO_CITED_PATENTS_SQL = f"""{_E}
+CO_CITED_PATENTS_SQL = f"""{_P}, e AS (SELECT DISTINCT patent_id AS src, related_id AS dst FROM p)
 SELECT a.dst AS patent_a, b.dst AS patent_b, count(*) AS co_citing
 FROM e a JOIN e b ON a.src = b.src AND a.dst < b.dst GROUP BY 1, 2 HAVING count(*) >= 3
 """

@@ -120,7 +120,13 @@ def tfidf_top_terms(lines: DataFrame, per_document: int = 10) -> DataFrame:
     descending, ties by word ascending.
     """
     per_doc = tokens(lines, "file_name").groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n"))
-    doc_totals = per_doc.groupBy("file_name").agg(F.sum("n").alias("doc_tokens"))
+    # Token totals per file come straight from the lines (array sizes, no
+    # explode); only files with at least one token count as documents.
+    doc_totals = (
+        lines.groupBy("file_name")
+        .agg(F.sum(F.when(F.col("line").isNull(), F.lit(0)).otherwise(F.size(word_tokens(F.col("line"))))).alias("doc_tokens"))
+        .where(F.col("doc_tokens") > 0)
+    )
     doc_freq = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_docs = doc_totals.agg(F.count(F.lit(1)).alias("n_docs"))
     scored = attach_totals(per_doc.join(doc_totals, "file_name").join(doc_freq, "word"), n_docs).select(
