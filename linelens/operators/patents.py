@@ -184,49 +184,50 @@ def pagerank(
     """PageRank over distinct directed edges, dangling mass spread evenly:
     r(v) = (1-d)/N + d * (sum over u->v of r(u)/outdeg(u) + dangling/N).
 
-    Power iteration over an (src, dst, weight) edge table; ranks are
-    checkpointed and the L1 change is checked every ``check_every``
-    iterations until it falls below ``tolerance``.
+    Power iteration over an (src, dst, weight) edge table. Each round is one
+    join of the edges with the current ranks and one aggregation per node
+    (contributions and a zero row per node are summed together, so nodes
+    without in-edges need no extra join); the dangling mass is a one-row
+    aggregate. Ranks are checkpointed every round and the L1 change is
+    checked every ``check_every`` rounds until it falls below ``tolerance``.
     """
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = _checkpointed(
-        edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
-    )
-    dangling_nodes = _checkpointed(
-        nodes.join(out_deg.select(F.col("src").alias("node")), "node", "left_anti")
+    weighted = _checkpointed(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
+    state = _checkpointed(
+        nodes.join(out_deg.withColumnRenamed("src", "node"), "node", "left").select(
+            "node", F.col("deg").isNull().alias("dangling"), F.lit(1.0 / n_nodes).alias("rank")
+        )
     )
-    ranks = _checkpointed(nodes.select("node", F.lit(1.0 / n_nodes).alias("rank")))
     base = (1.0 - damping) / n_nodes
     for iteration in range(1, max_iterations + 1):
-        dangling = dangling_nodes.join(ranks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        contrib = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        dangling = state.where(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
+        contrib = weighted.join(state.select(F.col("node").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"), (F.col("rank") * F.col("w")).alias("c")
         )
+        own = state.select("node", "dangling", F.lit(0.0).alias("c"))
+        summed = contrib.unionByName(own).groupBy("node").agg(F.sum("c").alias("c"), F.max("dangling").alias("dangling"))
         # The new ranks read the old ones twice, so they are checkpointed
-        # every iteration to keep the plan from doubling each round.
+        # every round to keep the plan from doubling each time.
         updated = _checkpointed(
-            attach_totals(nodes.join(contrib, "node", "left"), dangling).select(
+            attach_totals(summed, dangling).select(
                 "node",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n_nodes)).alias("rank"),
+                "dangling",
+                (F.lit(base) + F.lit(damping) * (F.col("c") + F.col("dm") / n_nodes)).alias("rank"),
             )
         )
+        previous, state = state, updated
         if iteration % check_every == 0:
             delta = (
-                updated.join(ranks.withColumnRenamed("rank", "old"), "node")
+                state.join(previous.select("node", F.col("rank").alias("old")), "node")
                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
                 .first()["d"]
             )
-            ranks = updated
             if delta is not None and delta < tolerance:
                 break
-        else:
-            ranks = updated
-    return ranks
+    return state.select("node", "rank")
 
 
 def patent_pagerank(pairs: DataFrame) -> DataFrame:
