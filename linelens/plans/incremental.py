@@ -37,29 +37,32 @@ class TrackMetricsStore:
     Batches are identified by their UTC landing day and applied in day
     order. A commit merges one batch, or several consecutive pending ones
     (the merge is a sum per track plus a union of listener sets, so the
-    result is the same either way). Layout under ``root``:
+    result is the same either way), and writes one folder
+    ``state/through=<day>`` holding
 
-    - ``listeners/through=<day>``: (track_id, user_id) pairs first seen in the
-      commit ending at that day, so distinct listeners merge exactly;
-    - ``metrics/through=<day>``: the whole table after that commit. Its
-      presence records every batch up to that day as applied.
+    - ``kind = 'M'`` rows: the whole metrics table after the commit, and
+    - ``kind = 'P'`` rows: the (track_id, user_id) pairs first seen in the
+      commit, so later commits count only new listeners.
 
-    Both are published by atomic rename. Applying a batch at or before the
-    last commit is a no-op, and a commit interrupted after its listener pairs
-    were published is redone against the pairs of earlier commits only, so
-    nothing is counted twice.
+    The folder is published by a single atomic rename, so its presence is
+    the record that every batch up to ``<day>`` was applied: applying such a
+    batch again is a no-op, and a commit stopped part-way leaves nothing
+    behind but an unreferenced staging folder.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, kind: str, day: str) -> str:
-        return f"{self.root}/{kind}/through={day}"
+    def _state_root(self) -> str:
+        return f"{self.root}/state"
+
+    def _path(self, day: str) -> str:
+        return f"{self._state_root()}/through={day}"
 
     def applied_through(self) -> str | None:
         """The last applied batch day, or None before the first commit."""
-        names = _list_children(self.spark, f"{self.root}/metrics")
+        names = _list_children(self.spark, self._state_root())
         days = sorted(name.split("=", 1)[1] for name in names if name.startswith("through="))
         return days[-1] if days else None
 
@@ -68,15 +71,17 @@ class TrackMetricsStore:
         last = self.applied_through()
         if last is None:
             return self.spark.createDataFrame([], METRIC_SCHEMA)
-        return self.spark.read.parquet(self._path("metrics", last)).select(*METRIC_COLUMNS)
+        state = self.spark.read.parquet(self._path(last))
+        return state.where(F.col("kind") == "M").select(*METRIC_COLUMNS)
 
     def _earlier_listeners(self, day: str) -> DataFrame | None:
         """Listener pairs of commits before ``day`` (partition-pruned read)."""
-        path = f"{self.root}/listeners"
-        if not any(name.startswith("through=") for name in _list_children(self.spark, path)):
+        if self.applied_through() is None:
             return None
-        pairs = self.spark.read.parquet(path)
-        return pairs.where(F.col("through").cast("string") < F.lit(day)).select("track_id", "user_id")
+        state = self.spark.read.parquet(self._state_root())
+        return state.where((F.col("kind") == "P") & (F.col("through").cast("string") < F.lit(day))).select(
+            "track_id", "user_id"
+        )
 
     def apply(self, day: str, plays: DataFrame) -> bool:
         """Merge the valid plays (``ingest_plays`` output) of every pending
@@ -85,25 +90,22 @@ class TrackMetricsStore:
         if last is not None and day <= last:
             return False
         # New listener pairs: pairs of this commit not seen in earlier ones.
-        # Both merges below are a union plus one aggregation, a single
-        # shuffle each, instead of joins.
-        batch_pairs = plays.select("track_id", "user_id", F.lit(1).alias("_new"))
+        # Both merges are a union plus one aggregation instead of joins.
+        pairs = plays.select("track_id", "user_id", F.lit(1).alias("_new"))
         earlier = self._earlier_listeners(day)
         if earlier is not None:
-            batch_pairs = batch_pairs.unionByName(earlier.withColumn("_new", F.lit(0)))
+            pairs = pairs.unionByName(earlier.withColumn("_new", F.lit(0)))
         new_pairs = (
-            batch_pairs.groupBy("track_id", "user_id").agg(F.min("_new").alias("_new")).where(F.col("_new") == 1).drop("_new")
+            pairs.groupBy("track_id", "user_id").agg(F.min("_new").alias("_new")).where(F.col("_new") == 1).drop("_new")
         )
-        listeners_path = self._path("listeners", day)
-        if not path_exists(self.spark, listeners_path):
-            publish_atomically(self.spark, lambda p: new_pairs.write.parquet(p), listeners_path)
         zero = F.lit(0).cast("long")
+        one = F.lit(1).cast("long")
         rows = (
             self.current()
             .unionByName(
                 plays.select(
                     "track_id",
-                    F.lit(1).cast("long").alias("total_plays"),
+                    one.alias("total_plays"),
                     zero.alias("unique_listeners"),
                     F.col("shared").cast("long").alias("shares"),
                     F.col("radio").cast("long").alias("radio_plays"),
@@ -111,20 +113,26 @@ class TrackMetricsStore:
                 )
             )
             .unionByName(
-                self.spark.read.parquet(listeners_path).select(
+                new_pairs.select(
                     "track_id",
                     zero.alias("total_plays"),
-                    F.lit(1).cast("long").alias("unique_listeners"),
+                    one.alias("unique_listeners"),
                     zero.alias("shares"),
                     zero.alias("radio_plays"),
                     zero.alias("skips"),
                 )
             )
         )
-        merged = rows.groupBy("track_id").agg(
-            *[F.sum(c).cast("long").alias(c) for c in METRIC_COLUMNS[1:]]
+        merged = rows.groupBy("track_id").agg(*[F.sum(c).cast("long").alias(c) for c in METRIC_COLUMNS[1:]])
+        state = merged.select(F.lit("M").alias("kind"), *METRIC_COLUMNS, F.lit(None).cast("int").alias("user_id")).unionByName(
+            new_pairs.select(
+                F.lit("P").alias("kind"),
+                "track_id",
+                *[F.lit(None).cast("long").alias(c) for c in METRIC_COLUMNS[1:]],
+                "user_id",
+            )
         )
-        return publish_atomically(self.spark, lambda p: merged.write.parquet(p), self._path("metrics", day))
+        return publish_atomically(self.spark, lambda p: state.write.parquet(p), self._path(day))
 
 
 def daily_batches(lines: DataFrame) -> DataFrame:

@@ -43,22 +43,22 @@ def test_track_metrics_merge_is_idempotent_and_matches_summary(spark, tmp_path):
     assert got == want == [("7", 3, 2, 1, 2, 2), ("8", 1, 1, 2, 0, 0)]
 
 
-def test_interrupted_batch_is_redone_without_double_counting(spark, tmp_path):
+def test_stopped_commit_leaves_no_trace(spark, tmp_path):
     from conftest import landing
 
     t = dt.datetime(2026, 1, 1, 5)
     root = str(tmp_path / "store")
     store = incremental.TrackMetricsStore(spark, root)
     store.apply("2026-01-01", ingest.ingest_plays(landing(spark, [(1, None, None, t, "1,7,0,0,0")])))
-    # Simulate a stop after the second batch published its listener pairs.
-    batch = landing(spark, [(2, None, None, t, "1,7,0,0,0"), (3, None, None, t, "2,7,0,0,0")])
-    pairs = ingest.ingest_plays(batch).select("track_id", "user_id").distinct()
-    pairs.join(spark.read.parquet(f"{root}/listeners/through=2026-01-01"), ["track_id", "user_id"], "left_anti").write.parquet(
-        f"{root}/listeners/through=2026-01-02"
+    # A commit stopped mid-write leaves only a staging folder, which no read uses.
+    spark.createDataFrame([("P", "7", 99)], "kind string, track_id string, user_id int").write.parquet(
+        f"{root}/state/_staging-stopped"
     )
-    assert path_exists(spark, f"{root}/listeners/through=2026-01-02")
-    store.apply("2026-01-02", ingest.ingest_plays(batch))
+    assert store.applied_through() == "2026-01-01"
+    batch = landing(spark, [(2, None, None, t, "1,7,0,0,0"), (3, None, None, t, "2,7,0,0,0")])
+    assert store.apply("2026-01-02", ingest.ingest_plays(batch))
     assert [tuple(r) for r in store.current().collect()] == [("7", 3, 2, 0, 0, 0)]
+    assert path_exists(spark, f"{root}/state/through=2026-01-02")
 
 
 def test_partitioned_daily_totals_overwrite_only_recomputed_dates(spark, tmp_path):
