@@ -301,28 +301,33 @@ def overlapping_calls(calls: DataFrame, bucket_minutes: int = 60) -> DataFrame:
 # ------------------------------------------------------------ sampling
 
 
-def sampled_std_minutes_estimate(calls: DataFrame, fraction: float = 0.01, seed: int = 17, z: float = 1.96) -> DataFrame:
-    """Estimate long-distance minutes per UTC day from a Bernoulli sample.
-
-    Each valid flagged line with both times is kept with probability ``p =
-    fraction``; a day's estimate is its sample sum divided by p
-    (Horvitz-Thompson). The estimator's variance, (1 - p) / p * n_d * E[y^2]
-    for n_d lines that day, is estimated with the day's line count read off
-    the sample, (m_d + 1) / p for m_d sampled lines (the +1 keeps days with
-    very few sampled lines from getting a near-zero width), and the second
-    moment E[y^2] pooled over every sampled line, which is stable even when a
-    day has only a handful of samples. The interval is estimate +- z
-    standard errors.
+def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A Bernoulli sample of raw lines: each kept with probability ``fraction``.
+
+    Sampling before parsing means only the sampled lines are ever parsed.
+    """
+    return lines.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+
+
+def std_minutes_estimate(sampled_calls: DataFrame, fraction: float = 0.01, z: float = 1.96) -> DataFrame:
+    """Estimate long-distance minutes per UTC day from valid calls parsed out
+    of a Bernoulli sample of lines taken with probability ``p = fraction``.
+
+    A day's estimate is its sample sum divided by p (Horvitz-Thompson). The
+    estimator's variance, (1 - p) / p * n_d * E[y^2] for n_d lines that day,
+    is estimated with the day's line count read off the sample, (m_d + 1) / p
+    for m_d sampled lines (the +1 keeps days with very few sampled lines from
+    getting a near-zero width), and the second moment E[y^2] pooled over
+    every sampled line, which stays stable when a day has only a handful of
+    samples. The interval is estimate +- z standard errors.
     """
     p = float(fraction)
-    sample = (
-        calls.where(is_std() & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
-        .select(utc_date(F.col("start_ts")).alias("call_date"), call_minutes().cast("double").alias("y"))
-        .sample(withReplacement=False, fraction=p, seed=seed)
+    sample = sampled_calls.where(is_std() & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()).select(
+        utc_date(F.col("start_ts")).alias("call_date"), call_minutes().cast("double").alias("y")
     )
     moment = sample.agg(F.avg(F.col("y") * F.col("y")).alias("ey2"))
     daily = sample.groupBy("call_date").agg((F.sum("y") / p).alias("est_minutes"), F.count(F.lit(1)).alias("m"))
-    var = (F.lit((1 - p) / (p * p)) * (F.col("m") + 1) * F.col("ey2"))
+    var = F.lit((1 - p) / (p * p)) * (F.col("m") + 1) * F.col("ey2")
     half = F.lit(z) * F.sqrt(var)
     return attach_totals(daily, moment).select(
         "call_date",
@@ -330,3 +335,30 @@ def sampled_std_minutes_estimate(calls: DataFrame, fraction: float = 0.01, seed:
         (F.col("est_minutes") - half).alias("low"),
         (F.col("est_minutes") + half).alias("high"),
     )
+
+
+def caller_weekly_std_trend(calls: DataFrame) -> DataFrame:
+    """Long-distance minutes per caller and UTC calendar week (weeks start on
+    Monday), with the change from the calendar week before:
+    (caller, week_start, std_calls, std_minutes, prev_week_minutes, change).
+    A week before which the caller made no long-distance call has
+    prev_week_minutes 0. The previous week is found with an equi-join on
+    (caller, week), so no caller's weeks are gathered in one task."""
+    day = utc_date(F.col("start_ts"))
+    monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    weekly = (
+        calls.where(is_std())
+        .groupBy("caller", monday.alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("std_calls"), F.sum(call_minutes()).cast("long").alias("std_minutes"))
+    )
+    previous = weekly.select(
+        "caller", F.date_add("week_start", 7).alias("week_start"), F.col("std_minutes").alias("prev_week_minutes")
+    )
+    return weekly.join(previous, ["caller", "week_start"], "left").select(
+        "caller",
+        "week_start",
+        "std_calls",
+        "std_minutes",
+        F.coalesce("prev_week_minutes", F.lit(0)).cast("long").alias("prev_week_minutes"),
+        (F.col("std_minutes") - F.coalesce("prev_week_minutes", F.lit(0))).cast("long").alias("change"),
+    )

@@ -111,3 +111,13 @@ WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL
   AND epoch_us(landed_at) - epoch_us(timezone('UTC', greatest(start_ts, end_ts))) <= CAST(21600000000 AS BIGINT)
 GROUP BY 1
 """
+
+CALLER_WEEKLY_STD_TREND_SQL = f"""{_C}, w AS (
+  SELECT caller, date_trunc('week', CAST(start_ts AS DATE)) AS week_start, count(*) AS std_calls,
+         CAST(sum({_MIN}) AS BIGINT) AS std_minutes
+  FROM calls WHERE std_flag = '1' GROUP BY 1, 2)
+SELECT a.caller, CAST(a.week_start AS DATE) AS week_start, a.std_calls, a.std_minutes,
+       CAST(coalesce(b.std_minutes, 0) AS BIGINT) AS prev_week_minutes,
+       CAST(a.std_minutes - coalesce(b.std_minutes, 0) AS BIGINT) AS change
+FROM w a LEFT JOIN w b ON a.caller = b.caller AND b.week_start = a.week_start - INTERVAL 7 DAY
+"""

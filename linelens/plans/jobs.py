@@ -361,8 +361,11 @@ def late_call_lines(spark: SparkSession, folder: str) -> DataFrame:
     return calls_ops.late_call_lines(calls(spark, folder))
 
 
-def sampled_call_minutes_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    return calls_ops.sampled_std_minutes_estimate(calls(spark, folder))
+def sampled_call_minutes_estimate(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Daily long-distance minutes estimated from a 1% sample of call lines;
+    only the sampled lines are parsed."""
+    sampled = calls_ops.sample_lines(read_landing(spark, folder, landing.CALLS), fraction, seed)
+    return calls_ops.std_minutes_estimate(ingest.valid(ingest.parse_calls(sampled)), fraction)
 
 
 def call_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -559,3 +562,7 @@ def department_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def track_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
     parsed = ingest.parse_plays(read_landing(spark, folder, landing.PLAYS), _TRACK_USER)
     return music_ops.track_daily_listeners(ingest.valid(parsed))
+
+
+def caller_weekly_std_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return calls_ops.caller_weekly_std_trend(calls(spark, folder))

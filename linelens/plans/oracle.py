@@ -43,6 +43,7 @@ ORACLE_SQL: dict[str, str] = {
     "late_call_lines": calls_sql.LATE_CALL_LINES_SQL,
     "call_daily_totals_partitioned": calls_sql.CALL_DAILY_TOTALS_SQL,
     "call_minutes_hourly_late_aware": calls_sql.CALL_MINUTES_HOURLY_LATE_AWARE_SQL,
+    "caller_weekly_std_trend": calls_sql.CALLER_WEEKLY_STD_TREND_SQL,
     # music
     "track_unique_listeners": music_sql.TRACK_UNIQUE_LISTENERS_SQL,
     "track_total_plays": music_sql.TRACK_TOTAL_PLAYS_SQL,

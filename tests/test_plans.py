@@ -28,3 +28,10 @@ def test_scans_read_only_the_line_column(spark):
     df.collect()
     plan = _plan(df)
     assert "ReadSchema: struct<line:string>" in plan
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_jobs_shuffle_once_except_distinct_listeners(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    expected = 2 if name == "track_unique_listeners" else 1
+    assert plan.count("Exchange hashpartitioning") == expected, plan
