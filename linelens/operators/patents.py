@@ -177,8 +177,8 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_iterations: int = 300,
+    tolerance: float = 1e-12,
+    max_iterations: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank over distinct directed edges, dangling mass spread evenly:
@@ -189,7 +189,8 @@ def pagerank(
     (contributions and a zero row per node are summed together, so nodes
     without in-edges need no extra join); the dangling mass is a one-row
     aggregate. Ranks are checkpointed every round and the L1 change is
-    checked every ``check_every`` rounds until it falls below ``tolerance``.
+    checked every ``check_every`` rounds until it falls below ``tolerance``;
+    the remaining error is then below tolerance * d / (1 - d) in L1.
     """
     n_nodes = nodes.count()
     if n_nodes == 0:

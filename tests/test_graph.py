@@ -1,7 +1,7 @@
 """Iterative graph jobs against direct solutions on small graphs."""
 
 import numpy as np
-from conftest import landing
+from rows import landing
 
 from linelens.operators import ingest, patents
 

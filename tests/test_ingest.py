@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import landing
+from rows import landing
 from pyspark.sql import functions as F
 
 from linelens.operators import ingest

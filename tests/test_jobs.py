@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import landing
+from rows import landing
 
 from linelens.operators import calls as calls_ops
 from linelens.operators import ingest

@@ -28,7 +28,7 @@ def test_run_all_resumes_and_skips_completed_jobs(spark, tmp_path):
 
 
 def test_track_metrics_merge_is_idempotent_and_matches_summary(spark, tmp_path):
-    from conftest import landing
+    from rows import landing
 
     t = dt.datetime(2026, 1, 1, 5)
     day1 = [(1, None, None, t, "1,7,1,1,1"), (2, None, None, t, "2,7,0,0,0"), (3, None, None, t, "bad")]
@@ -44,7 +44,7 @@ def test_track_metrics_merge_is_idempotent_and_matches_summary(spark, tmp_path):
 
 
 def test_stopped_commit_leaves_no_trace(spark, tmp_path):
-    from conftest import landing
+    from rows import landing
 
     t = dt.datetime(2026, 1, 1, 5)
     root = str(tmp_path / "store")
@@ -62,7 +62,7 @@ def test_stopped_commit_leaves_no_trace(spark, tmp_path):
 
 
 def test_partitioned_daily_totals_overwrite_only_recomputed_dates(spark, tmp_path):
-    from conftest import landing
+    from rows import landing
 
     lines = [
         "A|Z|2026-01-01 10:00:00|2026-01-01 10:40:00|1",
