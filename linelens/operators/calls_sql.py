@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the call record jobs; see ``ingest_sql``."""
+"""Expected-result SQL (DuckDB) for the call record jobs; see ``ingest_sql``."""
 
 from .ingest_sql import VALID_CALLS, whole_minutes
 

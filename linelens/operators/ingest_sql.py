@@ -1,7 +1,7 @@
 """The ingest rules restated in DuckDB SQL, over the landing tables as views.
 
 Each ``*_ROWS`` constant is a SELECT over one landing table that keeps every
-row and adds the parsed fields and an ``ok`` flag, so the jobs' reference
+row and adds the parsed fields and an ``ok`` flag, so the jobs' expected-result
 SQL can be written as ``WITH x AS (<rows>) SELECT ... WHERE ok``. They state
 the same rules as ``ingest.py`` in a second engine, which is how the tests
 check the Spark parsers.
@@ -122,7 +122,7 @@ FROM (SELECT *, {blank_trim('tok[1]')} AS t1, {blank_trim('tok[2]')} AS t2, {bla
 PLAY_ROWS = play_rows()
 VALID_PLAYS = f"SELECT * FROM ({PLAY_ROWS}) WHERE ok"
 
-# Reference SQL of the ingest jobs.
+# Expected-result SQL of the ingest jobs.
 INGEST_SALARIES_SQL = f"SELECT line_id, dept_id, salary FROM ({SALARY_ROWS}) WHERE ok"
 INGEST_TEMPERATURES_SQL = f"SELECT line_id, year, temperature FROM ({TEMPERATURE_ROWS}) WHERE ok"
 INGEST_WEATHER_SQL = f"SELECT line_id, station_id, obs_date, t_max, t_min FROM ({WEATHER_ROWS}) WHERE ok"
@@ -146,7 +146,7 @@ FROM ({rows})"""
     for name, rows in _SOURCES
 )
 
-# The reason text is free-form, so the reference states the rejected rows only.
+# The reason text is free-form, so the SQL states the rejected rows only.
 QUARANTINED_LINES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS source, line_id, line FROM ({rows}) WHERE NOT ok" for name, rows in _SOURCES
 )

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the citation jobs; see ``ingest_sql``."""
+"""Expected-result SQL (DuckDB) for the citation jobs; see ``ingest_sql``."""
 
 from .ingest_sql import CITATION_PAIRS
 

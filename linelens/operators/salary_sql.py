@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the payroll jobs; see ``ingest_sql``."""
+"""Expected-result SQL (DuckDB) for the payroll jobs; see ``ingest_sql``."""
 
 from .ingest_sql import SALARY_ROWS
 

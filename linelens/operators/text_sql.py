@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the text jobs over ``text_lines``."""
+"""Expected-result SQL (DuckDB) for the text jobs over ``text_lines``."""
 
 _TOKEN = r"'[^\x{20}\x{09}\x{0A}\x{0D}\x{0C}]+'"
 TOKENS = f"SELECT file_name, line_no, unnest(regexp_extract_all(line, {_TOKEN})) AS word FROM text_lines"
@@ -10,7 +10,7 @@ WORD_COUNT_SQL = f"{_T} SELECT word, count(*) AS occurrences FROM t GROUP BY wor
 WORD_LENGTH_HISTOGRAM_SQL = f"{_T} SELECT {UTF16_LENGTH} AS word_length, count(*) AS occurrences FROM t GROUP BY 1"
 
 # Full Unicode lower-casing maps U+0130 to 'i' plus U+0307; DuckDB's lower()
-# uses the one-character mapping, so the reference spells that case out.
+# uses the one-character mapping, so the SQL spells that case out.
 WORD_COUNT_FOLDED_SQL = f"""{_T}, f AS (SELECT regexp_replace(lower(replace(word, chr(304), 'i' || chr(775))), '^\\p{{P}}+|\\p{{P}}+$', '', 'g') AS word FROM t)
 SELECT word, count(*) AS occurrences FROM f WHERE word <> '' GROUP BY word
 """

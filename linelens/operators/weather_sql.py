@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the station weather jobs; see ``ingest_sql``."""
+"""Expected-result SQL (DuckDB) for the station weather jobs; see ``ingest_sql``."""
 
 from .ingest_sql import WEATHER_ROWS
 

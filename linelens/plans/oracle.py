@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over the landing tables as views) per job name.
+"""Expected-result SQL (DuckDB, over the landing tables as views) per job name.
 
 Each statement restates a job's result in a second engine; the tests run
 both and compare. Jobs whose result is approximate, learned or random have
