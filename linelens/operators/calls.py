@@ -273,10 +273,11 @@ def overlapping_calls(calls: DataFrame, bucket_minutes: int = 60) -> DataFrame:
         F.unix_micros("start_ts").alias("s"),
         F.unix_micros("end_ts").alias("e"),
     )
-    # An empty span (start == end) overlaps nothing, so it needs no bucket.
-    spans = spans.where(F.col("e") > F.col("s"))
+    # A call covers the buckets from its start up to the instant before its
+    # end; a zero-length call (start == end) still sits in its start bucket,
+    # since it overlaps any call running across that instant.
     first = F.floor(F.col("s") / (width * 1_000_000))
-    last = F.floor((F.col("e") - 1) / (width * 1_000_000))
+    last = F.greatest(first, F.floor((F.col("e") - 1) / (width * 1_000_000)))
     bucketed = spans.withColumn("bucket", F.explode(F.sequence(first, last)))
     a = bucketed.alias("a")
     b = bucketed.alias("b")

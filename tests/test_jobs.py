@@ -109,10 +109,14 @@ def test_overlapping_calls_band_join_matches_all_pairs(spark):
         "S|Z|2020-01-01 12:00:00|2020-01-01 12:10:00|0",
         "S|Z|2020-01-01 10:59:59|2020-01-01 11:00:01|0",
         "T|Z|2020-01-01 09:00:00|2020-01-01 12:00:00|0",
+        "S|Z|2020-01-01 10:30:00|2020-01-01 10:30:00|0",
+        "S|Z|2020-01-01 12:00:00|2020-01-01 12:00:00|0",
     ]
     c = ingest.ingest_calls(landing(spark, rows))
     got = sorted(tuple(r) for r in calls_ops.overlapping_calls(c, bucket_minutes=30).collect())
-    assert got == [("S", 1, 2, 600), ("S", 1, 3, 600), ("S", 1, 5, 2), ("S", 2, 3, 600)]
+    # A zero-length call inside another call overlaps it by 0 seconds; one at
+    # the instant another ends or starts touches it and does not overlap.
+    assert got == [("S", 1, 2, 600), ("S", 1, 3, 600), ("S", 1, 5, 2), ("S", 1, 7, 0), ("S", 2, 3, 600)]
 
 
 PLAYS = ["1,7,1,1,1", "01,7,0,0,1", "2, 7 ,2,1,0", "3,007,0,0,0", "3,,007,0,0,0"]
