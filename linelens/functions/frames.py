@@ -57,3 +57,40 @@ def number_lines(ordered: DataFrame) -> DataFrame:
         "line_no", (F.col("_seq") - F.col("_first") + F.col("_before") + 1).cast("long")
     )
     return numbered.drop("_part", "_seq", "_first", "_before")
+
+
+def hot_key_salts(df: DataFrame, key: str, min_rows: int = 100_000, max_keys: int = 10_000) -> DataFrame:
+    """Salt counts for the hot values of ``key``: (key, _salts).
+
+    A value is hot when it holds more than ``max(min_rows, total / max_keys)``
+    rows, so at most ``max_keys`` values qualify whatever the data size; each
+    gets ceil(rows / threshold) salts. The result is small by construction
+    and safe to broadcast.
+    """
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = sizes.agg(F.sum("_rows").alias("_total"))
+    threshold = F.greatest(F.lit(min_rows).cast("double"), F.col("_total") / F.lit(max_keys))
+    return (
+        attach_totals(sizes, total)
+        .where(F.col("_rows") > threshold)
+        .select(key, F.ceil(F.col("_rows") / threshold).cast("int").alias("_salts"))
+    )
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, spread: str, salts: DataFrame) -> DataFrame:
+    """Inner equi-join on ``key`` that splits hot keys over several tasks.
+
+    ``salts`` (from ``hot_key_salts``) gives each hot key a salt count s:
+    its left rows are dealt to s salts by hashing the ``spread`` column and
+    its right rows are copied once per salt, so every matching pair still
+    meets exactly once while one key's work is divided s ways. Other keys
+    join as usual (one salt).
+    """
+    s = F.coalesce(F.col("_salts"), F.lit(1))
+    left_salted = left.join(F.broadcast(salts), key, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(F.col(spread)), s.cast("long")).cast("int")
+    ).drop("_salts")
+    right_salted = right.join(F.broadcast(salts), key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), s - 1))
+    ).drop("_salts")
+    return left_salted.join(right_salted, [key, "_salt"]).drop("_salt")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.frames import ranked
+from ..functions.frames import hot_key_salts, ranked, salted_join
 from ..functions.rules import utc_date
 
 
@@ -173,9 +173,10 @@ def track_co_listening_pairs(plays: DataFrame, min_common: int = 5) -> DataFrame
     Two tracks can share a listener only through a user who heard both, so
     pairs are generated from each user's distinct tracks. Tracks with fewer
     than ``min_common`` listeners can never qualify and are removed before
-    the pairing (exact). The pairing is a self-join on user; adaptive skew
-    handling splits the partitions of very heavy users across tasks, and
-    pair counts are combined map-side before the final shuffle.
+    the pairing (exact). The pairing is a self-join on user in which the
+    heaviest users' track lists are split over several tasks by salting
+    (see ``salted_join``), and pair counts are combined map-side before the
+    final shuffle.
     """
     listened = listeners(plays)
     sizes = listened.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
@@ -184,7 +185,7 @@ def track_co_listening_pairs(plays: DataFrame, min_common: int = 5) -> DataFrame
     a = kept.select(F.col("user_id"), F.col("track_id").alias("track_a"))
     b = kept.select(F.col("user_id"), F.col("track_id").alias("track_b"))
     pairs = (
-        a.join(b, "user_id")
+        salted_join(a, b, "user_id", "track_a", hot_key_salts(kept, "user_id"))
         .where(F.col("track_a") < F.col("track_b"))
         .groupBy("track_a", "track_b")
         .agg(F.count(F.lit(1)).alias("common_listeners"))
