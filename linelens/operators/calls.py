@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.frames import attach_totals, ranked
+from ..functions.frames import attach_totals, hot_key_salts, ranked, salted_join
 from ..functions.rules import elapsed_seconds, utc_date, utc_hour_of_day, whole_minutes
 
 STD_FLAG = "1"
@@ -262,7 +262,9 @@ def overlapping_calls(calls: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     A band join: each call is copied to every time bucket its span touches
     and calls meet only within a (caller, bucket). A pair is kept in exactly
     one bucket, the one holding the start of their common interval, so no
-    pair is emitted twice and no caller's calls are compared all against all.
+    pair is emitted twice and no caller's calls are compared all against all;
+    a (caller, bucket) holding very many calls is split over several tasks
+    by salting.
     """
     width = bucket_minutes * 60
     spans = calls.where(
@@ -278,23 +280,21 @@ def overlapping_calls(calls: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     # since it overlaps any call running across that instant.
     first = F.floor(F.col("s") / (width * 1_000_000))
     last = F.greatest(first, F.floor((F.col("e") - 1) / (width * 1_000_000)))
-    bucketed = spans.withColumn("bucket", F.explode(F.sequence(first, last)))
-    a = bucketed.alias("a")
-    b = bucketed.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.caller") == F.col("b.caller"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.line_id") < F.col("b.line_id"))
-        & (F.col("a.s") < F.col("b.e"))
-        & (F.col("b.s") < F.col("a.e")),
+    bucketed = spans.withColumn("bucket", F.explode(F.sequence(first, last))).withColumn(
+        "k", F.struct("caller", "bucket")
     )
-    common_start = F.greatest("a.s", "b.s")
-    common_end = F.least("a.e", "b.e")
-    return pairs.where(F.floor(common_start / (width * 1_000_000)) == F.col("a.bucket")).select(
-        F.col("a.caller").alias("caller"),
-        F.col("a.line_id").alias("line_a"),
-        F.col("b.line_id").alias("line_b"),
+    a = bucketed.select("k", "caller", "bucket", F.col("line_id").alias("line_a"), F.col("s").alias("sa"), F.col("e").alias("ea"))
+    b = bucketed.select("k", F.col("line_id").alias("line_b"), F.col("s").alias("sb"), F.col("e").alias("eb"))
+    # A caller-hour with very many calls is split over several tasks.
+    pairs = salted_join(a, b, "k", "line_a", hot_key_salts(bucketed, "k")).where(
+        (F.col("line_a") < F.col("line_b")) & (F.col("sa") < F.col("eb")) & (F.col("sb") < F.col("ea"))
+    )
+    common_start = F.greatest("sa", "sb")
+    common_end = F.least("ea", "eb")
+    return pairs.where(F.floor(common_start / (width * 1_000_000)) == F.col("bucket")).select(
+        "caller",
+        "line_a",
+        "line_b",
         ((common_end - common_start) / 1_000_000).cast("long").alias("overlap_seconds"),
     )
 
