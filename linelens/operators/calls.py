@@ -213,7 +213,9 @@ def _sessionize(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame
     )
 
 
-def caller_call_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_hours: int = 1) -> DataFrame:
+def caller_call_sessions(
+    calls: DataFrame, gap_minutes: int = 30, bucket_hours: int = 1, hot_rows: int = 100_000
+) -> DataFrame:
     """Group each caller's calls into sessions separated by more than
     ``gap_minutes`` without a call: (caller, session_start, session_end, calls).
 
@@ -222,6 +224,9 @@ def caller_call_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_hours:
     of bucket-local sessions is sessionized per caller with the same rule.
     A call that continues a local session also continues the global one, so
     the result equals a single pass over each caller's whole timeline.
+    Buckets are ``bucket_hours`` wide, and narrower for the callers holding
+    the most calls (the bucket is divided by the caller's salt count from
+    ``hot_key_salts``), so no (caller, bucket) grows with the caller's share.
     """
     gap = gap_minutes * 60
     rows = calls.where(
@@ -232,7 +237,14 @@ def caller_call_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_hours:
         F.unix_seconds("end_ts").alias("e"),
         F.lit(1).cast("long").alias("n"),
     )
-    rows = rows.withColumn("bucket", F.floor(F.col("s") / (bucket_hours * 3600)))
+    width = F.greatest(
+        F.lit(1).cast("long"), (F.lit(bucket_hours * 3600) / F.coalesce(F.col("_salts"), F.lit(1))).cast("long")
+    )
+    rows = (
+        rows.join(F.broadcast(hot_key_salts(rows, "caller", min_rows=hot_rows)), "caller", "left")
+        .withColumn("bucket", F.floor(F.col("s") / width))
+        .drop("_salts")
+    )
     local = (
         _sessionize(rows, ["caller", "bucket"], gap)
         .groupBy("caller", "bucket", "sid")

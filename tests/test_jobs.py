@@ -169,3 +169,23 @@ def test_salted_join_splits_hot_keys_and_keeps_every_pair(spark):
     got = salted_join(left, right, "k", "a", salts)
     assert got.count() == 300 * 300 + 5 * 5
     assert got.select("k", "a", "b").distinct().count() == 300 * 300 + 5 * 5
+
+
+def test_sessions_with_narrow_buckets_for_busy_callers_agree(spark):
+    import random
+
+    rng = random.Random(3)
+    lines = []
+    for caller, n in (("BUSY", 400), ("QUIET", 20)):
+        t = 1_767_225_600
+        for _ in range(n):
+            t += rng.choice([30, 200, 1500, 1900, 4000])
+            length = rng.choice([0, 20, 300, 2500])
+            start = dt.datetime.fromtimestamp(t, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+            end = dt.datetime.fromtimestamp(t + length, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+            lines.append(f"{caller}|Z|{start}|{end}|0")
+    c = ingest.ingest_calls(landing(spark, lines))
+    plain = sorted(tuple(r) for r in calls_ops.caller_call_sessions(c).collect())
+    salted = sorted(tuple(r) for r in calls_ops.caller_call_sessions(c, hot_rows=50).collect())
+    assert plain == salted
+    assert sum(r[3] for r in plain) == 420
