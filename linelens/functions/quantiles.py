@@ -6,45 +6,85 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, key: str, value: str, alias: str = "median", accuracy: int = 10_000) -> DataFrame:
+def exact_median(
+    df: DataFrame, key: str, value: str, alias: str = "median", accuracy: int = 10_000, rounds: int = 2
+) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values
     for an even count), as (key, alias).
 
-    A bounded-memory quantile summary first brackets each group's median
-    rank within a narrow value band; only the rows inside the band (about
-    ``10 / accuracy`` of the group) are then ranked exactly, offset by the
-    count of rows below the band. A group whose band does not contain both
-    middle ranks (never expected; summaries guarantee rank error
-    ``n / accuracy``) is ranked over all of its rows instead, so the answer
-    is always exact.
+    Each round, a bounded-memory quantile summary over the current band of a
+    group (read on a grid of 1000 steps) brackets the two middle ranks within
+    a band about 0.2% as wide, and the rows below and inside it are counted.
+    After ``rounds`` rounds only a few millionths of each group are left, and
+    those rows are ranked exactly, offset by the count of rows below the
+    band. A band that fails to contain both middle ranks (never expected:
+    the summaries guarantee a rank error of band size / accuracy) is
+    replaced by the previous one, down to the whole group, so the answer is
+    always exact.
     """
     margin = 5.0 / accuracy
-    v = F.col(value)
-    rows = df.select(F.col(key).alias("_k"), v.alias("_v")).where(F.col("_v").isNotNull())
-    bounds = rows.groupBy("_k").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
-    ).select("_k", "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    grid = 1000
+    rows = df.select(F.col(key).alias("_k"), F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    n = rows.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
     # 1-based ranks of the two middle values (equal for an odd count).
-    lo_rank = F.floor((F.col("_n") + 1) / 2)
-    hi_rank = F.floor(F.col("_n") / 2) + 1
-    tagged = rows.join(bounds, "_k")
-    counts = tagged.groupBy("_k").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
-    )
-    checked = bounds.join(counts, "_k").withColumn(
-        "_ok", (F.col("_below") < lo_rank) & (F.col("_below") + F.col("_inside") >= hi_rank)
-    )
-    banded = tagged.join(checked.select("_k", "_ok", "_below"), "_k").where(
-        ~F.col("_ok") | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    )
-    offset = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
-    ranked_rows = banded.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_k").orderBy("_v")) + offset
+    state = n.select(
+        "_k",
+        F.floor((F.col("_n") + 1) / 2).alias("_r1"),
+        (F.floor(F.col("_n") / 2) + 1).alias("_r2"),
+        F.lit(None).cast("double").alias("_lo"),
+        F.lit(None).cast("double").alias("_hi"),
+        F.lit(0).cast("long").alias("_below"),
+        F.col("_n").alias("_inside"),
     )
+
+    def in_band(lo, hi):
+        return (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
+
+    for _ in range(rounds):
+        band = rows.join(state, "_k").where(in_band(F.col("_lo"), F.col("_hi")))
+        q1 = F.greatest(F.lit(0.0), (F.col("_r1") - F.col("_below")) / F.col("_inside") - margin)
+        q2 = F.least(F.lit(1.0), (F.col("_r2") - F.col("_below")) / F.col("_inside") + margin)
+        # percentile_approx takes constant fractions, while each group's
+        # target sits at its own fraction of its band: summarise the band on
+        # a fixed grid and pick the grid points just outside the targets.
+        bounds = band.groupBy("_k").agg(
+            F.min(q1).alias("_q1"),
+            F.min(q2).alias("_q2"),
+            F.percentile_approx("_v", [i / grid for i in range(grid + 1)], accuracy).alias("_grid"),
+        )
+        picked = bounds.select(
+            "_k",
+            F.element_at("_grid", (F.floor(F.col("_q1") * grid) + 1).cast("int")).alias("_nlo"),
+            F.element_at("_grid", (F.ceil(F.col("_q2") * grid) + 1).cast("int")).alias("_nhi"),
+        )
+        counted = (
+            band.join(picked, "_k")
+            .groupBy("_k")
+            .agg(
+                F.count_if(F.col("_v") < F.col("_nlo")).alias("_nbelow"),
+                F.count_if((F.col("_v") >= F.col("_nlo")) & (F.col("_v") <= F.col("_nhi"))).alias("_ninside"),
+                F.first("_nlo").alias("_nlo"),
+                F.first("_nhi").alias("_nhi"),
+            )
+        )
+        nxt = state.join(counted, "_k", "left")
+        ok = (F.col("_below") + F.col("_nbelow") < F.col("_r1")) & (
+            F.col("_below") + F.col("_nbelow") + F.col("_ninside") >= F.col("_r2")
+        )
+        keep = F.coalesce(ok, F.lit(False))
+        state = nxt.select(
+            "_k",
+            "_r1",
+            "_r2",
+            F.when(keep, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
+            F.when(keep, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
+            F.when(keep, F.col("_below") + F.col("_nbelow")).otherwise(F.col("_below")).alias("_below"),
+            F.when(keep, F.col("_ninside")).otherwise(F.col("_inside")).alias("_inside"),
+        )
+    final = rows.join(state, "_k").where(in_band(F.col("_lo"), F.col("_hi")))
+    ranked_rows = final.withColumn("_r", F.row_number().over(Window.partitionBy("_k").orderBy("_v")) + F.col("_below"))
     return (
-        ranked_rows.where((F.col("_r") == lo_rank) | (F.col("_r") == hi_rank))
+        ranked_rows.where((F.col("_r") == F.col("_r1")) | (F.col("_r") == F.col("_r2")))
         .groupBy("_k")
         .agg(F.avg("_v").alias(alias))
         .withColumnRenamed("_k", key)
