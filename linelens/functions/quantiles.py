@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 
 def exact_median(
-    df: DataFrame, key: str, value: str, alias: str = "median", accuracy: int = 10_000, rounds: int = 2
+    df: DataFrame, key: str, value: str, alias: str = "median", accuracy: int = 10_000, rounds: int = 1
 ) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values
     for an even count), as (key, alias).
 
-    Each round, a bounded-memory quantile summary over the current band of a
-    group (read on a grid of 1000 steps) brackets the two middle ranks within
-    a band about 0.2% as wide, and the rows below and inside it are counted.
-    After ``rounds`` rounds only a few millionths of each group are left, and
-    those rows are ranked exactly, offset by the count of rows below the
-    band. A band that fails to contain both middle ranks (never expected:
+    A bounded-memory quantile summary brackets each group's two middle ranks
+    within a value band holding about 10 / accuracy of the group (0.1% by
+    default), and the rows below and inside it are counted. Each further
+    round (``rounds`` > 1, for extremely large groups) summarises the band on
+    a grid of 1000 steps and narrows it to about 0.2% of itself. Only the
+    rows left in the band are ranked exactly, offset by the count of rows
+    below it. A band that fails to contain both middle ranks (never expected:
     the summaries guarantee a rank error of band size / accuracy) is
     replaced by the previous one, down to the whole group, so the answer is
     always exact.
@@ -40,23 +41,30 @@ def exact_median(
     def in_band(lo, hi):
         return (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
 
-    for _ in range(rounds):
+    for round_no in range(rounds):
         band = rows.join(state, "_k").where(in_band(F.col("_lo"), F.col("_hi")))
-        q1 = F.greatest(F.lit(0.0), (F.col("_r1") - F.col("_below")) / F.col("_inside") - margin)
-        q2 = F.least(F.lit(1.0), (F.col("_r2") - F.col("_below")) / F.col("_inside") + margin)
-        # percentile_approx takes constant fractions, while each group's
-        # target sits at its own fraction of its band: summarise the band on
-        # a fixed grid and pick the grid points just outside the targets.
-        bounds = band.groupBy("_k").agg(
-            F.min(q1).alias("_q1"),
-            F.min(q2).alias("_q2"),
-            F.percentile_approx("_v", [i / grid for i in range(grid + 1)], accuracy).alias("_grid"),
-        )
-        picked = bounds.select(
-            "_k",
-            F.element_at("_grid", (F.floor(F.col("_q1") * grid) + 1).cast("int")).alias("_nlo"),
-            F.element_at("_grid", (F.ceil(F.col("_q2") * grid) + 1).cast("int")).alias("_nhi"),
-        )
+        if round_no == 0:
+            # The whole group: the middle ranks sit at fraction 1/2, a
+            # constant, so two quantiles bracket them directly.
+            picked = band.groupBy("_k").agg(
+                F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b")
+            ).select("_k", F.col("_b")[0].alias("_nlo"), F.col("_b")[1].alias("_nhi"))
+        else:
+            # Inside a band each group's targets sit at their own fractions,
+            # while percentile_approx takes constant ones: summarise the band
+            # on a fixed grid and pick the grid points just outside them.
+            q1 = F.greatest(F.lit(0.0), (F.col("_r1") - F.col("_below")) / F.col("_inside") - margin)
+            q2 = F.least(F.lit(1.0), (F.col("_r2") - F.col("_below")) / F.col("_inside") + margin)
+            bounds = band.groupBy("_k").agg(
+                F.min(q1).alias("_q1"),
+                F.min(q2).alias("_q2"),
+                F.percentile_approx("_v", [i / grid for i in range(grid + 1)], accuracy).alias("_grid"),
+            )
+            picked = bounds.select(
+                "_k",
+                F.element_at("_grid", (F.floor(F.col("_q1") * grid) + 1).cast("int")).alias("_nlo"),
+                F.element_at("_grid", (F.ceil(F.col("_q2") * grid) + 1).cast("int")).alias("_nhi"),
+            )
         counted = (
             band.join(picked, "_k")
             .groupBy("_k")

@@ -189,3 +189,19 @@ def test_sessions_with_narrow_buckets_for_busy_callers_agree(spark):
     salted = sorted(tuple(r) for r in calls_ops.caller_call_sessions(c, hot_rows=50).collect())
     assert plain == salted
     assert sum(r[3] for r in plain) == 420
+
+
+def test_median_refinement_rounds_agree(spark):
+    import random
+
+    from linelens.functions.quantiles import exact_median
+
+    rng = random.Random(9)
+    rows = [(i, "g", float(rng.randint(0, 5000))) for i in range(30001)] + [(i, "h", float(i % 7)) for i in range(10)]
+    df = spark.createDataFrame(rows, "line_id long, dept_id string, salary double")
+    one = {r[0]: r[1] for r in exact_median(df, "dept_id", "salary", rounds=1).collect()}
+    two = {r[0]: r[1] for r in exact_median(df, "dept_id", "salary", rounds=2).collect()}
+    values = sorted(v for _, k, v in rows if k == "g")
+    assert one == two
+    assert one["g"] == values[len(values) // 2]
+    assert one["h"] == 2.0
