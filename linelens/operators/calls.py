@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.frames import attach_totals, hot_key_salts, ranked, salted_join
+from ..functions.frames import attach_totals, ranked
 from ..functions.rules import elapsed_seconds, utc_date, utc_hour_of_day, whole_minutes
 
 STD_FLAG = "1"
@@ -213,20 +213,18 @@ def _sessionize(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame
     )
 
 
-def caller_call_sessions(
-    calls: DataFrame, gap_minutes: int = 30, bucket_hours: int = 1, hot_rows: int = 100_000
-) -> DataFrame:
+def caller_call_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 10) -> DataFrame:
     """Group each caller's calls into sessions separated by more than
     ``gap_minutes`` without a call: (caller, session_start, session_end, calls).
 
     Two passes keep a very busy caller from landing in one task: calls are
-    first sessionized within (caller, time bucket), then the much smaller set
-    of bucket-local sessions is sessionized per caller with the same rule.
-    A call that continues a local session also continues the global one, so
-    the result equals a single pass over each caller's whole timeline.
-    Buckets are ``bucket_hours`` wide, and narrower for the callers holding
-    the most calls (the bucket is divided by the caller's salt count from
-    ``hot_key_salts``), so no (caller, bucket) grows with the caller's share.
+    first sessionized within (caller, ``bucket_minutes`` time bucket), then
+    the much smaller set of bucket-local sessions (at most one row per bucket
+    a caller's calls run through) is sessionized per caller with the same
+    rule. A call that continues a local session also continues the global
+    one, so the result equals a single pass over each caller's whole
+    timeline, while no window partition holds more than one caller's
+    calls of one bucket.
     """
     gap = gap_minutes * 60
     rows = calls.where(
@@ -237,14 +235,7 @@ def caller_call_sessions(
         F.unix_seconds("end_ts").alias("e"),
         F.lit(1).cast("long").alias("n"),
     )
-    width = F.greatest(
-        F.lit(1).cast("long"), (F.lit(bucket_hours * 3600) / F.coalesce(F.col("_salts"), F.lit(1))).cast("long")
-    )
-    rows = (
-        rows.join(F.broadcast(hot_key_salts(rows, "caller", min_rows=hot_rows)), "caller", "left")
-        .withColumn("bucket", F.floor(F.col("s") / width))
-        .drop("_salts")
-    )
+    rows = rows.withColumn("bucket", F.floor(F.col("s") / (bucket_minutes * 60)))
     local = (
         _sessionize(rows, ["caller", "bucket"], gap)
         .groupBy("caller", "bucket", "sid")
@@ -274,9 +265,9 @@ def overlapping_calls(calls: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     A band join: each call is copied to every time bucket its span touches
     and calls meet only within a (caller, bucket). A pair is kept in exactly
     one bucket, the one holding the start of their common interval, so no
-    pair is emitted twice and no caller's calls are compared all against all;
-    a (caller, bucket) holding very many calls is split over several tasks
-    by salting.
+    pair is emitted twice and no caller's calls are compared all against all.
+    A (caller, bucket) holding very many calls is a skewed join partition,
+    which adaptive execution splits across tasks.
     """
     width = bucket_minutes * 60
     spans = calls.where(
@@ -292,13 +283,10 @@ def overlapping_calls(calls: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     # since it overlaps any call running across that instant.
     first = F.floor(F.col("s") / (width * 1_000_000))
     last = F.greatest(first, F.floor((F.col("e") - 1) / (width * 1_000_000)))
-    bucketed = spans.withColumn("bucket", F.explode(F.sequence(first, last))).withColumn(
-        "k", F.struct("caller", "bucket")
-    )
-    a = bucketed.select("k", "caller", "bucket", F.col("line_id").alias("line_a"), F.col("s").alias("sa"), F.col("e").alias("ea"))
-    b = bucketed.select("k", F.col("line_id").alias("line_b"), F.col("s").alias("sb"), F.col("e").alias("eb"))
-    # A caller-hour with very many calls is split over several tasks.
-    pairs = salted_join(a, b, "k", "line_a", hot_key_salts(bucketed, "k")).where(
+    bucketed = spans.withColumn("bucket", F.explode(F.sequence(first, last)))
+    a = bucketed.select("caller", "bucket", F.col("line_id").alias("line_a"), F.col("s").alias("sa"), F.col("e").alias("ea"))
+    b = bucketed.select("caller", "bucket", F.col("line_id").alias("line_b"), F.col("s").alias("sb"), F.col("e").alias("eb"))
+    pairs = a.join(b, ["caller", "bucket"]).where(
         (F.col("line_a") < F.col("line_b")) & (F.col("sa") < F.col("eb")) & (F.col("sb") < F.col("ea"))
     )
     common_start = F.greatest("sa", "sb")

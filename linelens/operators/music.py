@@ -185,7 +185,7 @@ def track_co_listening_pairs(plays: DataFrame, min_common: int = 5) -> DataFrame
     a = kept.select(F.col("user_id"), F.col("track_id").alias("track_a"))
     b = kept.select(F.col("user_id"), F.col("track_id").alias("track_b"))
     pairs = (
-        salted_join(a, b, "user_id", "track_a", hot_key_salts(kept, "user_id"))
+        salted_join(a, b, "user_id", "track_a", hot_key_salts(kept, "user_id", min_rows=10_000))
         .where(F.col("track_a") < F.col("track_b"))
         .groupBy("track_a", "track_b")
         .agg(F.count(F.lit(1)).alias("common_listeners"))

@@ -88,7 +88,7 @@ def co_cited_patents(pairs: DataFrame, min_citing: int = 3) -> DataFrame:
     a = edges.select("src", F.col("dst").alias("patent_a"))
     b = edges.select("src", F.col("dst").alias("patent_b"))
     return (
-        salted_join(a, b, "src", "patent_a", hot_key_salts(edges, "src"))
+        salted_join(a, b, "src", "patent_a", hot_key_salts(edges, "src", min_rows=10_000))
         .where(F.col("patent_a") < F.col("patent_b"))
         .groupBy("patent_a", "patent_b")
         .agg(F.count(F.lit(1)).alias("co_citing"))
@@ -104,7 +104,7 @@ def patent_two_hop_reach(pairs: DataFrame) -> DataFrame:
     second = edges.select(F.col("src").alias("b"), F.col("dst").alias("c"))
     # A patent cited very often is the middle of many paths; its in-edges
     # are split over several tasks by salting.
-    two = salted_join(first, second, "b", "a", hot_key_salts(first, "b")).select("a", "c")
+    two = salted_join(first, second, "b", "a", hot_key_salts(first, "b", min_rows=10_000)).select("a", "c")
     reach = first.select("a", F.col("b").alias("c")).unionByName(two).where(F.col("a") != F.col("c")).distinct()
     one = first.groupBy("a").agg(F.count(F.lit(1)).alias("reach_1"))
     both = reach.groupBy("a").agg(F.count(F.lit(1)).alias("reach_2"))

@@ -94,7 +94,7 @@ def test_sessions_merge_across_day_buckets(spark):
         "T|Z|2020-01-02 00:00:00|2020-01-01 00:01:00|0",
     ]
     c = ingest.ingest_calls(landing(spark, rows))
-    got = sorted((r["session_start"], r["session_end"], r["calls"]) for r in calls_ops.caller_call_sessions(c, bucket_hours=1).collect())
+    got = sorted((r["session_start"], r["session_end"], r["calls"]) for r in calls_ops.caller_call_sessions(c, bucket_minutes=60).collect())
     assert got == [
         (dt.datetime(2020, 1, 1, 23, 50), dt.datetime(2020, 1, 2, 0, 35), 3),
         (dt.datetime(2020, 1, 2, 1, 10), dt.datetime(2020, 1, 2, 1, 11), 1),
@@ -171,7 +171,7 @@ def test_salted_join_splits_hot_keys_and_keeps_every_pair(spark):
     assert got.select("k", "a", "b").distinct().count() == 300 * 300 + 5 * 5
 
 
-def test_sessions_with_narrow_buckets_for_busy_callers_agree(spark):
+def test_sessions_do_not_depend_on_bucket_width(spark):
     import random
 
     rng = random.Random(3)
@@ -185,8 +185,8 @@ def test_sessions_with_narrow_buckets_for_busy_callers_agree(spark):
             end = dt.datetime.fromtimestamp(t + length, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
             lines.append(f"{caller}|Z|{start}|{end}|0")
     c = ingest.ingest_calls(landing(spark, lines))
-    plain = sorted(tuple(r) for r in calls_ops.caller_call_sessions(c).collect())
-    salted = sorted(tuple(r) for r in calls_ops.caller_call_sessions(c, hot_rows=50).collect())
+    plain = sorted(tuple(r) for r in calls_ops.caller_call_sessions(c, bucket_minutes=100_000).collect())
+    salted = sorted(tuple(r) for r in calls_ops.caller_call_sessions(c, bucket_minutes=1).collect())
     assert plain == salted
     assert sum(r[3] for r in plain) == 420
 
