@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.components import component_labels
 from ..functions.frames import attach_totals, hot_key_salts, salted_join
 from ..session import reliable_checkpoint
 
@@ -116,56 +117,10 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(df)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node (string order) of its
-    undirected connected component: (node, component).
-
-    Alternates the large-star and small-star edge rewrites of Kiveris et al.
-    (2014), which turn every component into a star around its minimum in
-    O(log^2 n) rounds. Each round is a few joins and aggregations over the
-    edge list, checkpointed to the shared checkpoint folder.
-    """
-    und = (
-        edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
-        .where(F.col("u") != F.col("v"))
-        .distinct()
-    )
-    und = _checkpointed(und)
-    previous = None
-    for _ in range(max_rounds):
-        both = und.select(F.col("v").alias("n"), F.col("u").alias("m")).unionByName(
-            und.select(F.col("u").alias("n"), F.col("v").alias("m"))
-        )
-        # Large star: link every larger neighbour of n to n's smallest neighbour (or n).
-        low = both.groupBy("n").agg(F.min("m").alias("lo")).select(
-            "n", F.least("n", "lo").alias("lo")
-        )
-        large = (
-            both.where(F.col("m") > F.col("n"))
-            .join(low, "n")
-            .select(F.col("lo").alias("u"), F.col("m").alias("v"))
-            .where(F.col("u") != F.col("v"))
-            .distinct()
-        )
-        # Small star: link n and its smaller neighbours to the smallest of them.
-        smaller = large.select(F.col("v").alias("n"), F.col("u").alias("m"))
-        low2 = smaller.groupBy("n").agg(F.min("m").alias("lo"))
-        small = (
-            smaller.join(low2, "n")
-            .select(F.col("lo").alias("u"), F.col("m").alias("v"))
-            .unionByName(low2.select(F.col("lo").alias("u"), F.col("n").alias("v")))
-            .where(F.col("u") != F.col("v"))
-            .distinct()
-        )
-        und = _checkpointed(small)
-        signature = und.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.bit_xor(F.xxhash64("u", "v")).alias("h"),
-        ).first()
-        if previous == (signature["n"], signature["h"]):
-            break
-        previous = (signature["n"], signature["h"])
-    labels = und.groupBy("v").agg(F.min("u").alias("component")).select(F.col("v").alias("node"), "component")
+    undirected connected component: (node, component)."""
+    labels = component_labels(edges.select(F.col("src").alias("u"), F.col("dst").alias("v")))
     return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
@@ -193,7 +148,8 @@ def pagerank(
     without in-edges need no extra join); the dangling mass is a one-row
     aggregate. Ranks are checkpointed every round and the L1 change is
     checked every ``check_every`` rounds until it falls below ``tolerance``;
-    the remaining error is then below tolerance * d / (1 - d) in L1.
+    the remaining error is then below tolerance * d / (1 - d) in L1. Ranks
+    that have not settled after ``max_iterations`` raise an error.
     """
     n_nodes = nodes.count()
     if n_nodes == 0:
@@ -230,8 +186,8 @@ def pagerank(
                 .first()["d"]
             )
             if delta is not None and delta < tolerance:
-                break
-    return state.select("node", "rank")
+                return state.select("node", "rank")
+    raise RuntimeError(f"ranks still changed by more than {tolerance} after {max_iterations} iterations")
 
 
 def patent_pagerank(pairs: DataFrame) -> DataFrame:

@@ -60,3 +60,22 @@ def test_reciprocal_and_two_hop(spark):
     assert [tuple(r) for r in patents.reciprocal_citations(pairs).collect()] == [("a", "b")]
     reach = {r["patent_id"]: (r["reach_1"], r["reach_2"]) for r in patents.patent_two_hop_reach(pairs).collect()}
     assert reach == {"a": (2, 3), "b": (1, 2), "c": (1, 1)}
+
+
+def test_hub_split_over_tasks_gives_the_same_components(spark):
+    from linelens.functions.components import component_labels
+
+    edges = [(0, n) for n in range(1, 60)] + [(n, n + 100) for n in range(50, 60)] + [(300, 301), (301, 302), (5, 5), (None, 7)]
+    labels = component_labels(spark.createDataFrame(edges, "u long, v long"), hub_edges=10)
+    got = {r["node"]: r["component"] for r in labels.collect()}
+    want = {n: 0 for n in list(range(60)) + list(range(150, 160))} | {300: 300, 301: 300, 302: 300}
+    assert got == want
+
+
+def test_unsettled_ranks_raise_an_error(spark):
+    import pytest
+
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    with pytest.raises(RuntimeError):
+        patents.pagerank(nodes, edges, max_iterations=2, check_every=1)
