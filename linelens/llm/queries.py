@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.landing import read_landing as read_table
-from . import boilerplate, bpe, quality, secret_scan, token_counts
+from . import boilerplate, bpe, decontaminate, passages, quality, secret_scan, shingle_join, token_counts, vector_links
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -22,6 +22,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more to another: vec_id, n_links,
+    component_id, kept."""
+    return vector_links.similar_vectors(read_table(spark, folder, "embeddings"), similarity=0.95)
+
+
 def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that their source repeats on a tenth of
     its pages or more: doc_id, text, n_lines, n_dropped."""
@@ -46,6 +52,25 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share 90 % of their three-word shingles: doc_id,
+    n_shingles, component_id, n_links."""
+    found = shingle_join.similar_documents(read_table(spark, folder, "documents"), words=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def contaminated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items: doc_id, item_id, score, overlap."""
+    items = decontaminate.with_answers(read_table(spark, folder, "benchmark"))
+    return decontaminate.contaminated_documents(read_table(spark, folder, "documents"), items)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too: doc_id,
+    first_id, spans."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
 def token_count_report(spark: SparkSession, folder: str, context: int = 1024) -> DataFrame:
     """Bytes and tokens per document, and whether it exceeds a context length."""
     counts = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))

@@ -36,8 +36,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 _VALUES = _byte_values()
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+# Bytes that end a word: blanks only, or every ASCII character but letters and digits.
+BLANKS = np.zeros(256, dtype=bool)
+BLANKS[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -69,15 +71,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hashed_words(texts: pa.Array) -> Words:
-    """Word hashes of a string column."""
+def hashed_words(texts: pa.Array, ends: np.ndarray = BLANKS) -> Words:
+    """Word hashes of a string column; ``ends`` marks the bytes between words."""
     data, offsets = text_bytes(texts)
     n = len(data)
     if n == 0:
         return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64))
     begins = np.zeros(n + 1, dtype=bool)
     begins[offsets] = True
-    word = ~_BLANK[data]
+    word = ~ends[data]
     start, last = word.copy(), word.copy()
     start[1:] &= ~word[:-1] | begins[1:n]
     last[:-1] &= ~word[1:] | begins[1:n]
