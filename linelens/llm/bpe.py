@@ -24,7 +24,19 @@ from .pretokens import Splitter, byte_alphabet, is_common, piece_encoder
 from .words import slices
 
 # Words and fragments a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+
+
+def checked(definition: str) -> dict:
+    """A tokenizer's parsed definition; an unsupported one raises an error."""
+    spec = json.loads(definition)
+    model = spec["model"]
+    if model["type"] != "BPE" or spec["decoder"] or model["continuing_subword_prefix"] or model["ignore_merges"]:
+        raise ValueError("only plain BPE models without a decoder are supported")
+    split, to_bytes = spec["pre_tokenizer"]["pretokenizers"]
+    if (split["type"], split["behavior"], split["invert"]) != ("Split", "Removed", True) or to_bytes["use_regex"]:
+        raise ValueError("only tokenizers that keep the matches of one pattern are supported")
+    return spec
 
 
 class Remembered(dict):
@@ -48,13 +60,8 @@ class FragmentEncoder:
     """
 
     def __init__(self, definition: str):
-        spec = json.loads(definition)
-        model = spec["model"]
-        if model["type"] != "BPE" or spec["decoder"] or model["continuing_subword_prefix"] or model["ignore_merges"]:
-            raise ValueError("only plain BPE models without a decoder are supported")
-        split, to_bytes = spec["pre_tokenizer"]["pretokenizers"]
-        if (split["type"], split["behavior"], split["invert"]) != ("Split", "Removed", True) or to_bytes["use_regex"]:
-            raise ValueError("only tokenizers that keep the matches of one pattern are supported")
+        spec = checked(definition)
+        model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
         self.split = Splitter(split["pattern"]["Regex"])
         self.normalizer = Tokenizer.from_str(definition).normalizer
         steps = (spec["normalizer"] or {}).get("normalizers", [])
@@ -145,7 +152,7 @@ def _mapped(df: DataFrame, tokenizer_file: str, column: str, into: str, kind: st
     """``df`` with ``column`` replaced by ``into``, the result of an encoder method."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    FragmentEncoder(definition)  # an unsupported tokenizer fails here, not in a task
+    checked(definition)  # an unsupported tokenizer fails here, not in a task
     name = hashlib.sha256(definition.encode()).hexdigest()
     shared = df.sparkSession.sparkContext.broadcast(definition)
     arrow = {"binary": pa.binary(), "string": pa.string()}[kind]

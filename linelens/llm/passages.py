@@ -92,9 +92,9 @@ def repeated_passages(
     one row per document and earlier document with key, first_id and
     ``spans``, an array of (start, end) word positions, end exclusive.
 
-    "Earlier" means a smaller key: of all documents that hold a passage, each
-    is compared with the smallest, so a passage found in a thousand documents
-    gives 999 rows. A passage counts as repeated where windows of ``words``
+    "Earlier" means a smaller key: a document is compared with the smallest
+    one that shares its windows, so a passage found in a thousand documents
+    gives about a thousand rows and not their pairs. A passage counts as repeated where windows of ``words``
     words share ``percent`` of their word shingles with the earlier document.
     Null, blank and shorter texts and rows with a null key give no rows. Rows
     that repeat a key are one document and are not compared with each other.
@@ -165,7 +165,9 @@ def repeated_passages(
                         names=["node", "other", "low", "mine", "theirs"],
                     )
 
-    parts = plain.join(sized(wanted), "node").select("text", "wants")
+    # Only the ids travel to all texts; the texts in question then meet their wants.
+    asked = reliable_checkpoint(wanted.select("node").distinct())
+    parts = plain.join(sized(asked), "node", "left_semi").join(wanted, "node").select("text", "wants")
     parts = parts.mapInArrow(cut, "node long, other long, low int, mine array<long>, theirs array<long>")
     sides = parts.groupBy("node", "other").agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("low", "mine", "theirs")])
 
