@@ -19,13 +19,13 @@ BLANK_CHARS = "".join(chr(code) for code in range(0x00, 0x21))
 
 # A decimal number: optional sign, digits with an optional point or a point
 # with digits, optional exponent. NaN, Infinity, '$' and ',' do not match.
-DECIMAL_REGEX = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_REGEX = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 # A 32-bit integer token: optional sign, digits, leading zeros allowed.
-INTEGER_REGEX = "^[+-]?[0-9]+$"
+INTEGER_REGEX = "^[+-]?[0-9]+\\z"
 
 # Record time layout 'yyyy-MM-dd HH:mm:ss', two-digit fields, nothing else.
-TIMESTAMP_REGEX = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_REGEX = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 # Code points outside the Basic Multilingual Plane take two UTF-16 units.
 SUPPLEMENTARY_REGEX = "[\\x{10000}-\\x{10FFFF}]"

@@ -201,7 +201,7 @@ def parse_calls(lines: DataFrame) -> DataFrame:
     other rows an unparsable time is null.
     """
     split = with_computed(
-        lines, F.split(F.regexp_replace(F.col("line"), "[|]+$", ""), "[|]", -1).alias("_f")
+        lines, F.split(F.regexp_replace(F.col("line"), "[|]+\\z", ""), "[|]", -1).alias("_f")
     )
     def field(i: int) -> Column:
         return F.get(F.col("_f"), i)

@@ -275,11 +275,11 @@ def anomalous_caller_days(calls: DataFrame, threshold: float = 4.0, min_days: in
     """Caller days whose call count departs sharply from the caller's own
     history.
 
-    Per caller, daily call counts (days without calls count as zero between
-    the caller's first and last active day) give a mean and standard
-    deviation; a day is flagged when its count is at least ``min_calls`` and
-    its robust score (count - mean) / max(stddev, 1) exceeds ``threshold``,
-    for callers with at least ``min_days`` days of history. Output: caller,
+    Each day is judged against the caller's other days (days without calls
+    count as zero between the first and last active day): it is flagged when
+    it has at least ``min_calls`` calls and (calls - mean) / max(stddev, 1)
+    of the other days exceeds ``threshold``, for callers with at least
+    ``min_days`` days of history. Output: caller,
     call_date, calls, minutes, mean_calls, stddev_calls, score.
     """
     daily = (
@@ -295,14 +295,14 @@ def anomalous_caller_days(calls: DataFrame, threshold: float = 4.0, min_days: in
         F.sum("calls").alias("total"),
         F.sum(F.col("calls") * F.col("calls")).alias("sq"),
     )
-    mean = F.col("total") / F.col("days")
-    var = F.greatest(F.col("sq") / F.col("days") - mean * mean, F.lit(0.0))
-    stats = history.where(F.col("days") >= min_days).select(
-        "caller", mean.alias("mean_calls"), F.sqrt(var).alias("stddev_calls")
-    )
+    stats = history.where((F.col("days") >= min_days) & (F.col("days") > 1))
+    others = F.col("days") - 1
+    mean = (F.col("total") - F.col("calls")) / others
+    var = F.greatest((F.col("sq") - F.col("calls") * F.col("calls")) / others - mean * mean, F.lit(0.0))
     score = (F.col("calls") - F.col("mean_calls")) / F.greatest(F.col("stddev_calls"), F.lit(1.0))
     return (
         daily.join(stats, "caller")
+        .withColumns({"mean_calls": mean, "stddev_calls": F.sqrt(var)})
         .withColumn("score", score)
         .where((F.col("calls") >= min_calls) & (F.col("score") > threshold))
         .select("caller", "call_date", "calls", "minutes", "mean_calls", "stddev_calls", "score")

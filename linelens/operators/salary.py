@@ -16,8 +16,10 @@ from ..functions.quantiles import exact_median
 
 def _mean():
     # Sum and count combine exactly across partitions, so the mean is the
-    # true mean of all lines whatever the partitioning.
-    return (F.sum("salary") / F.count("salary")).alias("avg_salary")
+    # true mean of all lines whatever the partitioning. Rounding may not
+    # carry it past the smallest or largest salary.
+    mean = F.sum("salary") / F.count("salary")
+    return F.greatest(F.min("salary"), F.least(F.max("salary"), mean)).alias("avg_salary")
 
 
 def average_salary(salaries: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def yearly_temperature_trend(readings: DataFrame) -> DataFrame:
     year), and ``regr_slope`` fits them in a single global aggregate.
     """
     yearly = (
-        readings.where(F.col("year").rlike("^[0-9]{4}$"))
+        readings.where(F.col("year").rlike("^[0-9]{4}\\z"))
         .groupBy(F.col("year").cast("int").alias("y"))
         .agg(F.avg("temperature").alias("mean"))
     )

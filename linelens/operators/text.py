@@ -50,7 +50,7 @@ def top_words(lines: DataFrame, limit: int = 50) -> DataFrame:
 
 
 # Unicode general category P (punctuation), removed from both token ends.
-_EDGE_PUNCTUATION = "^\\p{P}+|\\p{P}+$"
+_EDGE_PUNCTUATION = "^\\p{P}+|\\p{P}+\\z"
 
 
 def word_count_folded(lines: DataFrame) -> DataFrame:

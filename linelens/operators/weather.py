@@ -86,7 +86,7 @@ def weather_missing_value_report(parsed: DataFrame) -> DataFrame:
 
 def calendar_date(obs_date: Column) -> Column:
     """The date of a 'yyyyMMdd' text, null unless it is a real calendar date."""
-    return F.when(obs_date.rlike("^[0-9]{8}$"), F.try_to_date(obs_date, "yyyyMMdd"))
+    return F.when(obs_date.rlike("^[0-9]{8}\\z"), F.try_to_date(obs_date, "yyyyMMdd"))
 
 
 def heat_wave_runs(records: DataFrame, hot_above: float = 40.0, min_days: int = 3) -> DataFrame:

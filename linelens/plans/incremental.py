@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.rules import utc_date
 from ..operators import calls as calls_ops
 from ..operators import ingest
-from .reports import path_exists, publish_atomically
+from ..session import scratch_path
+from .reports import publish_atomically
 
 METRIC_COLUMNS = ("track_id", "total_plays", "unique_listeners", "shares", "radio_plays", "skips")
 METRIC_SCHEMA = "track_id string, total_plays long, unique_listeners long, shares long, radio_plays long, skips long"
@@ -146,20 +147,21 @@ def merge_daily_batches(store: TrackMetricsStore, lines: DataFrame, days_per_com
     """Apply every pending landing day of ``lines`` in day order, committing
     ``days_per_commit`` consecutive days at a time; returns the final table.
 
-    The lines are parsed once and staged by day next to the store, so each
-    commit reads only its own days.
+    The lines of all days after the last commit are parsed once and staged by
+    day, so each commit reads only its own days. A later call stages the days
+    that have landed since.
     """
     spark = store.spark
-    staged_path = f"{store.root}/staged"
-    if not path_exists(spark, staged_path):
-        publish_atomically(
-            spark,
-            lambda p: daily_batches(lines).repartition("day").write.partitionBy("day").parquet(p),
-            staged_path,
-        )
-    days = sorted(name.split("=", 1)[1] for name in _list_children(spark, staged_path) if name.startswith("day="))
     last = store.applied_through()
-    pending = [d for d in days if last is None or d > last]
+    batches = daily_batches(lines)
+    if last is not None:
+        batches = batches.where(F.col("day") > last)
+    staged_path = scratch_path(spark, "plays-by-day")
+    # Rebalancing splits a large day over several tasks and files.
+    batches.hint("rebalance", "day").write.partitionBy("day").parquet(staged_path)
+    pending = sorted(name.split("=", 1)[1] for name in _list_children(spark, staged_path) if name.startswith("day="))
+    if not pending:
+        return store.current()
     staged = spark.read.parquet(staged_path)
     for start in range(0, len(pending), days_per_commit):
         group = pending[start : start + days_per_commit]

@@ -75,20 +75,20 @@ def _with_lateness(lines: DataFrame, max_delay_hours: int) -> DataFrame:
     )
 
 
-def call_minutes_hourly_stream(lines: DataFrame, max_delay_hours: int = 6, state_horizon: str = "2 days") -> DataFrame:
+def call_minutes_hourly_stream(lines: DataFrame, max_delay_hours: int = 6) -> DataFrame:
     """Hourly call counts and long-distance minutes by call start time,
     keeping only lines that arrive within ``max_delay_hours`` of the call's
     end: (window_start, calls, std_minutes).
 
     Lateness is judged from each line's own arrival time, so the kept set
-    does not depend on batch boundaries; the watermark on start_ts only lets
-    Spark drop state of hours older than ``state_horizon``.
+    depends neither on batch boundaries nor on other lines: a call dated far
+    ahead, or one that lasted for days, drops nothing. The state is one small
+    row per hour with calls, so it is kept without a watermark.
     """
     kept = _with_lateness(lines, max_delay_hours).where(~F.col("late"))
     minutes = F.when(is_std(), whole_minutes(F.col("start_ts"), F.col("end_ts")))
     return (
-        kept.withWatermark("start_ts", state_horizon)
-        .groupBy(F.window("start_ts", "1 hour").alias("w"))
+        kept.groupBy(F.window("start_ts", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("calls"), F.coalesce(F.sum(minutes), F.lit(0)).cast("long").alias("std_minutes"))
         .select(F.col("w.start").alias("window_start"), "calls", "std_minutes")
     )

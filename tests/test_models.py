@@ -57,3 +57,15 @@ def test_gap_fill_only_fills_missing_values(spark):
     observed = filled.where(F.col("max_method") == "observed").count()
     assert filled.where(F.col("t_max").isNull() & F.col("max_method").isNotNull()).count() == 0
     assert observed > 0
+
+
+def test_a_spike_after_quiet_days_is_flagged(spark):
+    from pyspark.sql import functions as F
+
+    from linelens.operators.models import anomalous_caller_days
+
+    days = spark.range(14).select(F.col("id").alias("day"), F.when(F.col("id") == 13, 200).otherwise(2).alias("n"))
+    start = F.expr("timestamp'2026-01-01 12:00:00' + make_interval(0, 0, 0, cast(day as int))")
+    calls = days.select(F.lit("1").alias("caller"), start.alias("start_ts"), start.alias("end_ts"), F.explode(F.expr("sequence(1, n)")))
+    flagged = anomalous_caller_days(calls).collect()
+    assert [(r["calls"], r["mean_calls"]) for r in flagged] == [(200, 2.0)]

@@ -116,3 +116,20 @@ def test_strict_summary_fails_on_malformed_lines(spark):
 
     with pytest.raises(MalformedLineError):
         jobs.ingest_error_summary(spark, data_dir("odd"), strict=True)
+
+
+def test_days_that_land_later_are_merged_into_the_same_store(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from linelens.sources.landing import PLAYS, read_landing
+
+    lines = read_landing(spark, data_dir("sf0.001"), PLAYS)
+    middle = lines.agg(F.expr("percentile_approx(landed_at, 0.5)")).first()[0]
+    store = incremental.TrackMetricsStore(spark, str(tmp_path / "later"))
+    day = F.date_trunc("day", F.col("landed_at"))
+    early = lines.where(day <= F.lit(middle))
+    incremental.merge_daily_batches(store, early, 50)
+    merged = sorted(tuple(r) for r in incremental.merge_daily_batches(store, lines, 50).collect())
+    want = sorted(tuple(r) for r in music.track_play_summary(ingest.ingest_plays(lines)).drop("radio_skips").collect())
+    assert merged == want
+    assert sorted(tuple(r) for r in incremental.merge_daily_batches(store, lines, 50).collect()) == want
