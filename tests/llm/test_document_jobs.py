@@ -1,7 +1,6 @@
 """Per-document corpus operators against libraries and known answers."""
 
 import base64
-import hashlib
 import json
 import os
 import random
