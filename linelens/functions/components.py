@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
+from ..session import remove_stored, stored
 
 # Edges of one node that a single task may join; a node with more is split.
 HUB_EDGES = 500_000
@@ -34,15 +34,17 @@ def component_labels(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
 
     Alternates the large-star and small-star rewrites of Kiveris et al.
     (2014), which turn every component into a star around its smallest node
-    in O(log^2 n) rounds, until a round changes nothing. Each round is
-    checkpointed to the shared checkpoint folder. Edges with a null end and
-    self-edges are ignored, so only nodes with a neighbour get a row.
+    in O(log^2 n) rounds, until a round changes nothing. Each round is stored
+    in the shared checkpoint folder and replaces the one before. Edges with a
+    null end and self-edges are ignored, so only nodes with a neighbour get a
+    row.
     """
-    stars = reliable_checkpoint(
+    stars, path = stored(
         edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"), (F.col("u") != F.col("v")).alias("ok"))
         .where("ok")
         .select("u", "v")
-        .distinct()
+        .distinct(),
+        "components",
     )
     before = None
     while True:
@@ -63,7 +65,9 @@ def component_labels(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
             .where(F.col("u") != F.col("v"))
             .distinct()
         )
-        stars = reliable_checkpoint(small)
+        last = path
+        stars, path = stored(small, "components")
+        remove_stored(edges.sparkSession, last)
         state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == before:
             return stars.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers may override any of them.
 DEFAULT_CONF = {
@@ -72,3 +72,22 @@ def reliable_checkpoint(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as a new table under the checkpoint root: (table, folder).
+
+    A checkpoint keeps the size that the optimizer estimated for its plan, and
+    a join's estimate is the product of its sides. In a loop of joins that
+    number gains digits exponentially until it fills the driver's memory; a
+    table read from files has its true size instead.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``stored`` wrote earlier in the same run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

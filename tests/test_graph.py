@@ -1,8 +1,13 @@
 """Iterative graph jobs against direct solutions on small graphs."""
 
+import os
+
 import numpy as np
 from rows import landing
 
+from pyspark.sql import functions as F
+
+from linelens import session
 from linelens.operators import ingest, patents
 
 
@@ -79,3 +84,25 @@ def test_unsettled_ranks_raise_an_error(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
     with pytest.raises(RuntimeError):
         patents.pagerank(nodes, edges, max_iterations=2, check_every=1)
+
+
+def test_long_chain_becomes_one_component_and_leaves_one_table(spark, tmp_path):
+    from linelens.functions import components
+
+    folders = []
+
+    def remembered(df, name):
+        df, path = session.stored(df, name)
+        folders.append(path)
+        return df, path
+
+    plain, components.stored = components.stored, remembered
+    try:
+        chain = spark.range(400).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
+        labels = components.component_labels(chain).collect()
+    finally:
+        components.stored = plain
+    assert len(folders) > 5
+    assert sorted(r["node"] for r in labels) == list(range(401))
+    assert {r["component"] for r in labels} == {0}
+    assert [os.path.exists(f.removeprefix("file:")) for f in folders] == [False] * (len(folders) - 1) + [True]
