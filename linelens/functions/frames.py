@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
+from .lookups import sized
+
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate ``totals`` to every row of ``df``.
@@ -45,8 +48,6 @@ def number_lines(ordered: DataFrame) -> DataFrame:
     position in its partition plus the row count of earlier partitions. Only
     one small row per partition is combined with a window.
     """
-    from ..session import reliable_checkpoint
-
     tagged = reliable_checkpoint(
         ordered.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq"))
     )
@@ -59,38 +60,38 @@ def number_lines(ordered: DataFrame) -> DataFrame:
     return numbered.drop("_part", "_seq", "_first", "_before")
 
 
-def hot_key_salts(df: DataFrame, key: str, min_rows: int = 100_000, max_keys: int = 10_000) -> DataFrame:
-    """Salt counts for the hot values of ``key``: (key, _salts).
+def split_join(
+    left: DataFrame, right: DataFrame, key: str, left_spread: str, right_spread: str, part_rows: int = 10_000
+) -> DataFrame:
+    """Inner equi-join on ``key`` whose heavy keys are cut into bounded cells.
 
-    A value is hot when it holds more than ``max(min_rows, total / max_keys)``
-    rows, so at most ``max_keys`` values qualify whatever the data size; each
-    gets ceil(rows / threshold) salts. The result is small by construction
-    and safe to broadcast.
+    A key's rows are dealt into parts of about ``part_rows`` on either side,
+    by hashing the spread columns, and every left part meets every right part
+    in a cell of its own. So a cell makes at most about ``part_rows`` squared
+    pairs however many rows a key has, and every matching pair meets exactly
+    once. Without heavy keys this is a plain join.
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = sizes.agg(F.sum("_rows").alias("_total"))
-    threshold = F.greatest(F.lit(min_rows).cast("double"), F.col("_total") / F.lit(max_keys))
-    return (
-        attach_totals(sizes, total)
-        .where(F.col("_rows") > threshold)
-        .select(key, F.ceil(F.col("_rows") / threshold).cast("int").alias("_salts"))
-    )
 
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return (
+            side.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias(name)).where(F.col(name) > 1)
+        )
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, spread: str, salts: DataFrame) -> DataFrame:
-    """Inner equi-join on ``key`` that splits hot keys over several tasks.
+    heavy = reliable_checkpoint(
+        parts(left, "_lefts")
+        .join(parts(right, "_rights"), key, "full")
+        .select(key, F.coalesce("_lefts", F.lit(1)).alias("_lefts"), F.coalesce("_rights", F.lit(1)).alias("_rights"))
+    )
+    if heavy.isEmpty():
+        return left.join(right, key)
+    heavy = sized(heavy)
 
-    ``salts`` (from ``hot_key_salts``) gives each hot key a salt count s:
-    its left rows are dealt to s salts by hashing the ``spread`` column and
-    its right rows are copied once per salt, so every matching pair still
-    meets exactly once while one key's work is divided s ways. Other keys
-    join as usual (one salt).
-    """
-    s = F.coalesce(F.col("_salts"), F.lit(1))
-    left_salted = left.join(F.broadcast(salts), key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(F.col(spread)), s.cast("long")).cast("int")
-    ).drop("_salts")
-    right_salted = right.join(F.broadcast(salts), key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), s - 1))
-    ).drop("_salts")
-    return left_salted.join(right_salted, [key, "_salt"]).drop("_salt")
+    def dealt(side: DataFrame, spread: str, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(spread), F.coalesce(n_own, F.lit(1))).cast("int")
+        copies = F.sequence(F.lit(0), F.coalesce(n_other, F.lit(1)) - 1)
+        return side.join(heavy, key, "left").select(*side.columns, part.alias(own), F.explode(copies).alias(other))
+
+    cells = dealt(left, left_spread, "_i", "_lefts", "_j", "_rights").join(
+        dealt(right, right_spread, "_j", "_rights", "_i", "_lefts"), [key, "_i", "_j"]
+    )
+    return cells.drop("_i", "_j")

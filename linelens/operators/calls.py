@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.approximate import approx_distinct
 from ..functions.frames import attach_totals, ranked
 from ..functions.rules import elapsed_seconds, utc_date, utc_hour_of_day, whole_minutes
 
@@ -146,17 +147,9 @@ def callee_fan_in(calls: DataFrame, min_callers: int = 100) -> DataFrame:
 
 
 def approx_distinct_callees(calls: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """Approximate distinct callees per caller from an HLL sketch per caller.
-
-    Sketches are built per task and merged, so memory per caller is bounded
-    (2^lg_config_k registers at most) however many calls a caller makes.
-    Small sets stay in the sketch's exact list/set mode, so counts up to a
-    few hundred are exact; ``lg_config_k=12`` gives about 1.6% standard error
-    above that.
-    """
-    return calls.groupBy("caller").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("callee"), lg_config_k)).cast("long").alias("approx_callees")
-    )
+    """Approximate distinct callees per caller, exact up to 100:
+    (caller, approx_callees). See ``approx_distinct``."""
+    return approx_distinct(calls, "caller", "callee", "approx_callees", lg_config_k)
 
 
 def late_call_lines(calls: DataFrame) -> DataFrame:
@@ -217,14 +210,10 @@ def caller_call_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_minutes
     """Group each caller's calls into sessions separated by more than
     ``gap_minutes`` without a call: (caller, session_start, session_end, calls).
 
-    Two passes keep a very busy caller from landing in one task: calls are
-    first sessionized within (caller, ``bucket_minutes`` time bucket), then
-    the much smaller set of bucket-local sessions (at most one row per bucket
-    a caller's calls run through) is sessionized per caller with the same
-    rule. A call that continues a local session also continues the global
-    one, so the result equals a single pass over each caller's whole
-    timeline, while no window partition holds more than one caller's
-    calls of one bucket.
+    Calls that start in one time bucket no wider than the gap always belong
+    together, so they are first combined per (caller, bucket), map-side as far
+    as possible. Only these rows, at most one per bucket of a caller's time,
+    are ordered per caller. ``bucket_minutes`` is cut to the gap if it is wider.
     """
     gap = gap_minutes * 60
     rows = calls.where(
@@ -233,14 +222,10 @@ def caller_call_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_minutes
         "caller",
         F.unix_seconds("start_ts").alias("s"),
         F.unix_seconds("end_ts").alias("e"),
-        F.lit(1).cast("long").alias("n"),
     )
-    rows = rows.withColumn("bucket", F.floor(F.col("s") / (bucket_minutes * 60)))
-    local = (
-        _sessionize(rows, ["caller", "bucket"], gap)
-        .groupBy("caller", "bucket", "sid")
-        .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"))
-        .drop("sid", "bucket")
+    width = max(1, min(bucket_minutes * 60, gap))
+    local = rows.groupBy("caller", F.floor(F.col("s") / width).alias("bucket")).agg(
+        F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.lit(1)).alias("n")
     )
     merged = (
         _sessionize(local, ["caller"], gap)

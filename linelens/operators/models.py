@@ -227,29 +227,31 @@ def forecast_hourly_volume(calls: DataFrame, days: int = 7, recent_weeks: int =
 
     Seasonal profile model: the forecast for an hour is the mean volume of
     the same weekday and hour over the last ``recent_weeks`` weeks (hours
-    without calls count as zero), scaled by the ratio of the last week's
-    total to the mean weekly total of that window. Output: (hour_start,
-    forecast_calls, weekday, hour_of_day).
+    without calls count as zero), or of the same hour on any day where that
+    weekday was not observed. It is scaled by the ratio of the last week's
+    mean hour to the mean hour of that window. Calls that start after they
+    landed (``landed_at``, where there is one) have a wrong date and are left
+    out. Output: (hour_start, forecast_calls, weekday, hour_of_day).
     """
-    volume = hourly_volume(calls)
-    span = volume.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
-    hours = span.select(
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
-    )
-    filled = hours.join(volume, "hour_start", "left").select(
-        "hour_start", F.coalesce("calls", F.lit(0)).cast("double").alias("calls")
+    if "landed_at" in calls.columns:
+        calls = calls.where(F.col("landed_at").isNull() | (F.col("start_ts") <= F.col("landed_at")))
+    volume = reliable_checkpoint(hourly_volume(calls))
+    window = F.expr(f"INTERVAL {recent_weeks * 7} DAYS")
+    observed = attach_totals(volume, volume.agg(F.max("hour_start").alias("last"))).where(F.col("hour_start") > F.col("last") - window)
+    span = observed.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
+    hours = span.select("last", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    recent = hours.join(volume, "hour_start", "left").select(
+        "hour_start",
+        F.coalesce("calls", F.lit(0)).cast("double").alias("calls"),
+        (F.col("hour_start") > F.col("last") - F.expr("INTERVAL 7 DAYS")).alias("in_last_week"),
+        F.dayofweek(utc_date(F.col("hour_start"))).alias("dow"),
+        utc_hour_of_day(F.col("hour_start")).alias("hod"),
     )
-    with_span = attach_totals(filled, span)
-    recent = with_span.where(
-        F.col("hour_start") > F.col("last") - F.expr(f"INTERVAL {recent_weeks * 7} DAYS")
-    ).withColumn("dow", F.dayofweek(utc_date(F.col("hour_start")))).withColumn("hod", utc_hour_of_day(F.col("hour_start")))
     profile = recent.groupBy("dow", "hod").agg(F.avg("calls").alias("mean_calls"))
-    last_week = recent.where(F.col("hour_start") > F.col("last") - F.expr("INTERVAL 7 DAYS")).agg(
-        F.sum("calls").alias("last_week")
-    )
-    weekly = recent.agg((F.sum("calls") / F.lit(float(recent_weeks))).alias("mean_week"))
-    scale = attach_totals(last_week, weekly).select(
-        F.when(F.col("mean_week") > 0, F.col("last_week") / F.col("mean_week")).otherwise(F.lit(1.0)).alias("scale")
+    any_day = recent.groupBy("hod").agg(F.avg("calls").alias("any_day_calls"))
+    scale = recent.agg(
+        F.coalesce(F.avg(F.when(F.col("in_last_week"), F.col("calls"))) / F.nullif(F.avg("calls"), F.lit(0.0)), F.lit(1.0)).alias("scale"),
+        F.avg("calls").alias("any_hour_calls"),
     )
     future = span.select(
         F.explode(
@@ -260,9 +262,9 @@ def forecast_hourly_volume(calls: DataFrame, days: int = 7, recent_weeks: int =
             )
         ).alias("hour_start")
     ).withColumn("dow", F.dayofweek(utc_date(F.col("hour_start")))).withColumn("hod", utc_hour_of_day(F.col("hour_start")))
-    return attach_totals(future.join(profile, ["dow", "hod"], "left"), scale).select(
+    return attach_totals(future.join(profile, ["dow", "hod"], "left").join(any_day, "hod", "left"), scale).select(
         "hour_start",
-        (F.coalesce("mean_calls", F.lit(0.0)) * F.col("scale")).alias("forecast_calls"),
+        (F.coalesce("mean_calls", "any_day_calls", "any_hour_calls") * F.col("scale")).alias("forecast_calls"),
         F.col("dow").alias("weekday"),
         F.col("hod").alias("hour_of_day"),
     )

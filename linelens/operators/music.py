@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.frames import hot_key_salts, ranked, salted_join
+from ..functions.approximate import approx_distinct
+from ..functions.frames import ranked, split_join
 from ..functions.rules import utc_date
 
 
@@ -124,15 +125,9 @@ def user_track_play_counts(plays: DataFrame) -> DataFrame:
 
 
 def approx_track_unique_listeners(plays: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """Approximate distinct listeners per track from mergeable HLL sketches.
-
-    Memory per track is bounded by the sketch size; small listener sets stay
-    in the sketch's exact mode, and ``lg_config_k=12`` gives about 1.6%
-    standard error for large ones.
-    """
-    return plays.groupBy("track_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_config_k)).cast("long").alias("approx_listeners")
-    )
+    """Approximate distinct listeners per track, exact up to 100:
+    (track_id, approx_listeners). See ``approx_distinct``."""
+    return approx_distinct(plays, "track_id", "user_id", "approx_listeners", lg_config_k)
 
 
 def repeated_play_rows(plays: DataFrame, min_copies: int = 2) -> DataFrame:
@@ -174,8 +169,8 @@ def track_co_listening_pairs(plays: DataFrame, min_common: int = 5) -> DataFrame
     pairs are generated from each user's distinct tracks. Tracks with fewer
     than ``min_common`` listeners can never qualify and are removed before
     the pairing (exact). The pairing is a self-join on user in which the
-    heaviest users' track lists are split over several tasks by salting
-    (see ``salted_join``), and pair counts are combined map-side before the
+    heaviest users' track lists are split over several tasks (see
+    ``split_join``), and pair counts are combined map-side before the
     final shuffle.
     """
     listened = listeners(plays)
@@ -185,7 +180,7 @@ def track_co_listening_pairs(plays: DataFrame, min_common: int = 5) -> DataFrame
     a = kept.select(F.col("user_id"), F.col("track_id").alias("track_a"))
     b = kept.select(F.col("user_id"), F.col("track_id").alias("track_b"))
     pairs = (
-        salted_join(a, b, "user_id", "track_a", hot_key_salts(kept, "user_id", min_rows=10_000))
+        split_join(a, b, "user_id", "track_a", "track_b")
         .where(F.col("track_a") < F.col("track_b"))
         .groupBy("track_a", "track_b")
         .agg(F.count(F.lit(1)).alias("common_listeners"))
@@ -230,9 +225,8 @@ def similar_track_pairs_minhash(
     eligible = sizes.where(F.col("n") >= min_listeners)
     members = listened.join(eligible.select("track_id"), "track_id")
     n_hashes = bands * rows_per_band
-    hashes = F.array(*[F.xxhash64(F.col("user_id"), F.lit(seed * 1000 + i)) for i in range(n_hashes)])
     signature = members.groupBy("track_id").agg(
-        F.array(*[F.min(F.element_at(hashes, i + 1)) for i in range(n_hashes)]).alias("sig")
+        F.array(*[F.min(F.xxhash64("user_id", F.lit(seed * 1000 + i))) for i in range(n_hashes)]).alias("sig")
     )
     banded = signature.select(
         "track_id",

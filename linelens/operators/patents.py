@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.components import component_labels
-from ..functions.frames import attach_totals, hot_key_salts, salted_join
+from ..functions.frames import attach_totals, split_join
 from ..session import reliable_checkpoint
 
 
@@ -80,7 +80,7 @@ def co_cited_patents(pairs: DataFrame, min_citing: int = 3) -> DataFrame:
     citing patents: (patent_a, patent_b, co_citing), patent_a < patent_b.
 
     Pairs are formed per citing patent from its own distinct cited patents,
-    with the patents citing the most split over several tasks by salting;
+    with the patents citing the most split over several tasks;
     co-citation counts are combined map-side before the final shuffle.
     """
     # Distinct directed edges; a self-citation still makes its patent one of
@@ -89,7 +89,7 @@ def co_cited_patents(pairs: DataFrame, min_citing: int = 3) -> DataFrame:
     a = edges.select("src", F.col("dst").alias("patent_a"))
     b = edges.select("src", F.col("dst").alias("patent_b"))
     return (
-        salted_join(a, b, "src", "patent_a", hot_key_salts(edges, "src", min_rows=10_000))
+        split_join(a, b, "src", "patent_a", "patent_b")
         .where(F.col("patent_a") < F.col("patent_b"))
         .groupBy("patent_a", "patent_b")
         .agg(F.count(F.lit(1)).alias("co_citing"))
@@ -103,9 +103,8 @@ def patent_two_hop_reach(pairs: DataFrame) -> DataFrame:
     edges = citation_edges(pairs)
     first = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     second = edges.select(F.col("src").alias("b"), F.col("dst").alias("c"))
-    # A patent cited very often is the middle of many paths; its in-edges
-    # are split over several tasks by salting.
-    two = salted_join(first, second, "b", "a", hot_key_salts(first, "b", min_rows=10_000)).select("a", "c")
+    # A patent cited very often is the middle of many paths.
+    two = split_join(first, second, "b", "a", "c").select("a", "c")
     reach = first.select("a", F.col("b").alias("c")).unionByName(two).where(F.col("a") != F.col("c")).distinct()
     one = first.groupBy("a").agg(F.count(F.lit(1)).alias("reach_1"))
     both = reach.groupBy("a").agg(F.count(F.lit(1)).alias("reach_2"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.frames import attach_totals, ranked
 from ..functions.rules import utf16_length, word_tokens
+from ..session import reliable_checkpoint
 
 
 def tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -119,14 +120,11 @@ def tfidf_top_terms(lines: DataFrame, per_document: int = 10) -> DataFrame:
     with the word), N = documents with at least one token. Ranked by score
     descending, ties by word ascending.
     """
-    per_doc = tokens(lines, "file_name").groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n"))
-    # Token totals per file come straight from the lines (array sizes, no
-    # explode); only files with at least one token count as documents.
-    doc_totals = (
-        lines.groupBy("file_name")
-        .agg(F.sum(F.when(F.col("line").isNull(), F.lit(0)).otherwise(F.size(word_tokens(F.col("line"))))).alias("doc_tokens"))
-        .where(F.col("doc_tokens") > 0)
+    # All counts below derive from this one, so the texts are read once.
+    per_doc = reliable_checkpoint(
+        tokens(lines, "file_name").groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n"))
     )
+    doc_totals = per_doc.groupBy("file_name").agg(F.sum("n").alias("doc_tokens"))
     doc_freq = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_docs = doc_totals.agg(F.count(F.lit(1)).alias("n_docs"))
     scored = attach_totals(per_doc.join(doc_totals, "file_name").join(doc_freq, "word"), n_docs).select(
@@ -245,7 +243,7 @@ def heavy_hitter_words(lines: DataFrame, support: float = 0.001, counters: int =
     support - 1 / (counters + 1) is. Only the summaries are shuffled.
     """
     slack = 1.0 / (counters + 1)
-    summaries = tokens(lines).mapInPandas(_misra_gries_summaries(counters), "word string, cnt long")
+    summaries = reliable_checkpoint(tokens(lines).mapInPandas(_misra_gries_summaries(counters), "word string, cnt long"))
     total = summaries.where(F.col("word").isNull()).agg(F.sum("cnt").alias("n"))
     merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("cnt").alias("est_occurrences"))
     return attach_totals(merged, total).where(

@@ -177,7 +177,8 @@ def write_call_daily_totals(calls: DataFrame, path: str, dates: list[str] | None
     if dates is not None:
         totals = totals.where(F.col("call_date").isin([dt.date.fromisoformat(d) for d in dates]))
     (
-        totals.repartition("call_date")
+        # Rebalancing splits a large date over several tasks and files.
+        totals.hint("rebalance", "call_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("call_date")

@@ -19,6 +19,7 @@ from ..operators import salary as salary_ops
 from ..operators import temperature as temp_ops
 from ..operators import text as text_ops
 from ..operators import weather as weather_ops
+from ..session import scratch_path
 from ..sources import landing
 from ..sources.landing import read_landing
 
@@ -89,13 +90,17 @@ def ingest_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.quarantine_all(landing_tables(spark, folder))
+    """Write the quarantine table to a fresh folder and return what it holds."""
+    path = scratch_path(spark, "quarantine")
+    write_quarantine(spark, folder, path)
+    rejected = ingest.quarantine_all(landing_tables(spark, folder))
+    return spark.read.schema(rejected.schema).parquet(path).select(rejected.columns)
 
 
 def write_quarantine(spark: SparkSession, folder: str, path: str) -> None:
     """Write every rejected line to a quarantine table (Parquet, partitioned
     by source table); fails if ``path`` exists."""
-    quarantine_malformed_lines(spark, folder).write.mode("errorifexists").partitionBy("source").parquet(path)
+    ingest.quarantine_all(landing_tables(spark, folder)).write.mode("errorifexists").partitionBy("source").parquet(path)
 
 
 def ingest_error_summary(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -109,13 +114,17 @@ def ingest_error_summary(spark: SparkSession, folder: str, strict: bool = False)
 
 
 def dedupe_redelivered_lines(spark: SparkSession, folder: str, table: str = landing.CALLS) -> DataFrame:
-    return ingest.dedupe_redelivered(read_landing(spark, folder, table))
+    """Write ``table`` without redelivered copies to a fresh folder and return
+    what it holds."""
+    path = scratch_path(spark, "deduplicated")
+    write_deduplicated(spark, folder, table, path)
+    return spark.read.parquet(path)
 
 
 def write_deduplicated(spark: SparkSession, folder: str, table: str, path: str) -> None:
     """Write ``table`` without redelivered copies to ``path`` (Parquet); fails
     if ``path`` exists."""
-    dedupe_redelivered_lines(spark, folder, table).write.mode("errorifexists").parquet(path)
+    ingest.dedupe_redelivered(read_landing(spark, folder, table)).write.mode("errorifexists").parquet(path)
 
 
 # -------------------------------------------------------------------- text
@@ -451,7 +460,6 @@ def skip_prediction_model(spark: SparkSession, folder: str, model_path: str | No
     from pyspark.sql import functions as F
 
     from ..operators import models
-    from ..session import scratch_path
 
     path = model_path or scratch_path(spark, "skip-model")
     p = plays(spark, folder)
@@ -486,18 +494,25 @@ def anomalous_callers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def track_plays_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The track_total_plays report as numbered lines: (line_no, text) with
-    text 'track_id,<TAB>total_plays', in key byte order."""
-    from .reports import report_with_line_numbers
+    """Write the track_total_plays report to a fresh folder and return its
+    numbered lines: (line_no, text) with text 'track_id,<TAB>total_plays', in
+    key byte order."""
+    from .reports import read_report
 
-    return report_with_line_numbers(track_total_plays(spark, folder), ["track_id"], "total_plays", ",")
+    path = scratch_path(spark, "track-plays-report")
+    write_track_plays_report(spark, folder, path)
+    return read_report(spark, path)
 
 
-def hot_cold_days_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The hot_cold_days report as numbered lines: 'label date<TAB>temperature'."""
-    from .reports import report_with_line_numbers
+def hot_cold_days_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the hot_cold_days report and return its numbered lines:
+    'label date<TAB>temperature'. An earlier report at ``path`` (default: a
+    fresh folder under the checkpoint root) is replaced."""
+    from .reports import read_report
 
-    return report_with_line_numbers(hot_cold_days(spark, folder), ["label", "obs_date"], "temperature")
+    path = path or scratch_path(spark, "hot-cold-days-report")
+    write_hot_cold_days_report(spark, folder, path)
+    return read_report(spark, path)
 
 
 def write_track_plays_report(spark: SparkSession, folder: str, path: str) -> None:
@@ -521,7 +536,6 @@ def run_all_jobs(spark: SparkSession, folder: str, output_root: str | None = Non
     """Run the twelve core jobs, writing one report folder each under
     ``output_root`` (default: a fresh folder under the checkpoint root);
     rerunning with the same root resumes. Returns (job, rows_written)."""
-    from ..session import scratch_path
     from .run_all import run_all_jobs as run
 
     return run(spark, folder, output_root or scratch_path(spark, "reports"))
@@ -530,7 +544,6 @@ def run_all_jobs(spark: SparkSession, folder: str, output_root: str | None = Non
 def track_metrics_incremental_merge(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Apply the play log day by day (UTC landing date) to a stored
     per-track metrics table and return the final table."""
-    from ..session import scratch_path
     from .incremental import TrackMetricsStore, merge_daily_batches
 
     store = TrackMetricsStore(spark, store_root or scratch_path(spark, "track-metrics"))
@@ -540,7 +553,6 @@ def track_metrics_incremental_merge(spark: SparkSession, folder: str, store_root
 def call_daily_totals_partitioned(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Write per-caller daily totals partitioned by call date and return the
     stored table."""
-    from ..session import scratch_path
     from .incremental import read_call_daily_totals, write_call_daily_totals
 
     path = table_path or scratch_path(spark, "call-daily-totals")

@@ -114,3 +114,19 @@ def test_heavy_hitters_meet_support(spark):
     found = {r["word"]: r["est_occurrences"] for r in jobs.approx_heavy_hitter_words(spark, folder).collect()}
     assert {w for w, c in counts.items() if c >= 0.001 * n} <= set(found)
     assert all(counts[w] >= 0.0005 * n and abs(c - counts[w]) <= 0.0005 * n for w, c in found.items())
+
+
+def test_small_distinct_counts_are_exact(spark):
+    from pyspark.sql import functions as F
+
+    from linelens.functions.approximate import approx_distinct
+
+    sizes = spark.range(1, 3000).select(F.when(F.col("id") == 7, None).otherwise(F.col("id")).alias("k"), F.least("id", F.lit(100)).alias("n"))
+    df = sizes.select("k", "n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i")).select("k", "n", (F.xxhash64("k", "i")).alias("v"))
+    big = spark.range(5000).select(F.lit(-1).alias("k"), F.lit(5000).alias("n"), F.col("id").alias("v"))
+    unknown = spark.createDataFrame([(-2, 0, None)], "k long, n long, v long")
+    df = df.union(df).union(big).union(unknown)
+    got = {r["k"]: r["found"] for r in approx_distinct(df, "k", "v", "found").collect()}
+    expected = {r["k"]: r["n"] for r in df.select("k", "n").distinct().collect()}
+    assert abs(got.pop(-1) - expected.pop(-1)) < 500
+    assert got == expected

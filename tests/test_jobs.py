@@ -155,20 +155,20 @@ def test_median_band_agrees_with_sorting_on_a_large_skewed_group(spark):
     assert got == ordered[len(ordered) // 2]
 
 
-def test_salted_join_splits_hot_keys_and_keeps_every_pair(spark):
+def test_split_join_cuts_hot_keys_and_keeps_every_pair(spark):
     from pyspark.sql import functions as F
 
-    from linelens.functions.frames import hot_key_salts, salted_join
+    from linelens.functions.frames import split_join
 
-    rows = [("hot", i) for i in range(300)] + [("cold", i) for i in range(5)]
+    rows = [("hot", i) for i in range(300)] + [("cold", i) for i in range(5)] + [(None, 1)]
     df = spark.createDataFrame(rows, "k string, v long")
-    salts = hot_key_salts(df, "k", min_rows=50, max_keys=100)
-    assert [tuple(r) for r in salts.collect()] == [("hot", 6)]
     left = df.select("k", F.col("v").alias("a"))
     right = df.select("k", F.col("v").alias("b"))
-    got = salted_join(left, right, "k", "a", salts)
-    assert got.count() == 300 * 300 + 5 * 5
-    assert got.select("k", "a", "b").distinct().count() == 300 * 300 + 5 * 5
+    expected = sorted((k, a, b) for k, n in (("hot", 300), ("cold", 5)) for a in range(n) for b in range(n))
+    for part_rows in (50, 1000):
+        got = split_join(left, right, "k", "a", "b", part_rows=part_rows)
+        assert got.columns == ["k", "a", "b"]
+        assert sorted(map(tuple, got.collect())) == expected
 
 
 def test_sessions_do_not_depend_on_bucket_width(spark):

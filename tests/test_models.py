@@ -69,3 +69,27 @@ def test_a_spike_after_quiet_days_is_flagged(spark):
     calls = days.select(F.lit("1").alias("caller"), start.alias("start_ts"), start.alias("end_ts"), F.explode(F.expr("sequence(1, n)")))
     flagged = anomalous_caller_days(calls).collect()
     assert [(r["calls"], r["mean_calls"]) for r in flagged] == [(200, 2.0)]
+
+
+def _steady_calls(spark, weeks, per_hour=10):
+    """Calls made up for the test: the same number in every hour."""
+    from pyspark.sql import functions as F
+
+    start = F.expr("timestamp'2026-01-05 00:00:00' + make_interval(0, 0, 0, 0, cast(id as int))")
+    hours = spark.range(weeks * 168).select(start.alias("start_ts"), (start + F.expr("INTERVAL 1 HOUR")).alias("landed_at"))
+    return hours.select("*", F.explode(F.sequence(F.lit(1), F.lit(per_hour))).alias("n")).drop("n")
+
+
+def test_steady_calls_forecast_the_same_volume(spark):
+    import datetime as dt
+
+    from linelens.operators.models import forecast_hourly_volume
+
+    for weeks in (1, 2, 8):
+        calls = _steady_calls(spark, weeks)
+        # One call with a wrong date, years after it landed.
+        wrong = spark.createDataFrame([(dt.datetime(2030, 1, 1), dt.datetime(2026, 1, 6))], calls.schema)
+        rows = forecast_hourly_volume(calls.union(wrong)).orderBy("hour_start").collect()
+        assert len(rows) == 168
+        assert rows[0]["hour_start"] == dt.datetime(2026, 1, 5) + dt.timedelta(weeks=weeks)
+        assert all(abs(r["forecast_calls"] - 10) < 1e-9 for r in rows)

@@ -62,3 +62,14 @@ def test_publish_atomically_never_overwrites(spark, tmp_path):
     assert reports.publish_atomically(spark, lambda p: df.write.text(p), target)
     assert not reports.publish_atomically(spark, lambda p: df.write.text(p), target)
     assert _read_report(target) == ["x"]
+
+
+def test_report_jobs_return_what_they_wrote(spark, data_root, tmp_path):
+    from linelens.plans import jobs
+
+    folder, out = f"{data_root}/sf0.001", str(tmp_path / "hot-cold")
+    first = jobs.hot_cold_days_report(spark, folder, out).orderBy("line_no").collect()
+    again = jobs.hot_cold_days_report(spark, folder, out).orderBy("line_no").collect()
+    assert first == again and len(first) > 0
+    assert [r["text"] for r in first] == [r["value"] for r in spark.read.text(out).orderBy("value").collect()]
+    assert [r["line_no"] for r in first] == list(range(1, len(first) + 1))
