@@ -28,16 +28,24 @@ def _with_low(both: DataFrame, hub_edges: int) -> DataFrame:
     return dealt.join(copied, ["n", "part"]).select("n", "m", "lo")
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node is either the centre of a star or hangs on one centre."""
+    centres = stars.select(F.col("u").alias("n"), F.lit(0).alias("hangs"))
+    ends = centres.unionByName(stars.select(F.col("v").alias("n"), F.lit(1).alias("hangs")))
+    nodes = ends.groupBy("n").agg(F.sum("hangs").alias("times"), F.min("hangs").alias("always"))
+    return nodes.where((F.col("times") > 1) | (F.col("times") > F.col("always"))).count() == 0
+
+
 def component_labels(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     """Label every node of the undirected ``edges`` (u, v) with the smallest
     node of its connected component: (node, component).
 
     Alternates the large-star and small-star rewrites of Kiveris et al.
     (2014), which turn every component into a star around its smallest node
-    in O(log^2 n) rounds, until a round changes nothing. Each round is stored
-    in the shared checkpoint folder and replaces the one before. Edges with a
-    null end and self-edges are ignored, so only nodes with a neighbour get a
-    row.
+    in O(log^2 n) rounds, until only such stars are left; edges that form
+    them already take no round. Each round is stored in the shared checkpoint
+    folder and replaces the one before. Edges with a null end and self-edges
+    are ignored, so only nodes with a neighbour get a row.
     """
     stars, path = stored(
         edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"), (F.col("u") != F.col("v")).alias("ok"))
@@ -46,8 +54,7 @@ def component_labels(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
         .distinct(),
         "components",
     )
-    before = None
-    while True:
+    while not _settled(stars):
         both = stars.select(F.col("v").alias("n"), F.col("u").alias("m")).unionByName(
             stars.select(F.col("u").alias("n"), F.col("v").alias("m"))
         )
@@ -68,9 +75,6 @@ def component_labels(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
         last = path
         stars, path = stored(small, "components")
         remove_stored(edges.sparkSession, last)
-        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == before:
-            return stars.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
-                stars.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
-            )
-        before = state
+    return stars.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
+        stars.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
+    )
