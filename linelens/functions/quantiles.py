@@ -5,95 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
 
-def exact_median(
-    df: DataFrame, key: str, value: str, alias: str = "median", accuracy: int = 10_000, rounds: int = 1
-) -> DataFrame:
+
+def exact_median(df: DataFrame, key: str, value: str, alias: str = "median") -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values
-    for an even count), as (key, alias).
+    for an even count), as (key, alias). Null keys and values are left out.
 
-    A bounded-memory quantile summary brackets each group's two middle ranks
-    within a value band holding about 10 / accuracy of the group (0.1% by
-    default), and the rows below and inside it are counted. Each further
-    round (``rounds`` > 1, for extremely large groups) summarises the band on
-    a grid of 1000 steps and narrows it to about 0.2% of itself. Only the
-    rows left in the band are ranked exactly, offset by the count of rows
-    below it. A band that fails to contain both middle ranks (never expected:
-    the summaries guarantee a rank error of band size / accuracy) is
-    replaced by the previous one, down to the whole group, so the answer is
-    always exact.
+    The input is read once, into a count per (key, value), so a value that
+    much of a group shares is one row. Those rows are dealt by range into
+    blocks, which also splits a large group. The totals of a group's blocks
+    tell which blocks hold its two middle ranks, and only these are searched.
     """
-    margin = 5.0 / accuracy
-    grid = 1000
-    rows = df.select(F.col(key).alias("_k"), F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    n = rows.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (
+        df.select(F.col(key).alias("_k"), F.col(value).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy("_k", "_v")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    # The block number is stored with its rows, so every later step sees the same blocks.
+    blocks = reliable_checkpoint(counts.repartitionByRange("_k", "_v").withColumn("_block", F.spark_partition_id()))
+
+    group = Window.partitionBy("_k")
+    totals = blocks.groupBy("_k", "_block").agg(F.sum("_n").alias("_inside"))
+    through = F.sum("_inside").over(group.orderBy("_block"))
+    size = F.sum("_inside").over(group)
     # 1-based ranks of the two middle values (equal for an odd count).
-    state = n.select(
+    middle = totals.select(
         "_k",
-        F.floor((F.col("_n") + 1) / 2).alias("_r1"),
-        (F.floor(F.col("_n") / 2) + 1).alias("_r2"),
-        F.lit(None).cast("double").alias("_lo"),
-        F.lit(None).cast("double").alias("_hi"),
-        F.lit(0).cast("long").alias("_below"),
-        F.col("_n").alias("_inside"),
-    )
+        "_block",
+        "_inside",
+        (through - F.col("_inside")).alias("_before"),
+        F.floor((size + 1) / 2).alias("_r1"),
+        (F.floor(size / 2) + 1).alias("_r2"),
+    ).where((F.col("_before") < F.col("_r2")) & (F.col("_before") + F.col("_inside") >= F.col("_r1")))
+
+    last = F.col("_before") + F.sum("_n").over(Window.partitionBy("_k", "_block").orderBy("_v"))
+    ranked = blocks.join(middle.drop("_inside"), ["_k", "_block"]).withColumn("_last", last)
 
-    def in_band(lo, hi):
-        return (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
+    def holds(rank: str):
+        return (F.col("_last") >= F.col(rank)) & (F.col("_last") - F.col("_n") < F.col(rank))
 
-    for round_no in range(rounds):
-        band = rows.join(state, "_k").where(in_band(F.col("_lo"), F.col("_hi")))
-        if round_no == 0:
-            # The whole group: the middle ranks sit at fraction 1/2, a
-            # constant, so two quantiles bracket them directly.
-            picked = band.groupBy("_k").agg(
-                F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b")
-            ).select("_k", F.col("_b")[0].alias("_nlo"), F.col("_b")[1].alias("_nhi"))
-        else:
-            # Inside a band each group's targets sit at their own fractions,
-            # while percentile_approx takes constant ones: summarise the band
-            # on a fixed grid and pick the grid points just outside them.
-            q1 = F.greatest(F.lit(0.0), (F.col("_r1") - F.col("_below")) / F.col("_inside") - margin)
-            q2 = F.least(F.lit(1.0), (F.col("_r2") - F.col("_below")) / F.col("_inside") + margin)
-            bounds = band.groupBy("_k").agg(
-                F.min(q1).alias("_q1"),
-                F.min(q2).alias("_q2"),
-                F.percentile_approx("_v", [i / grid for i in range(grid + 1)], accuracy).alias("_grid"),
-            )
-            picked = bounds.select(
-                "_k",
-                F.element_at("_grid", (F.floor(F.col("_q1") * grid) + 1).cast("int")).alias("_nlo"),
-                F.element_at("_grid", (F.ceil(F.col("_q2") * grid) + 1).cast("int")).alias("_nhi"),
-            )
-        counted = (
-            band.join(picked, "_k")
-            .groupBy("_k")
-            .agg(
-                F.count_if(F.col("_v") < F.col("_nlo")).alias("_nbelow"),
-                F.count_if((F.col("_v") >= F.col("_nlo")) & (F.col("_v") <= F.col("_nhi"))).alias("_ninside"),
-                F.first("_nlo").alias("_nlo"),
-                F.first("_nhi").alias("_nhi"),
-            )
-        )
-        nxt = state.join(counted, "_k", "left")
-        ok = (F.col("_below") + F.col("_nbelow") < F.col("_r1")) & (
-            F.col("_below") + F.col("_nbelow") + F.col("_ninside") >= F.col("_r2")
-        )
-        keep = F.coalesce(ok, F.lit(False))
-        state = nxt.select(
-            "_k",
-            "_r1",
-            "_r2",
-            F.when(keep, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(keep, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
-            F.when(keep, F.col("_below") + F.col("_nbelow")).otherwise(F.col("_below")).alias("_below"),
-            F.when(keep, F.col("_ninside")).otherwise(F.col("_inside")).alias("_inside"),
-        )
-    final = rows.join(state, "_k").where(in_band(F.col("_lo"), F.col("_hi")))
-    ranked_rows = final.withColumn("_r", F.row_number().over(Window.partitionBy("_k").orderBy("_v")) + F.col("_below"))
-    return (
-        ranked_rows.where((F.col("_r") == F.col("_r1")) | (F.col("_r") == F.col("_r2")))
-        .groupBy("_k")
-        .agg(F.avg("_v").alias(alias))
-        .withColumnRenamed("_k", key)
+    return ranked.groupBy(F.col("_k").alias(key)).agg(
+        ((F.max(F.when(holds("_r1"), F.col("_v"))) + F.max(F.when(holds("_r2"), F.col("_v")))) / 2).alias(alias)
     )

@@ -191,17 +191,21 @@ def test_sessions_do_not_depend_on_bucket_width(spark):
     assert sum(r[3] for r in plain) == 420
 
 
-def test_median_refinement_rounds_agree(spark):
+def test_medians_of_large_tied_and_small_groups(spark):
     import random
+    from statistics import median
 
     from linelens.functions.quantiles import exact_median
 
     rng = random.Random(9)
-    rows = [(i, "g", float(rng.randint(0, 5000))) for i in range(30001)] + [(i, "h", float(i % 7)) for i in range(10)]
-    df = spark.createDataFrame(rows, "line_id long, dept_id string, salary double")
-    one = {r[0]: r[1] for r in exact_median(df, "dept_id", "salary", rounds=1).collect()}
-    two = {r[0]: r[1] for r in exact_median(df, "dept_id", "salary", rounds=2).collect()}
-    values = sorted(v for _, k, v in rows if k == "g")
-    assert one == two
-    assert one["g"] == values[len(values) // 2]
-    assert one["h"] == 2.0
+    groups = {
+        "wide": [float(rng.randint(0, 5000)) for _ in range(30001)],
+        "tied": [7.5] * 20000 + [float(i) for i in range(100)],
+        "even": [1.0, 2.0, 10.0, 20.0],
+        "split": [1.0] * 5 + [3.0] * 5,
+        "one": [4.0],
+    }
+    rows = [(k, v) for k, values in groups.items() for v in values] + [("one", None), ("none", None), (None, 2.0)]
+    df = spark.createDataFrame(rows, "dept_id string, salary double").repartition(5)
+    got = dict(map(tuple, exact_median(df, "dept_id", "salary").collect()))
+    assert {k: v for k, v in got.items() if k} == {k: median(v) for k, v in groups.items()}
