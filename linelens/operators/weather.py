@@ -153,75 +153,63 @@ def station_record_highs(records: DataFrame) -> DataFrame:
     )
 
 
-def weather_gap_fill(records: DataFrame) -> DataFrame:
+def weather_gap_fill(records: DataFrame, short_gap_days: int = 7) -> DataFrame:
     """Estimate missing daily maxima and minima.
 
     Per station and calendar day (real dates only; a day's value is the
-    mean of its valid records), a missing value is interpolated linearly
-    between the station's nearest earlier and later known days. Where one
-    side is unknown, the mean of the other stations' values on the same day
-    is used; failing that, the nearest known day of the same station.
-    Output: station_id, obs_date, t_max, t_min (filled), and
-    max_method / min_method ('observed', 'interpolated', 'other_stations',
-    'nearest_day' or null when nothing is known).
+    mean of its valid records), a missing value is found by the first way that
+    has the data for it:
+
+    - 'interpolated': linear between the station's nearest known days, if they
+      are at most ``short_gap_days`` apart;
+    - 'other_stations': the station's own mean for that month of the year, plus
+      how far the other stations were from theirs on that day;
+    - 'nearest_day': the station's nearest known day, the earlier of two.
+
+    Output: station_id, obs_date, t_max, t_min (filled), and max_method /
+    min_method ('observed', one of the above, or null when nothing is known).
     """
     daily = (
         records.select("station_id", "obs_date", calendar_date(F.col("obs_date")).alias("day"), "t_max", "t_min")
         .where(F.col("day").isNotNull())
-        .groupBy("station_id", "obs_date", "day")
+        .groupBy("station_id", "obs_date", "day", F.month("day").alias("month"))
         .agg(F.avg("t_max").alias("t_max"), F.avg("t_min").alias("t_min"))
     )
-    day_means = daily.groupBy("obs_date").agg(
-        F.sum("t_max").alias("sum_max"),
-        F.count("t_max").alias("n_max"),
-        F.sum("t_min").alias("sum_min"),
-        F.count("t_min").alias("n_min"),
+    usual = daily.groupBy("station_id", "month").agg(F.avg("t_max").alias("usual_max"), F.avg("t_min").alias("usual_min"))
+    daily = daily.join(usual, ["station_id", "month"])
+    # A station without a value on a day adds nothing to that day's mean shift.
+    shifts = daily.groupBy("day").agg(
+        F.avg(F.col("t_max") - F.col("usual_max")).alias("shift_max"), F.avg(F.col("t_min") - F.col("usual_min")).alias("shift_min")
     )
-    joined = daily.join(day_means, "obs_date")
-    before = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("station_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    out = joined
-    for field, tag in (("t_max", "max"), ("t_min", "min")):
-        prev_day = F.last(F.when(F.col(field).isNotNull(), F.col("day")), ignorenulls=True).over(before)
-        prev_val = F.last(F.col(field), ignorenulls=True).over(before)
-        next_day = F.first(F.when(F.col(field).isNotNull(), F.col("day")), ignorenulls=True).over(after)
-        next_val = F.first(F.col(field), ignorenulls=True).over(after)
-        out = out.withColumn(f"_pd_{tag}", prev_day).withColumn(f"_pv_{tag}", prev_val)
-        out = out.withColumn(f"_nd_{tag}", next_day).withColumn(f"_nv_{tag}", next_val)
-        span = F.datediff(F.col(f"_nd_{tag}"), F.col(f"_pd_{tag}"))
-        step = F.datediff(F.col("day"), F.col(f"_pd_{tag}"))
-        interpolated = F.col(f"_pv_{tag}") + (F.col(f"_nv_{tag}") - F.col(f"_pv_{tag}")) * step / span
-        others_n = F.col(f"n_{tag}")
-        others = F.when(others_n > 0, F.col(f"sum_{tag}") / others_n)
-        nearest = F.when(
-            F.col(f"_pd_{tag}").isNull(), F.col(f"_nv_{tag}")
-        ).when(F.col(f"_nd_{tag}").isNull(), F.col(f"_pv_{tag}")).otherwise(
-            F.when(
-                F.datediff(F.col("day"), F.col(f"_pd_{tag}")) <= F.datediff(F.col(f"_nd_{tag}"), F.col("day")),
-                F.col(f"_pv_{tag}"),
-            ).otherwise(F.col(f"_nv_{tag}"))
-        )
-        both = F.col(f"_pv_{tag}").isNotNull() & F.col(f"_nv_{tag}").isNotNull()
-        value = (
-            F.when(F.col(field).isNotNull(), F.col(field))
-            .when(both, interpolated)
-            .when(others.isNotNull(), others)
-            .otherwise(nearest)
-        )
-        method = (
-            F.when(F.col(field).isNotNull(), "observed")
-            .when(both, "interpolated")
-            .when(others.isNotNull(), "other_stations")
-            .when(nearest.isNotNull(), "nearest_day")
+    by_day = Window.partitionBy("station_id").orderBy("day")
+    before, after = by_day.rowsBetween(Window.unboundedPreceding, -1), by_day.rowsBetween(1, Window.unboundedFollowing)
+
+    def filled(tag: str):
+        value = F.col(f"t_{tag}")
+        known = F.when(value.isNotNull(), F.struct("day", value.alias("value")))
+        earlier, later = F.last(known, ignorenulls=True).over(before), F.first(known, ignorenulls=True).over(after)
+        gap, since = F.datediff(later["day"], earlier["day"]), F.datediff("day", earlier["day"])
+        between = earlier["value"] + (later["value"] - earlier["value"]) * since / gap
+        nearest = F.when(later.isNull() | (since <= gap - since), earlier["value"]).otherwise(later["value"])
+        ways = [
+            ("observed", value),
+            ("interpolated", F.when(gap <= short_gap_days, between)),
+            ("other_stations", F.col(f"usual_{tag}") + F.col(f"shift_{tag}")),
+            ("nearest_day", nearest),
+        ]
+        return F.coalesce(*(F.when(v.isNotNull(), F.struct(v.alias("value"), F.lit(name).alias("method"))) for name, v in ways))
+
+    return (
+        daily.join(shifts, "day")
+        .select("station_id", "obs_date", filled("max").alias("max"), filled("min").alias("min"))
+        .select(
+            "station_id",
+            "obs_date",
+            F.col("max.value").alias("t_max"),
+            F.col("min.value").alias("t_min"),
+            F.col("max.method").alias("max_method"),
+            F.col("min.method").alias("min_method"),
         )
-        out = out.withColumn(f"_fill_{tag}", value).withColumn(f"{tag}_method", method)
-    return out.select(
-        "station_id",
-        "obs_date",
-        F.col("_fill_max").alias("t_max"),
-        F.col("_fill_min").alias("t_min"),
-        "max_method",
-        "min_method",
     )
 
 

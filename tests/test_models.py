@@ -59,6 +59,32 @@ def test_gap_fill_only_fills_missing_values(spark):
     assert observed > 0
 
 
+def test_gap_fill_finds_hidden_values(spark):
+    """Two stations whose climates differ by ten degrees, with a shared warm spell."""
+    import datetime as dt
+
+    from linelens.operators.weather import weather_gap_fill
+
+    def actual(station, day):
+        return (20.0 if station == "warm" else 10.0) + (6.0 if 12 <= day <= 17 else 0.0)
+
+    hidden = {("warm", 3), *(("cold", day) for day in range(10, 22))}
+    rows = [
+        (s, dt.date(2025, 7, d).strftime("%Y%m%d"), None if (s, d) in hidden else actual(s, d), -1.0 if d == 5 else None)
+        for s in ("warm", "cold")
+        for d in range(1, 32)
+    ]
+    records = spark.createDataFrame(rows, "station_id string, obs_date string, t_max double, t_min double")
+    filled = {(r["station_id"], int(r["obs_date"][6:])): r for r in weather_gap_fill(records).collect()}
+    assert len(filled) == len(rows)
+    assert (filled["warm", 3]["t_max"], filled["warm", 3]["max_method"]) == (20.0, "interpolated")
+    for day in range(10, 22):
+        row = filled["cold", day]
+        assert row["max_method"] == "other_stations"
+        assert abs(row["t_max"] - actual("cold", day)) < 1.5
+    assert {r["t_min"] for r in filled.values()} == {-1.0}
+
+
 def test_a_spike_after_quiet_days_is_flagged(spark):
     from pyspark.sql import functions as F
 
