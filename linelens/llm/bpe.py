@@ -2,8 +2,8 @@
 
 Two neighbouring bytes that stand together inside no vocabulary token can
 never be merged, so the text may be cut between them: each fragment is encoded
-on its own and the results are joined. Fragments are far fewer than words, so
-a worker encodes each one once and remembers it.
+on its own and the results are joined. Words and the fragments of divided
+words come again and again, so a task remembers what they were encoded as.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from tokenizers import Tokenizer
 from .pretokens import Splitter, byte_alphabet, is_common, piece_encoder
 from .words import slices
 
-# Words and fragments a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+# Words and fragments a task remembers before it starts afresh.
+REMEMBERED = 250_000
 
 
 def checked(definition: str) -> dict:
@@ -73,7 +74,7 @@ class FragmentEncoder:
         self.pieces, tokens = piece_encoder(model["merges"], self.suffix)
         self.ids = np.array([self.vocabulary[t] for t in tokens], dtype="<u4")
         self.letters = {b: c for c, b in byte_alphabet().items()}
-        self.ranks = {tuple(pair): n for n, pair in enumerate(model["merges"])}
+        self.merges = json.dumps(model["merges"])  # rarely needed, and small as one text
         specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = {text: np.uint32(i).tobytes() for text, i in specials.items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) + ")") if specials else None
@@ -81,7 +82,18 @@ class FragmentEncoder:
         self.names = np.array([names.get(i, "") for i in range(max(names) + 1)], dtype=object)
         self.joined = self._joined_bytes().tolist()
         self.words = Remembered(self.encode_word)
-        self.fragments = Remembered(lambda part: self.ids[self.pieces.encode_ordinary(part)].tobytes())
+        self.fragments = Remembered(self._encode_fragment)
+
+    @cached_property
+    def ranks(self) -> dict[tuple[str, str], int]:
+        """Position of each merge in the order in which merges apply."""
+        return {tuple(pair): n for n, pair in enumerate(json.loads(self.merges))}
+
+    def forget(self, most: int = 0) -> None:
+        """Empty the memories that hold more than ``most`` results."""
+        for remembered in (self.words, self.fragments):
+            if len(remembered) > most:
+                remembered.clear()
 
     def _joined_bytes(self) -> np.ndarray:
         """joined[a, b]: whether byte b follows byte a inside any vocabulary token."""
@@ -108,8 +120,13 @@ class FragmentEncoder:
         parts = self._fragments(word)
         if self.suffix:
             parts[-1] += "\0"  # the word end
+        if len(parts) == 1:
+            return self._encode_fragment(parts[0])  # remembered as a word
         return b"".join(map(self.fragments.__getitem__, parts))
 
+    def _encode_fragment(self, part: str) -> bytes:
+        return self.ids[self.pieces.encode_ordinary(part)].tobytes()
+
     def _encode_plainly(self, word: str) -> bytes:
         """Ids of a word that holds NUL itself, merged pair by pair."""
         parts = [self.letters[b] for b in word.encode()]
@@ -134,9 +151,7 @@ class FragmentEncoder:
                 out.append(self.specials[part])
             else:
                 out.extend(map(self.words.__getitem__, self.split(self._normalized(part))))
-        for remembered in (self.words, self.fragments):
-            if len(remembered) > REMEMBERED:
-                remembered.clear()
+        self.forget(REMEMBERED)
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -162,11 +177,13 @@ def _mapped(df: DataFrame, tokenizer_file: str, column: str, into: str, kind: st
         if name not in _worker_encoder:
             _worker_encoder.clear()
             _worker_encoder[name] = FragmentEncoder(shared.value)
-        convert = getattr(_worker_encoder[name], method)
+        encoder = _worker_encoder[name]
+        convert = getattr(encoder, method)
         for batch in batches:
             for part in slices(batch, column) if kind == "binary" else (batch.slice(k, 500) for k in range(0, len(batch), 500)):
                 done = [None if x is None else convert(x) for x in part.column(column).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [pa.array(done, arrow)], names=[*kept, into])
+        encoder.forget()  # an idle worker keeps only the vocabulary
 
     schema = StructType([f for f in df.schema if f.name in kept]).add(into, kind)
     return df.select(*[f"`{c}`" for c in kept], f"`{column}`").mapInArrow(apply, schema)
