@@ -172,14 +172,11 @@ def contaminated_documents(
     return reduce(DataFrame.unionByName, results) if results else docs.sparkSession.createDataFrame([], schema)
 
 
-def with_answers(items: DataFrame, text: str = "text") -> DataFrame:
-    """Test items given as one text: the last sentence is taken as the answer
-    and what stands before it as the question. (item_id, question, answer)"""
-    last = r"(?s)^(.*[.!?])\s+(\S.*)$"
-    whole = F.coalesce(text, F.lit(""))
-    split = F.regexp_like(whole, F.lit(last))
-    return items.select(
-        "item_id",
-        F.when(split, F.regexp_extract(whole, last, 1)).otherwise(whole).alias("question"),
-        F.when(split, F.regexp_extract(whole, last, 2)).otherwise("").alias("answer"),
-    )
+def with_answers(items: DataFrame, text: str = "text", answer: str = "answer") -> DataFrame:
+    """Test items as (item_id, question, answer).
+
+    Only a benchmark with an answer column has answers that must be found by
+    themselves. Without one, the whole text of an item is its question.
+    """
+    given = F.col(answer) if answer in items.columns else F.lit("")
+    return items.select("item_id", *[F.coalesce(c, F.lit("")).alias(n) for c, n in ((F.col(text), "question"), (given, "answer"))])

@@ -112,6 +112,17 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert decontaminate.contaminated_documents(_docs(spark, docs), table.limit(0)).count() == 0
 
 
+def test_a_changed_word_in_a_short_last_sentence_keeps_the_item_found(spark):
+    body = " ".join(f"w{k}" for k in range(40))
+    items = spark.createDataFrame([(1, f"{body}. It is blue.")], "item_id long, text string")
+    docs = _docs(spark, [f"before {body}. It is green. after", f"before {body[:80]} after"])
+    found = decontaminate.contaminated_documents(docs, decontaminate.with_answers(items)).collect()
+    assert [r["doc_id"] for r in found] == [0]
+    # An answer that the benchmark gives must occur as well.
+    given = spark.createDataFrame([(1, body, "It is blue")], "item_id long, text string, answer string")
+    assert decontaminate.contaminated_documents(docs, decontaminate.with_answers(given)).count() == 0
+
+
 @pytest.mark.parametrize("job", [secret_scan.find_secrets, lambda d: token_counts.count_tokens(d, _tokenizer("byte_bpe_50k.json"))])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(_docs(spark, ["x"]).limit(0)).count() == 0
