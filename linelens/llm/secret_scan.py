@@ -9,7 +9,8 @@ candidate has been decoded and parsed:
   header naming a signature algorithm and whose second part is JSON too;
 - ``key``: base64 or hex, with or without PEM lines around it, that decodes to
   a private key: ASN.1 whose nested lengths fill the value exactly and whose
-  first element is a version number, or an OpenSSH key container.
+  first element is a version number, or an OpenSSH key container. It may be
+  wrapped over lines, whose ends may be escaped as in JSON strings.
 """
 
 from __future__ import annotations
@@ -35,8 +36,19 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s:,.-]*?)-----END \1-----")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s:,.\\-]*?)-----END \1-----")
+# Line ends inside an encoded value, as such or escaped, and escaped slashes.
+BREAK = re.compile(r"(?:\\+(?:[nrt]|(?=/))|[ \t]*\\?[\r\n][ \t]*)+")
+BASE64 = re.compile(r"[A-Za-z0-9+/]+")
+ESCAPED = re.compile(r"\\+[nrt]?|\s")
+PADDING = re.compile(r"={0,2}")
+HEX_DIGITS = re.compile(r"[0-9A-Fa-f]+")
+# How the tag and length of an ASN.1 sequence, or an OpenSSH container, begin in
+# base64 and hex. The letter of an escaped line end before them isn't theirs.
+BASE64_KEY = re.compile(
+    r"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\[nrt]M))[A-I]|b(?:(?<![A-Za-z0-9+/]b)|(?<=\\[nrt]b))3BlbnNzaC1rZXktdjE"
+)
+HEX_KEY = re.compile(r"30(?<![0-9]30)[0-9A-Fa-f]{2}")
 
 OPENSSH = b"openssh-key-v1\0"
 
@@ -74,6 +86,58 @@ def is_private_key(data: bytes) -> bool:
     return len(tags) >= 3 and tags[0][0] == 0x02 and tags[0][1] in (b"\0", b"\1")
 
 
+def _key_size(data: bytes) -> int:
+    """Bytes of the private key that ``data`` starts with, by its own lengths; 0 if it is none."""
+    if data.startswith(OPENSSH):
+        # Cipher, key derivation and its options; a count of public keys; these and the private part.
+        at, left = len(OPENSSH), 3
+        for last in (False, True):
+            while left and at + 4 <= len(data):
+                at, left = at + 4 + int.from_bytes(data[at : at + 4], "big"), left - 1
+            if not last:
+                at, left = at + 4, int.from_bytes(data[at : at + 4], "big") + 1
+        return at if not left and at <= len(data) else 0
+    if len(data) < 8 or data[0] != 0x30 or data[1] == 0x80 or data[1] > 0x84:
+        return 0
+    head = 2 + max(0, data[1] - 0x80)
+    size = int.from_bytes(data[2:head], "big") if head > 2 else data[1]
+    return head + size if data[head : head + 2] == b"\x02\x01" else 0
+
+
+def _letters(text: str, at: int, kind: re.Pattern, count: int) -> tuple[str, int]:
+    """Up to ``count`` letters of an encoded value without the line ends between them, and their end."""
+    parts, end = [], at
+    while count and (piece := kind.match(text, at, at + count)):
+        parts.append(piece[0])
+        count, end = count - len(piece[0]), piece.end()
+        gap = BREAK.match(text, end)
+        at = gap.end() if gap else end
+    return "".join(parts), end
+
+
+def _key_spans(text: str) -> set[tuple[int, int]]:
+    """Spans of base64 and hex values that are private keys."""
+    spans = set()
+    for starts, kind, decode, bits, least in ((BASE64_KEY, BASE64, _unbase64, 6, 40), (HEX_KEY, HEX_DIGITS, _unhex, 4, 16)):
+        for start in starts.finditer(text):
+            at = start.start()
+            # The first letters tell how long the value has to be.
+            most = len(text) if start[0][0] == "b" else 24
+            head = _letters(text, at, kind, most)[0]
+            count = -(-8 * _key_size(decode(head[: len(head) // 4 * 4])) // bits)
+            value, end = _letters(text, at, kind, count)
+            if len(value) == count >= least and not kind.match(text, end) and is_private_key(decode(value)):
+                spans.add((at, end + len(PADDING.match(text, end)[0]) if bits == 6 else end))
+            elif start[0][0] == "b" and len(run := kind.match(text, at)[0]) >= 40:
+                # A container that is cut off is still a key.
+                spans.add((at, at + len(run) + len(PADDING.match(text, at + len(run))[0])))
+    return spans
+
+
+def _unhex(text: str) -> bytes:
+    return bytes.fromhex(text[: len(text) // 2 * 2])
+
+
 def _unbase64(text: str) -> bytes:
     text = text.replace("-", "+").replace("_", "/").rstrip("=")
     try:
@@ -101,9 +165,8 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         found += [("token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     armoured = []
     if "PRIVATE KEY-----" in text:
-        armoured = [m.span() for m in PEM.finditer(text) if is_private_key(_unbase64("".join(m[2].split())))]
-    keys = {m.span() for m in ENCODED.finditer(text) if m[0][0] in "Mb" and is_private_key(_unbase64(m[0]))}
-    keys |= {(a, b) for a, b in runs if text.startswith("30", a) and (b - a) % 2 == 0 and is_private_key(bytes.fromhex(text[a:b]))}
+        armoured = [m.span() for m in PEM.finditer(text) if is_private_key(_unbase64(ESCAPED.sub("", m[2])))]
+    keys = _key_spans(text)
     found += [("key", a, b) for a, b in armoured]
     found += [("key", a, b) for a, b in keys if not any(x <= a and b <= y for x, y in armoured)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))

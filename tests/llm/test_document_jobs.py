@@ -75,6 +75,26 @@ def test_secrets_are_reported_with_their_structure(spark):
     assert ("key", 2, len(texts[5])) in got[5] and ("key", 2, len(texts[6])) in got[6]
 
 
+def test_private_keys_are_found_however_their_lines_end():
+    # All keys here are made up for the test.
+    key = _der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([1 + k]) * 40) for k in range(8)))
+    part = lambda data: len(data).to_bytes(4, "big") + data
+    ssh = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + b"\0\0\0\1" + part(b"p" * 51) + part(b"s" * 136)
+    for data in (key, ssh):
+        code = base64.b64encode(data).decode()
+        lines = [code[k : k + 64] for k in range(0, len(code), 64)]
+        for end in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    "):
+            body = end.join(lines)
+            pem = f"-----BEGIN PRIVATE KEY-----{end}{body}{end}-----END PRIVATE KEY-----"
+            for value in (pem, body):
+                text = f'{{"k": "x{end}{value}{end}and more"}}'
+                at = text.index(value)
+                assert [s for s in secret_scan.secret_spans(text) if s[0] == "key"] == [("key", at, at + len(value))]
+    for code in (key.hex().upper(), key.hex()):
+        assert ("key", 2, 2 + len(code)) in secret_scan.secret_spans(f"k {code} x")
+    assert not [s for s in secret_scan.secret_spans("k " + key.hex().upper()[:-2]) if s[0] == "key"]
+
+
 def test_boilerplate_lines_go_and_nothing_else(spark):
     pages = [(k, f"own line {k}\nShare this page \n\nend {k}", "a") for k in range(20)]
     pages += [(100 + k, "copied page\nwith two lines", "a") for k in range(20)]  # copies of one page count once
