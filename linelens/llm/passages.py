@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.lookups import sized
@@ -72,6 +72,52 @@ def compact_windows(values: np.ndarray, first: np.ndarray, length: int) -> tuple
     return text, at - first[text], low - first[text], high - first[text]
 
 
+def _combined(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each two windows of a text whose smallest values lie in one stretch of
+    ``length`` that both span: (combined value, node, first, end).
+
+    Batches hold (node, low, at, high, entry) and the first text with the same
+    entry (node, low, high), sorted by the former in this order. Two windows that
+    lie together in one first text are left out: they lead to it by themselves.
+    """
+    kept = None
+    for batch in batches:
+        rows = [batch.column(k).to_numpy() for k in range(8)]
+        old = 0 if kept is None else len(kept[0])
+        if old:
+            rows = [np.concatenate(x) for x in zip(kept, rows)]
+        new = np.ones(len(rows[0]), dtype=bool)
+        new[1:] = np.any([x[1:] != x[:-1] for x in rows], axis=0)
+        node, low, at, high, entry, text, begin, stop = rows = [x[new] for x in rows]
+        left, step = np.arange(len(node)), 0
+        while len(left):
+            step += 1
+            left = left[left + step < len(node)]
+            right = left + step
+            near = (node[left] == node[right]) & (low[right] + length <= high[left])
+            left, right = left[near], right[near]
+            end = np.minimum(high[left], high[right])
+            fits = (right >= old) & (end - low[right] >= length) & (np.abs(at[left] - at[right]) < length)
+            fits &= (at[left] >= low[right]) & (np.maximum(at[left], at[right]) < end)
+            together = np.minimum(stop[left], stop[right]) - np.maximum(begin[left], begin[right]) >= length
+            fits &= (text[left] != text[right]) | ~together
+            a, b = left[fits], right[fits]
+            if len(a):
+                value = mixed(entry[a].view(np.uint64)) + mixed(entry[b].view(np.uint64))
+                yield value.view(np.int64), node[a], low[a], np.maximum(high[a], high[b])
+        # Windows that may overlap those of the next batch.
+        if len(node):
+            open_ = (node == node[-1]) & (high >= low[-1] + length)
+            open_[-1] = True
+            kept = [x[open_] for x in rows]
+
+
+def _reach(*columns: str) -> list[Column]:
+    """From the first to the last position of windows in two texts."""
+    names = ("low", "high", "other_low", "other_high")
+    return [(F.max if "high" in name else F.min)(c).alias(name) for c, name in zip(columns, names)]
+
+
 def _covered(mine: np.ndarray, theirs: np.ndarray, length: int, percent: int) -> list[tuple[int, int]]:
     """Stretches of ``mine`` made of windows of ``length`` shingles of which
     ``percent`` or more occur in ``theirs``, as (first, end) positions."""
@@ -114,24 +160,37 @@ def repeated_passages(
                     low, high = np.maximum(low, at - 2 * length), np.minimum(high, at + 2 * length) + 1
                     entry = hashed[first[row] + at].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(entry), pa.array(nodes[row]), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))],
-                        names=["entry", "node", "low", "high"],
+                        [pa.array(entry), pa.array(nodes[row]), *(pa.array(x.astype(np.int32)) for x in (at, low, high))],
+                        names=["entry", "node", "at", "low", "high"],
                     )
 
-    found = plain.mapInArrow(windows, "entry long, node long, low int, high int")
+    found = plain.mapInArrow(windows, "entry long, node long, at int, low int, high int")
     same = Window.partitionBy("entry")
     origin = F.min(F.struct("node", "low", "high")).over(same)
-    met = found.withColumn("origin", origin).where(F.col("node") != F.col("origin.node"))
+    # Only what two documents have can place them side by side.
+    shared = found.withColumn("origin", origin).withColumn("last", F.max("node").over(same))
+    shared = reliable_checkpoint(shared.where(F.col("last") != F.col("origin.node")).drop("last"))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry, node, low, high in _combined(batches, length):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (entry, node, low, high)], names=["entry", "node", "low", "high"])
+
+    # A line of the passage may stand alone in an earlier document and take the
+    # single windows, so two that overlap look for a first document of both.
+    order = ["node", "low", "at", "high", "entry"]
+    placed = shared.select(*order, *[F.col(f"origin.{c}").alias(f"first_{c}") for c in ("node", "low", "high")])
+    ordered = placed.repartition("node").sortWithinPartitions(*order)
+    both = ordered.mapInArrow(combine, "entry long, node long, low int, high int")
+    first = both.groupBy("entry").agg(F.min(F.struct("node", "low", "high")).alias("origin"), F.max("node").alias("last"))
+    both = both.join(first.where(F.col("last") != F.col("origin.node")).drop("last"), "entry")
+    met = shared.select(*both.columns, F.lit(1).alias("windows")).unionByName(both.withColumn("windows", F.lit(AGREEING)))
     # The windows of all hash functions that place two texts side by side.
     pairs = (
-        met.groupBy("node", F.col("origin.node").alias("other"))
-        .agg(
-            F.count_distinct("entry").alias("agreeing"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.min("origin.low").alias("other_low"),
-            F.max("origin.high").alias("other_high"),
-        )
+        met.where(F.col("node") != F.col("origin.node"))
+        .groupBy("node", F.col("origin.node").alias("other"), "entry")
+        .agg(*_reach("low", "high", "origin.low", "origin.high"), F.max("windows").alias("windows"))
+        .groupBy("node", "other")
+        .agg(*_reach("low", "high", "other_low", "other_high"), F.sum("windows").alias("agreeing"))
         .where(F.col("agreeing") >= AGREEING)
         .drop("agreeing")
     )

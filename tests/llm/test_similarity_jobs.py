@@ -85,6 +85,18 @@ def test_repeated_passages_are_found_and_located(spark):
         assert any(s.start <= start + 10 and s.end >= start + 50 for s in row["spans"])
 
 
+def test_passages_of_lines_that_stand_elsewhere_are_found(spark):
+    rng = random.Random(7)
+    text = lambda n: " ".join(f"v{rng.randint(0, 10**6)}" for _ in range(n))
+    lines = [text(20) for _ in range(300)]
+    rows = [(k, f"{text(60)} {line} {text(60)}") for k, line in enumerate(lines)]
+    for k in range(100):
+        passage = " ".join(rng.sample(lines, 3))
+        rows += [(1000 + k, f"{text(60)} {passage} {text(60)}"), (2000 + k, f"{text(60)} {passage} {text(60)}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_id"]) for r in found} == {(2000 + k, 1000 + k) for k in range(100)}
+
+
 def test_compact_windows_are_the_nodes_of_the_cartesian_tree():
     values = np.random.default_rng(6).permutation(300).astype(np.uint64)
     first, length = np.array([0, 120, 125, 300]), 20
