@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.landing import read_landing as read_table
-from . import boilerplate, bpe, decontaminate, passages, quality, secret_scan, shingle_join, token_counts, vector_links
+from . import boilerplate, bpe, decontaminate, passages, quality, secret_scan, shingle_join, token_counts, toxicity, vector_links, whitening, word_runs
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -94,3 +94,56 @@ def token_id_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and class per document, and whether the document was
+    held out when the model was fitted."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four main whitened coordinates of every embedding, one row each:
+    vec_id, component, n, deviation, whitened, explained, identity_error."""
+    white = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return white.select(
+        "vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "one")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "one.whitened",
+        "one.explained",
+        "identity_error",
+    )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated phrases per document: doc_id, their number, the run
+    with most repeats (start, length, period and 1000 * length / period), and
+    digests of the list of runs and of the text without the repeats."""
+    found = word_runs.find_runs(docs.select("doc_id", "text"))
+    # Fractions are compared by cross-multiplication, so ties are exact; the
+    # first of equals wins, as runs come by start and period.
+    best = F.aggregate(
+        F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))),
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("_best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "_best.start",
+        "_best.length",
+        "_best.period",
+        F.expr("1000 * _best.length div _best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
