@@ -150,20 +150,50 @@ def _descend(model: ToxicityModel, parts: Subwords, start: np.ndarray, length: n
     model.embeddings[rows] = values[0]
 
 
-def _telling(parts: Subwords, labels: np.ndarray, least: float) -> np.ndarray:
+def _telling(counts: np.ndarray, labels: np.ndarray, least: float) -> np.ndarray:
     """How far each embedding row's share of toxic texts lies above or below its
-    share of the others, in standard errors beyond ``least``."""
-    text = np.repeat(np.arange(len(labels)), np.diff(parts.words))[parts.word]
-    pairs = np.unique(text * BUCKETS + parts.bucket)
-    text, row = pairs // BUCKETS, pairs % BUCKETS
-    toxic, every = np.bincount(row, labels[text], BUCKETS), np.bincount(row, minlength=BUCKETS)
-    n = len(labels)
-    share = np.clip(every / n, 1 / n, 1 - 1 / n)
-    gap = toxic / labels.sum() - (every - toxic) / (n - labels.sum())
-    errors = gap / np.sqrt(share * (1 - share) * (1 / labels.sum() + 1 / (n - labels.sum())))
+    share of the others, in standard errors beyond ``least``. ``counts`` says
+    how many texts of label 0 and 1 hold the row."""
+    n, toxic = len(labels), labels.sum()
+    share = np.clip(counts.sum(axis=0) / n, 1 / n, 1 - 1 / n)
+    gap = counts[1] / toxic - counts[0] / (n - toxic)
+    errors = gap / np.sqrt(share * (1 - share) * (1 / toxic + 1 / (n - toxic)))
     return np.sign(errors) * np.maximum(np.abs(errors) - least, 0)
 
 
+def _parts(texts: pa.Array, labels: np.ndarray) -> Iterator[tuple[Subwords, np.ndarray]]:
+    """Subwords and labels of a few texts at a time, so that only rows worth
+    keeping are ever held for all of them."""
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(labels)], names=["text", "label"])
+    for part in slices(batch, "text"):
+        yield subwords(part.column(0)), part.column(1).to_numpy()
+
+
+def _rows_by_label(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """How many texts of label 0 and of label 1 hold each embedding row."""
+    counts = np.zeros((2, BUCKETS))
+    for part, kinds in _parts(texts, labels):
+        text = np.repeat(np.arange(len(kinds)), np.diff(part.words))[part.word]
+        pairs = np.unique(text * BUCKETS + part.bucket)
+        toxic = kinds[pairs // BUCKETS] == 1
+        for k in (0, 1):
+            counts[k] += np.bincount(pairs[toxic == k] % BUCKETS, minlength=BUCKETS)
+    return counts
+
+
+def _known_rows(texts: pa.Array, labels: np.ndarray, known: np.ndarray) -> Subwords:
+    """Subwords of all texts, without the entries of rows that aren't ``known``."""
+    buckets, owners, counts, words, at = [], [], [], [np.zeros(1, dtype=np.int64)], 0
+    for part, _ in _parts(texts, labels):
+        kept = known[part.bucket]
+        buckets.append(part.bucket[kept])
+        owners.append(part.word[kept].astype(np.int64) + at)
+        counts.append(part.count)
+        words.append(part.words[1:] + at)
+        at += len(part.count)
+    return Subwords(*map(np.concatenate, (buckets, owners, counts, words)))
+
+
 def fit_softmax(
     texts: pa.Array, labels: np.ndarray, rounds: int = 6, steps: int = 40, rate: float = 0.05, least: float = 4.0, decay: float = 1e-5, seed: int = 1
 ) -> ToxicityModel:
@@ -182,12 +212,10 @@ def fit_softmax(
     model = ToxicityModel(np.zeros((BUCKETS, DIMENSIONS)), weights, np.array([0.0, np.log(share / (1 - share))]))
     if len(labels) == 0 or labels.min() == labels.max():
         return model
-    parts = subwords(texts)
-    telling = _telling(parts, labels, least)
+    telling = _telling(_rows_by_label(texts, labels), labels, least)
     towards = weights[:, 1] - weights[:, 0]
     model.embeddings += np.outer(telling, towards / (towards @ towards))
-    known = telling[parts.bucket] != 0
-    parts = Subwords(parts.bucket[known], parts.word[known], parts.count, parts.words)
+    parts = _known_rows(texts, labels, telling != 0)
     for _ in range(rounds):
         start, length, _ = _worst_passages(parts.word_scores(model.row_scores()), parts.words)
         _descend(model, parts, start, length, labels, steps, rate, decay)
@@ -201,12 +229,20 @@ def held_out(key: str = "doc_id"):
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max_bytes: int = TRAINING_BYTES) -> ToxicityModel:
     """Fit a model on labelled documents (labels: doc_id, toxic 0/1) that are not
-    held out: at most ``max_rows`` of up to ``max_bytes`` each, chosen by the
-    hash of their id. The driver thus reads max_rows * max_bytes at most."""
-    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", F.col("toxic").alias("_label"))
-    rows = docs.where(F.octet_length("text") <= max_bytes).select("doc_id", "text").join(known, "doc_id")
-    chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "_label", "text").limit(max_rows).select("_label", "text").toArrow()
-    return fit_softmax(chosen.column("text").combine_chunks(), chosen.column("_label").to_numpy().astype(float))
+    held out: ``max_rows`` chosen by the hash of their id, less those of over
+    ``max_bytes``. The driver thus reads max_rows * max_bytes at most."""
+    chosen = (
+        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
+        .select("doc_id", F.col("toxic").cast("double").alias("_label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "_label")
+        .limit(max_rows)
+    )
+    short = docs.where(F.octet_length("text") <= max_bytes).select("doc_id", "text")
+    sample = short.join(F.broadcast(chosen), "doc_id").select("doc_id", "_label", "text").toArrow()
+    # The same model whatever order the rows arrive in.
+    sample = sample.sort_by([("doc_id", "ascending"), ("_label", "ascending"), ("text", "ascending")]).combine_chunks()
+    texts = sample.column("text").cast(pa.large_string()).combine_chunks()
+    return fit_softmax(texts, sample.column("_label").to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
