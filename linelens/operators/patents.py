@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.components import component_labels
-from ..functions.frames import attach_totals, split_join
-from ..session import reliable_checkpoint
+from ..functions.frames import attach_totals, number_lines, split_join
+from ..functions.reach import BLOCK_EDGES, circle_groups, highest_reachable
+from ..session import reliable_checkpoint, stored
 
 
 def patent_pair_count(pairs: DataFrame) -> DataFrame:
@@ -193,3 +194,39 @@ def patent_pagerank(pairs: DataFrame) -> DataFrame:
     """(patent, rank) by PageRank over distinct citation edges."""
     ranks = pagerank(citation_nodes(pairs), citation_edges(pairs))
     return ranks.select(F.col("node").alias("patent"), "rank")
+
+
+def patent_citation_depth(pairs: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """Length of the longest chain of citations that starts at each patent:
+    (patent, depth).
+
+    Patents that cite each other in a circle count as one, so going round adds
+    nothing; a patent that cites no other has depth 0. Patents are numbered
+    first, in an order unrelated to their citations, and the chains are
+    followed on the numbers.
+    """
+    patents = number_lines(citation_nodes(pairs).orderBy(F.xxhash64("node"), "node")).withColumnRenamed("line_no", "n")
+    numbered, _ = stored(
+        citation_edges(pairs)
+        .join(patents.toDF("src", "a"), "src")
+        .join(patents.toDF("dst", "b"), "dst")
+        .select(F.col("a").alias("src"), F.col("b").alias("dst")),
+        "numbered-citations",
+    )
+    groups, _ = stored(
+        patents.join(circle_groups(numbered, block_edges).toDF("n", "circle"), "n", "left").select(
+            "node", "n", F.coalesce("circle", "n").alias("member_of")
+        ),
+        "citation-groups",
+    )
+    of = groups.select("n", "member_of")
+    between = (
+        numbered.join(of.toDF("src", "from"), "src")
+        .join(of.toDF("dst", "to"), "dst")
+        .where(F.col("from") != F.col("to"))
+        .select(F.col("from").alias("src"), F.col("to").alias("dst"), F.lit(1).cast("long").alias("gain"))
+        .distinct()
+    )
+    start = groups.select(F.col("member_of").alias("node"), F.lit(0).cast("long").alias("value")).distinct()
+    depths, _ = highest_reachable(stored(between, "group-citations")[0], start, block_edges)
+    return groups.join(depths.toDF("member_of", "depth"), "member_of").select(F.col("node").alias("patent"), "depth")

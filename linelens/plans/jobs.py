@@ -311,6 +311,10 @@ def patent_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return patent_ops.patent_pagerank(citation_pairs(spark, folder))
 
 
+def patent_citation_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return patent_ops.patent_citation_depth(citation_pairs(spark, folder))
+
+
 # ------------------------------------------------------------------ calls
 
 
