@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,22 @@ def number_lines(ordered: DataFrame) -> DataFrame:
     return numbered.drop("_part", "_seq", "_first", "_before")
 
 
+def running_total(df: DataFrame, order: str, amount: str, total: str) -> DataFrame:
+    """``df`` with the sum of ``amount`` up to and including each row in ``order``.
+
+    Values of ``order`` must be distinct. Rows are sorted into ranges, every
+    range is summed up on its own, and the sum of the earlier ranges is carried
+    into it; only one small row per range is combined across ranges.
+    """
+    tagged = reliable_checkpoint(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    sums = tagged.groupBy("_range").agg(F.sum(amount)).orderBy("_range").collect()
+    before = accumulate((row[1] for row in sums), initial=0)
+    carried = df.sparkSession.createDataFrame([(row[0], int(n)) for row, n in zip(sums, before)], "_range int, _carried long")
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = tagged.join(F.broadcast(carried), "_range").withColumn(total, F.sum(amount).over(within) + F.col("_carried"))
+    return summed.drop("_range", "_carried")
+
+
 def split_join(
     left: DataFrame, right: DataFrame, key: str, left_spread: str, right_spread: str, part_rows: int = 10_000
 ) -> DataFrame:

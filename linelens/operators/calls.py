@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.approximate import approx_distinct
-from ..functions.frames import attach_totals, ranked
+from ..functions.frames import attach_totals, ranked, running_total
 from ..functions.rules import elapsed_seconds, utc_date, utc_hour_of_day, whole_minutes
 
 STD_FLAG = "1"
@@ -348,3 +348,38 @@ def caller_weekly_std_trend(calls: DataFrame) -> DataFrame:
         F.coalesce("prev_week_minutes", F.lit(0)).cast("long").alias("prev_week_minutes"),
         (F.col("std_minutes") - F.coalesce("prev_week_minutes", F.lit(0))).cast("long").alias("change"),
     )
+
+
+def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
+    """Most calls in progress at one moment, and the seconds of traffic carried,
+    per UTC hour in which a call starts: (hour_start, peak_calls, busy_seconds).
+
+    A call is in progress from its start up to, not including, its end. Calls
+    are reduced to the change in their number at each second, so a call takes
+    two rows however long it lasts, and a running total over these changes
+    gives the calls in progress.
+    """
+    timed = calls.where(F.col("end_ts") > F.col("start_ts"))
+    changes = (
+        timed.select(F.unix_seconds("start_ts").alias("second"), F.lit(1).alias("change"), F.lit(1).alias("start"))
+        .unionByName(timed.select(F.unix_seconds("end_ts").alias("second"), F.lit(-1).alias("change"), F.lit(0).alias("start")))
+        .groupBy("second")
+        .agg(F.sum("change").alias("change"), F.sum("start").alias("starts"))
+    )
+    levels = running_total(changes, "second", "change", "calls")
+    into_hour = F.pmod("second", F.lit(3600))
+    before = F.col("calls") - F.col("change")
+    return (
+        levels.groupBy((F.col("second") - into_hour).alias("_hour"))
+        .agg(
+            # The calls before a change were in progress in this hour too,
+            # unless the change comes with its first second.
+            F.max(F.when(into_hour > 0, F.greatest("calls", before)).otherwise(F.col("calls"))).alias("peak_calls"),
+            # What the hour began with lasts for all of it; each change counts
+            # for the rest of the hour.
+            (F.min_by(before, "second") * 3600 + F.sum(F.col("change") * (3600 - into_hour))).alias("busy_seconds"),
+            F.sum("starts").alias("_starts"),
+        )
+        .where(F.col("_starts") > 0)
+        .select(F.timestamp_seconds("_hour").alias("hour_start"), "peak_calls", "busy_seconds")
+    )

@@ -121,3 +121,13 @@ SELECT a.caller, CAST(a.week_start AS DATE) AS week_start, a.std_calls, a.std_mi
        CAST(a.std_minutes - coalesce(b.std_minutes, 0) AS BIGINT) AS change
 FROM w a LEFT JOIN w b ON a.caller = b.caller AND b.week_start = a.week_start - INTERVAL 7 DAY
 """
+
+PEAK_CONCURRENT_CALLS_SQL = f"""{_C},
+t AS (SELECT CAST(epoch(start_ts) AS BIGINT) AS s, CAST(epoch(end_ts) AS BIGINT) AS e FROM calls WHERE end_ts > start_ts),
+change AS (SELECT second, sum(step) AS step FROM (SELECT s AS second, 1 AS step FROM t UNION ALL SELECT e, -1 FROM t) GROUP BY second),
+level AS (SELECT second, sum(step) OVER (ORDER BY second) AS calls, lead(second) OVER (ORDER BY second) AS until FROM change),
+hours AS (SELECT DISTINCT s - s % 3600 AS h FROM t)
+SELECT to_timestamp(h) AS hour_start, CAST(max(calls) AS BIGINT) AS peak_calls,
+       CAST(sum(calls * (least(until, h + 3600) - greatest(second, h))) AS BIGINT) AS busy_seconds
+FROM hours JOIN level ON second < h + 3600 AND until > h GROUP BY h
+"""

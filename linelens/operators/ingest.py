@@ -179,7 +179,11 @@ def parse_citations(lines: DataFrame) -> DataFrame:
 
 def ingest_patent_pairs(lines: DataFrame) -> DataFrame:
     """One row per citation pair: line_id, pair_no (1-based), patent_id, related_id."""
-    return valid(parse_citations(lines)).select(
+    return _patent_pairs(valid(parse_citations(lines)))
+
+
+def _patent_pairs(parsed: DataFrame) -> DataFrame:
+    return parsed.select(
         "line_id", F.posexplode("pairs").alias("pos", "pair")
     ).select(
         "line_id",
@@ -282,6 +286,17 @@ PARSERS = {
 }
 
 
+# The typed rows of a table's valid parsed lines.
+TYPED_ROWS = {
+    "salary_lines": lambda parsed: parsed.select("line_id", "dept_id", "salary"),
+    "temperature_lines": lambda parsed: parsed.select("line_id", "year", "temperature"),
+    "weather_lines": lambda parsed: parsed.select("line_id", "station_id", "obs_date", "t_max", "t_min"),
+    "citation_lines": _patent_pairs,
+    "call_log_lines": lambda parsed: parsed.select(*CALL_COLUMNS),
+    "play_log_lines": lambda parsed: parsed.select("line_id", *PLAY_FIELDS),
+}
+
+
 def quarantine(parsed: DataFrame, source: str) -> DataFrame:
     """Rejected rows of one parsed table: source, line_id, line, reason."""
     return rejected(parsed).select(

@@ -158,3 +158,12 @@ SELECT line_id, file_name, line_no, landed_at, line FROM (
 UNION ALL
 SELECT line_id, file_name, line_no, landed_at, line FROM call_log_lines WHERE file_name IS NULL
 """
+
+LOAD_TYPED_TABLES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS source, CAST(timezone('UTC', landed_at) AS DATE) AS load_date, count(*) AS lines_read,
+       count(*) FILTER (WHERE ok AND first) AS lines_loaded, count(*) FILTER (WHERE ok AND NOT first) AS copies,
+       count(*) FILTER (WHERE NOT ok) AS malformed
+FROM (SELECT landed_at, ok, file_name IS NULL OR row_number() OVER (PARTITION BY ok, file_name, line_no ORDER BY landed_at, line_id) = 1 AS first
+      FROM ({rows})) GROUP BY 2"""
+    for name, rows in _SOURCES
+)

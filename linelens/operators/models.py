@@ -99,6 +99,73 @@ def skip_prediction(plays: DataFrame, is_holdout, model_path: str | None = None)
     return skip_probabilities(model, skip_features(holdout, train))
 
 
+# ------------------------------------------------------------ churn model
+
+CHURN_FEATURES = ("calls", "recent_calls", "last_days", "active_days", "quiet_days", "age_days", "callees", "std_share", "silence_odds")
+
+
+def churn_features(calls: DataFrame, cutoff: str, since: str) -> DataFrame:
+    """What is known of each customer at ``cutoff``, from earlier calls only.
+
+    Customers are the callers with a call from ``since`` on. Days are counted
+    back from the cutoff. ``silence_odds`` is the chance of a silent month if
+    calls kept coming at random at the customer's own rate.
+    """
+    days_ago = (F.unix_seconds(F.lit(cutoff).cast("timestamp")) - F.unix_seconds("start_ts")) / 86400
+    known = calls.where(F.col("start_ts") < F.lit(cutoff).cast("timestamp"))
+    stats = known.groupBy("caller").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(days_ago <= 28).alias("n_recent"),
+        F.count_if(days_ago <= 7).alias("n_last"),
+        F.min(days_ago).alias("quiet"),
+        F.max(days_ago).alias("age"),
+        F.count_distinct(F.floor(days_ago)).alias("active"),
+        F.approx_count_distinct("callee").alias("callees"),
+        F.avg((F.col("std_flag") == "1").cast("double")).alias("std_share"),
+        F.max("start_ts").alias("latest"),
+    )
+    return stats.where(F.col("latest") >= F.lit(since).cast("timestamp")).select(
+        "caller",
+        F.log1p("n").alias("calls"),
+        F.log1p("n_recent").alias("recent_calls"),
+        F.log1p("n_last").alias("last_days"),
+        F.log1p("active").alias("active_days"),
+        F.log1p("quiet").alias("quiet_days"),
+        F.log1p("age").alias("age_days"),
+        F.log1p("callees").alias("callees"),
+        "std_share",
+        F.exp(-F.col("n") * 31 / F.greatest("age", F.lit(31.0))).alias("silence_odds"),
+    )
+
+
+def caller_churn(calls: DataFrame, is_holdout, cutoff: str, until: str, since: str, model_path: str) -> DataFrame:
+    """Probability that a hold-out customer makes no call from ``cutoff`` up to
+    ``until``: (caller, p_churn). Times are instants with a zone.
+
+    A logistic regression learns from whether the other customers called in
+    that time; the fitted pipeline is saved at ``model_path``. Hold-out
+    customers' calls after the cutoff are never read. Without customers of
+    both kinds to learn from, the smoothed share of those who left is returned.
+    """
+    customers = reliable_checkpoint(churn_features(calls, cutoff, since))
+    later = calls.where((F.col("start_ts") >= F.lit(cutoff).cast("timestamp")) & (F.col("start_ts") < F.lit(until).cast("timestamp")))
+    stayed = later.where(~is_holdout).select("caller").distinct().withColumn("stayed", F.lit(1))
+    train = customers.where(~is_holdout).join(stayed, "caller", "left").withColumn("label", F.col("stayed").isNull().cast("double"))
+    left, known = train.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count(F.lit(1))).first()
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3),
+        ]
+    )
+    scored = customers.where(is_holdout)
+    if not 0 < left < known:
+        return scored.select("caller", F.lit((left + 1) / (known + 2)).alias("p_churn"))
+    model = pipeline.fit(train)
+    model.write().save(model_path)
+    return model.transform(scored).select("caller", vector_to_array("probability")[1].alias("p_churn"))
+
+
 # ------------------------------------------------------- recommendations
 
 

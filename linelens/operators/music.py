@@ -8,7 +8,7 @@ valid line is a play, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.approximate import approx_distinct
@@ -273,3 +273,29 @@ def track_daily_listeners(plays: DataFrame) -> DataFrame:
     return plays.groupBy(utc_date(F.col("landed_at")).alias("day"), "track_id").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
     )
+
+
+def listener_retention(plays: DataFrame) -> DataFrame:
+    """How many of the listeners who first appear in a week listen in each later
+    one: (cohort_week, weeks_later, listeners, retention).
+
+    ``plays`` holds valid lines with user_id, file_name, line_no and landed_at;
+    a play counts in the week (from Monday, UTC) in which its line landed. A
+    line delivered again counts at its first landing only, so that a file sent
+    twice isn't taken for listening.
+    """
+    # A feed line has no file to be sent again with; its own id keeps it single.
+    delivered = plays.groupBy("file_name", "line_no", F.when(F.col("file_name").isNull(), F.col("line_id")).alias("_feed")).agg(
+        F.min(F.struct("landed_at", "line_id", "user_id")).alias("first")
+    )
+    day = utc_date(F.col("first.landed_at"))
+    weeks = delivered.select(F.col("first.user_id").alias("user_id"), F.date_sub(day, F.weekday(day)).alias("week"))
+    # A listener has at most one entry per week, however much they play.
+    listeners = weeks.groupBy("user_id").agg(F.collect_set("week").alias("weeks"))
+    counts = (
+        listeners.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+        .groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count(F.lit(1)).alias("listeners"))
+    )
+    cohort = F.max(F.when(F.col("weeks_later") == 0, F.col("listeners"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("retention", F.col("listeners") / cohort)

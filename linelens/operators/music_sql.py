@@ -113,3 +113,11 @@ SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, track_id, count(*) AS pl
        count(DISTINCT user_id) AS listeners
 FROM plays GROUP BY 1, 2
 """
+
+LISTENER_RETENTION_SQL = f"""{_TU},
+once AS (SELECT user_id, CAST(date_trunc('week', timezone('UTC', landed_at)) AS DATE) AS week FROM plays
+         QUALIFY file_name IS NULL OR row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line_id) = 1),
+active AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM (SELECT DISTINCT * FROM once)),
+n AS (SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS listeners FROM active GROUP BY 1, 2)
+SELECT *, listeners / max(listeners) FILTER (WHERE weeks_later = 0) OVER (PARTITION BY cohort_week) AS retention FROM n
+"""

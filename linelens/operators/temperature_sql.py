@@ -6,6 +6,10 @@ _T = f"WITH t AS (SELECT * FROM ({TEMPERATURE_ROWS}) WHERE ok)"
 
 MAX_TEMPERATURE_SQL = f"{_T} SELECT year, max(temperature) AS max_temperature FROM t GROUP BY year"
 
+MAX_TEMPERATURE_REPORT_SQL = f"""WITH m AS ({MAX_TEMPERATURE_SQL})
+SELECT row_number() OVER (ORDER BY year || ',') AS line_no, year || ',' || chr(9) || CAST(max_temperature AS VARCHAR) AS text FROM m
+"""
+
 YEARLY_TEMPERATURE_STATS_SQL = f"""{_T}
 SELECT year, count(*) AS readings, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
        avg(temperature) AS mean_temperature, stddev_samp(temperature) AS stddev_temperature

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.frames import attach_totals, ranked
+from ..functions.lookups import sized
 from ..functions.rules import utf16_length, word_tokens
-from ..session import reliable_checkpoint
+from ..session import reliable_checkpoint, stored
 
 
 def tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -74,6 +75,10 @@ def word_count_folded(lines: DataFrame) -> DataFrame:
 def bigram_count(lines: DataFrame, min_occurrences: int = 3) -> DataFrame:
     """Adjacent token pairs within a line: (first, second, occurrences),
     keeping pairs seen at least ``min_occurrences`` times."""
+    return _pair_counts(lines).where(F.col("occurrences") >= min_occurrences)
+
+
+def _pair_counts(lines: DataFrame) -> DataFrame:
     toks = word_tokens(F.col("line"))
     return (
         lines.where(F.size(toks) > 1)
@@ -87,10 +92,40 @@ def bigram_count(lines: DataFrame, min_occurrences: int = 3) -> DataFrame:
         )
         .groupBy("first", "second")
         .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") >= min_occurrences)
     )
 
 
+def word_collocations(lines: DataFrame, min_occurrences: int = 3, min_score: float = 10.83) -> DataFrame:
+    """Adjacent tokens that stand together far more often than chance would
+    have it: (first, second, occurrences, score).
+
+    The score is the log-likelihood ratio of the two-by-two table of pairs
+    with and without each token in its place; 10.83 is the 0.1 % level of
+    significance. Rare pairs aren't reported but count towards how often their
+    tokens occur. The text is read once; all totals come from its pair counts.
+    """
+    pairs, _ = stored(_pair_counts(lines), "token-pairs")
+    frequent = pairs.where(F.col("occurrences") >= min_occurrences)
+
+    def totals(place: str, name: str) -> DataFrame:
+        kept = frequent.select(place).distinct()
+        return pairs.groupBy(place).agg(F.sum("occurrences").alias(name)).join(kept, place, "left_semi")
+
+    # Tokens of frequent pairs alone are looked up, so a size check decides
+    # whether the totals are broadcast.
+    firsts, seconds = (stored(totals(*t), "token-totals")[0] for t in (("first", "_a"), ("second", "_b")))
+    counted = attach_totals(
+        frequent.join(sized(firsts), "first").join(sized(seconds), "second"), pairs.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("_n"))
+    )
+    k, a, b, n = (F.col(c).cast("double") for c in ("occurrences", "_a", "_b", "_n"))
+
+    def part(cell, row, column):
+        return F.when(cell > 0, cell * F.ln(cell * n / (row * column))).otherwise(0.0)
+
+    score = 2 * (part(k, a, b) + part(a - k, a, n - b) + part(b - k, n - a, b) + part(n - a - b + k, n - a, n - b))
+    return counted.where(k * n > a * b).select("first", "second", "occurrences", score.alias("score")).where(F.col("score") >= min_score)
+
+
 def inverted_index(lines: DataFrame) -> DataFrame:
     """For every (word, file_name) where the word occurs: occurrences and the
     first line number it occurs on."""

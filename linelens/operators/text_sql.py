@@ -25,6 +25,20 @@ p AS (SELECT t[k] AS first, t[k + 1] AS second FROM (SELECT t, unnest(range(1, l
 SELECT first, second, count(*) AS occurrences FROM p GROUP BY 1, 2 HAVING count(*) >= 3
 """
 
+WORD_COLLOCATIONS_SQL = f"""WITH tok AS (SELECT regexp_extract_all(line, {_TOKEN}) AS t FROM text_lines),
+p AS (SELECT t[k] AS first, t[k + 1] AS second FROM (SELECT t, unnest(range(1, len(t))) AS k FROM tok WHERE len(t) > 1)),
+c AS (SELECT first, second, count(*) AS occurrences FROM p GROUP BY 1, 2),
+m AS (SELECT *, CAST(sum(occurrences) OVER (PARTITION BY first) AS DOUBLE) AS a,
+             CAST(sum(occurrences) OVER (PARTITION BY second) AS DOUBLE) AS b,
+             CAST(sum(occurrences) OVER () AS DOUBLE) AS n, CAST(occurrences AS DOUBLE) AS k FROM c),
+s AS (SELECT *, 2 * (k * ln(k * n / (a * b))
+         + CASE WHEN a > k THEN (a - k) * ln((a - k) * n / (a * (n - b))) ELSE 0 END
+         + CASE WHEN b > k THEN (b - k) * ln((b - k) * n / ((n - a) * b)) ELSE 0 END
+         + CASE WHEN n - a - b + k > 0 THEN (n - a - b + k) * ln((n - a - b + k) * n / ((n - a) * (n - b))) ELSE 0 END) AS score
+      FROM m WHERE k * n > a * b AND occurrences >= 3)
+SELECT first, second, occurrences, score FROM s WHERE score >= 10.83
+"""
+
 INVERTED_INDEX_SQL = f"""{_T}
 SELECT word, file_name, count(*) AS occurrences, CAST(min(line_no) AS INTEGER) AS first_line FROM t GROUP BY 1, 2
 """

@@ -16,21 +16,12 @@ from ..functions.rules import utc_date
 from ..operators import calls as calls_ops
 from ..operators import ingest
 from ..session import scratch_path
-from .reports import publish_atomically
+from .reports import list_children, publish_atomically
 
 METRIC_COLUMNS = ("track_id", "total_plays", "unique_listeners", "shares", "radio_plays", "skips")
 METRIC_SCHEMA = "track_id string, total_plays long, unique_listeners long, shares long, radio_plays long, skips long"
 
 
-def _list_children(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
 class TrackMetricsStore:
     """Per-track metrics (total_plays, unique_listeners, shares, radio_plays,
     skips) upserted by track_id as daily batches of play lines arrive.
@@ -63,7 +54,7 @@ class TrackMetricsStore:
 
     def applied_through(self) -> str | None:
         """The last applied batch day, or None before the first commit."""
-        names = _list_children(self.spark, self._state_root())
+        names = list_children(self.spark, self._state_root())
         days = sorted(name.split("=", 1)[1] for name in names if name.startswith("through="))
         return days[-1] if days else None
 
@@ -159,7 +150,7 @@ def merge_daily_batches(store: TrackMetricsStore, lines: DataFrame, days_per_com
     staged_path = scratch_path(spark, "plays-by-day")
     # Rebalancing splits a large day over several tasks and files.
     batches.hint("rebalance", "day").write.partitionBy("day").parquet(staged_path)
-    pending = sorted(name.split("=", 1)[1] for name in _list_children(spark, staged_path) if name.startswith("day="))
+    pending = sorted(name.split("=", 1)[1] for name in list_children(spark, staged_path) if name.startswith("day="))
     if not pending:
         return store.current()
     staged = spark.read.parquet(staged_path)

@@ -150,6 +150,10 @@ def bigram_count(spark: SparkSession, folder: str) -> DataFrame:
     return text_ops.bigram_count(text_lines(spark, folder))
 
 
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return text_ops.word_collocations(text_lines(spark, folder))
+
+
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     return text_ops.inverted_index(text_lines(spark, folder))
 
@@ -354,6 +358,10 @@ def overlapping_calls(spark: SparkSession, folder: str) -> DataFrame:
     return calls_ops.overlapping_calls(calls(spark, folder))
 
 
+def peak_concurrent_calls(spark: SparkSession, folder: str) -> DataFrame:
+    return calls_ops.peak_concurrent_calls(calls(spark, folder))
+
+
 def caller_callee_minutes(spark: SparkSession, folder: str) -> DataFrame:
     return calls_ops.caller_callee_minutes(calls(spark, folder))
 
@@ -450,6 +458,11 @@ def track_listener_share_by_radio(spark: SparkSession, folder: str) -> DataFrame
     return music_ops.track_listener_share_by_radio(plays(spark, folder))
 
 
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = ingest.parse_plays(read_landing(spark, folder, landing.PLAYS), _TRACK_USER)
+    return music_ops.listener_retention(ingest.valid(parsed))
+
+
 def similar_track_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
     return music_ops.similar_track_pairs_minhash(plays(spark, folder))
 
@@ -470,6 +483,25 @@ def skip_prediction_model(spark: SparkSession, folder: str, model_path: str | No
     return models.skip_prediction(p, (F.col("line_id") % 5) == 0, path)
 
 
+def caller_churn_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Probability that a customer of January and February 2026 makes no call in
+    March, for callers whose number ends in 0 or 5, learned from all others;
+    the fitted model is saved under ``model_path`` (default: a fresh folder
+    under the checkpoint root)."""
+    from pyspark.sql import functions as F
+
+    from ..operators import models
+
+    return models.caller_churn(
+        calls(spark, folder),
+        F.col("caller").rlike("[05]\\z"),
+        since="2026-01-01 00:00:00Z",
+        cutoff="2026-03-01 00:00:00Z",
+        until="2026-04-01 00:00:00Z",
+        model_path=model_path or scratch_path(spark, "churn-model"),
+    )
+
+
 def track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators import models
 
@@ -519,6 +551,35 @@ def hot_cold_days_report(spark: SparkSession, folder: str, path: str | None = No
     return read_report(spark, path)
 
 
+def max_temperature_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the yearly maximum temperatures to a new report folder (default:
+    one under the checkpoint root) and return its numbered lines:
+    'year,<TAB>max_temperature'. Fails if ``path`` exists, leaving it as it was."""
+    from .reports import read_report, write_report
+
+    path = path or scratch_path(spark, "max-temperature-report")
+    write_report(max_temperature(spark, folder), path, ["year"], "max_temperature", ",")
+    return read_report(spark, path)
+
+
+def refresh_count_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the reports ``patent_pair_count`` and ``word_length_histogram``
+    under ``root`` (default: a fresh folder under the checkpoint root) and
+    return the lines of both as stored: report, line_no, text."""
+    from pyspark.sql import functions as F
+
+    from .reports import read_report, replace_report
+
+    root = (root or scratch_path(spark, "count-reports")).rstrip("/")
+    pairs, lengths = f"{root}/patent_pair_count", f"{root}/word_length_histogram"
+    replace_report(patent_pair_count(spark, folder), pairs, ["patent_id"], "pair_count")
+    replace_report(word_length_histogram(spark, folder), lengths, ["word_length"], "occurrences", numeric_key=True)
+    stored_lines = read_report(spark, pairs).withColumn("report", F.lit("patent_pair_count")).unionByName(
+        read_report(spark, lengths, numeric_key=True).withColumn("report", F.lit("word_length_histogram"))
+    )
+    return stored_lines.select("report", "line_no", "text")
+
+
 def write_track_plays_report(spark: SparkSession, folder: str, path: str) -> None:
     """Write the track plays report to a new folder; fails if it exists."""
     from .reports import write_report
@@ -545,6 +606,15 @@ def run_all_jobs(spark: SparkSession, folder: str, output_root: str | None = Non
     return run(spark, folder, output_root or scratch_path(spark, "reports"))
 
 
+def load_typed_tables(spark: SparkSession, folder: str, root: str | None = None, through: str | None = None) -> DataFrame:
+    """Load the landed lines into one clean typed table per source under
+    ``root`` (default: a fresh folder under the checkpoint root), up to the day
+    ``through``, and return the counts per source and day of landing."""
+    from .typed_tables import load_typed_tables as load
+
+    return load(landing_tables(spark, folder), root or scratch_path(spark, "typed-tables"), through)
+
+
 def track_metrics_incremental_merge(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Apply the play log day by day (UTC landing date) to a stored
     per-track metrics table and return the final table."""

@@ -15,6 +15,7 @@ from ..operators import (
     text_sql,
     weather_sql,
 )
+from . import reports_sql
 
 ORACLE_SQL: dict[str, str] = {
     # ingest
@@ -26,6 +27,7 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_plays": ingest_sql.INGEST_PLAYS_SQL,
     "ingest_error_summary": ingest_sql.INGEST_ERROR_SUMMARY_SQL,
     "dedupe_redelivered_lines": ingest_sql.DEDUPE_REDELIVERED_LINES_SQL,
+    "load_typed_tables": ingest_sql.LOAD_TYPED_TABLES_SQL,
     # calls
     "std_subscribers": calls_sql.STD_SUBSCRIBERS_SQL,
     "std_subscribers_stream": calls_sql.STD_SUBSCRIBERS_SQL,
@@ -44,7 +46,9 @@ ORACLE_SQL: dict[str, str] = {
     "call_daily_totals_partitioned": calls_sql.CALL_DAILY_TOTALS_SQL,
     "call_minutes_hourly_late_aware": calls_sql.CALL_MINUTES_HOURLY_LATE_AWARE_SQL,
     "caller_weekly_std_trend": calls_sql.CALLER_WEEKLY_STD_TREND_SQL,
+    "peak_concurrent_calls": calls_sql.PEAK_CONCURRENT_CALLS_SQL,
     # music
+    "listener_retention": music_sql.LISTENER_RETENTION_SQL,
     "track_unique_listeners": music_sql.TRACK_UNIQUE_LISTENERS_SQL,
     "track_total_plays": music_sql.TRACK_TOTAL_PLAYS_SQL,
     "track_shares": music_sql.TRACK_SHARES_SQL,
@@ -70,6 +74,7 @@ ORACLE_SQL: dict[str, str] = {
     "word_count_folded": text_sql.WORD_COUNT_FOLDED_SQL,
     "top_words": text_sql.TOP_WORDS_SQL,
     "bigram_count": text_sql.BIGRAM_COUNT_SQL,
+    "word_collocations": text_sql.WORD_COLLOCATIONS_SQL,
     "inverted_index": text_sql.INVERTED_INDEX_SQL,
     "document_frequency": text_sql.DOCUMENT_FREQUENCY_SQL,
     "tfidf_top_terms": text_sql.TFIDF_TOP_TERMS_SQL,
@@ -90,6 +95,7 @@ ORACLE_SQL: dict[str, str] = {
     "yearly_temperature_stats": temperature_sql.YEARLY_TEMPERATURE_STATS_SQL,
     "negative_only_years": temperature_sql.NEGATIVE_ONLY_YEARS_SQL,
     "yearly_temperature_trend": temperature_sql.YEARLY_TEMPERATURE_TREND_SQL,
+    "max_temperature_report": temperature_sql.MAX_TEMPERATURE_REPORT_SQL,
     # weather
     "hot_cold_days": weather_sql.HOT_COLD_DAYS_SQL,
     "station_hot_cold_days": weather_sql.STATION_HOT_COLD_DAYS_SQL,
@@ -107,5 +113,6 @@ ORACLE_SQL: dict[str, str] = {
     "reciprocal_citations": patents_sql.RECIPROCAL_CITATIONS_SQL,
     "co_cited_patents": patents_sql.CO_CITED_PATENTS_SQL,
     "patent_two_hop_reach": patents_sql.PATENT_TWO_HOP_REACH_SQL,
+    "refresh_count_reports": reports_sql.COUNT_REPORTS_SQL,
     "patent_citation_components": patents_sql.PATENT_CITATION_COMPONENTS_SQL,
 }

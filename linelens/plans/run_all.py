@@ -63,7 +63,7 @@ def run_all_jobs(spark: SparkSession, folder: str, output_root: str, only: tuple
             publish_atomically(spark, lambda p: lines.write.mode("errorifexists").text(p), report)
         # The row count is taken from the published report, so the record
         # always describes what is on disk.
-        rows = spark.read.text(report).count()
+        rows = spark.read.text(report, lineSep="\n").count()
         record = spark.createDataFrame([(job.name, rows)], "job string, rows_written long")
         publish_atomically(spark, lambda p: record.coalesce(1).write.mode("errorifexists").parquet(p), done)
     return completed_jobs(spark, root)

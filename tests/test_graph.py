@@ -106,3 +106,58 @@ def test_long_chain_becomes_one_component_and_leaves_one_table(spark, tmp_path):
     assert sorted(r["node"] for r in labels) == list(range(401))
     assert {r["component"] for r in labels} == {0}
     assert [os.path.exists(f.removeprefix("file:")) for f in folders] == [False] * (len(folders) - 1) + [True]
+
+
+def _longest_chains(pairs):
+    """Depth per patent by following every chain, with circles found by search."""
+    out, nodes = {}, {n for pair in pairs for n in pair}
+    for a, b in pairs:
+        if a != b:
+            out.setdefault(a, set()).add(b)
+
+    def reached(start):
+        seen, todo = set(), [start]
+        while todo:
+            for n in out.get(todo.pop(), ()):
+                if n not in seen:
+                    seen.add(n)
+                    todo.append(n)
+        return seen
+
+    reach = {n: reached(n) for n in nodes}
+    depth = {n: 0 for n in nodes}
+    changed = True
+    while changed:
+        changed = False
+        for a in nodes:
+            for b in reach[a]:
+                more = depth[b] + (a not in reach[b])
+                if more > depth[a]:
+                    depth[a], changed = more, True
+    return depth
+
+
+def test_citation_depth_counts_circles_once(spark):
+    import random
+
+    from linelens.operators.patents import patent_citation_depth
+
+    rng = random.Random(8)
+    pairs = [(f"chain{k}", f"chain{k + 1}") for k in range(300)]
+    pairs += [(f"ring{k}", f"ring{(k + 1) % 40}") for k in range(40)] + [("ring7", "chain290"), ("top", "ring3")]
+    pairs += [("self", "self"), ("a", "b"), ("b", "a"), ("a", "b")]
+    pairs += [(f"r{rng.randrange(60)}", f"r{rng.randrange(60)}") for _ in range(90)]
+    frame = spark.createDataFrame(pairs, "patent_id string, related_id string")
+    got = {r["patent"]: r["depth"] for r in patent_citation_depth(frame).collect()}
+    assert got["chain0"] == 300 and got["ring0"] == 11 and got["top"] == 12 and got["self"] == got["a"] == 0
+    assert got == _longest_chains(pairs)
+
+
+def test_citation_depth_is_the_same_over_many_blocks(spark):
+    from linelens.operators.patents import patent_citation_depth
+
+    pairs = [("a", "b"), ("b", "c"), ("c", "b"), ("c", "d"), ("d", "e"), ("x", "a"), ("x", "e"), ("y", "x")]
+    frame = spark.createDataFrame(pairs, "patent_id string, related_id string")
+    got = {r["patent"]: r["depth"] for r in patent_citation_depth(frame, block_edges=3).collect()}
+    assert got == _longest_chains(pairs)
+    assert patent_citation_depth(frame.limit(0)).count() == 0

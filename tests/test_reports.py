@@ -6,6 +6,10 @@ from linelens.plans import reports
 
 
 def _read_report(path):
+    versions = [name for name in os.listdir(path) if name.startswith("version=")]
+    if versions:
+        (latest,) = versions
+        path = os.path.join(path, latest)
     parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     text = ""
     for name in parts:
@@ -73,3 +77,53 @@ def test_report_jobs_return_what_they_wrote(spark, data_root, tmp_path):
     assert first == again and len(first) > 0
     assert [r["text"] for r in first] == [r["value"] for r in spark.read.text(out).orderBy("value").collect()]
     assert [r["line_no"] for r in first] == list(range(1, len(first) + 1))
+
+
+def test_a_stopped_replacement_keeps_the_old_report(spark, tmp_path, monkeypatch):
+    old = spark.createDataFrame([("a", 1)], "k string, n long")
+    new = spark.createDataFrame([("b", 2), ("c", 3)], "k string, n long")
+    out = str(tmp_path / "r")
+
+    def lines():
+        return [r["text"] for r in reports.read_report(spark, out).orderBy("line_no").collect()]
+
+    # A report in the plain layout is replaced as well.
+    reports.write_report(old, out, ["k"], "n")
+    assert lines() == ["a\t1"]
+    failing = new.selectExpr("k", "if(k = 'c', raise_error('stopped'), n) AS n")
+    with pytest.raises(Exception, match="stopped"):
+        reports.replace_report(failing, out, ["k"], "n")
+    assert lines() == ["a\t1"]
+    # Stopped right after the switch: the old lines are still there, but not read.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(reports, "_fs", _stop_hiding(reports._fs))
+        with pytest.raises(KeyboardInterrupt):
+            reports.replace_report(new, out, ["k"], "n")
+    assert lines() == ["b\t2", "c\t3"]
+    reports.replace_report(old, out, ["k"], "n")
+    assert lines() == ["a\t1"] == [r["value"] for r in spark.read.text(out).collect()]
+
+
+def _stop_hiding(fs):
+    def stopping(spark, path):
+        if "part-" in path:
+            raise KeyboardInterrupt
+        return fs(spark, path)
+
+    return stopping
+
+
+def test_new_reports_never_overwrite_and_replaced_ones_have_no_old_lines(spark, data_root, tmp_path):
+    from linelens.plans import jobs
+
+    folder, out = f"{data_root}/sf0.001", str(tmp_path / "max")
+    first = jobs.max_temperature_report(spark, folder, out).collect()
+    before = sorted(os.listdir(out))
+    with pytest.raises(FileExistsError):
+        jobs.max_temperature_report(spark, folder, out)
+    assert sorted(os.listdir(out)) == before and len(first) == jobs.max_temperature(spark, folder).count()
+    root = str(tmp_path / "counts")
+    assert len({jobs.refresh_count_reports(spark, folder, root).count() for _ in range(2)}) == 1
+    histogram = jobs.refresh_count_reports(spark, folder, root).where("report = 'word_length_histogram'").orderBy("line_no").collect()
+    lengths = [int(r["text"].split("\t")[0]) for r in histogram]
+    assert lengths == sorted(lengths) and max(lengths) > 9
