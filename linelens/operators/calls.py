@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.approximate import approx_distinct
-from ..functions.frames import attach_totals, ranked, running_total
+from ..functions.frames import attach_totals, ranked, running_total, split_join
 from ..functions.rules import elapsed_seconds, utc_date, utc_hour_of_day, whole_minutes
+from ..session import reliable_checkpoint
 
 STD_FLAG = "1"
 
@@ -243,44 +244,61 @@ def caller_call_sessions(calls: DataFrame, gap_minutes: int = 30, bucket_minutes
 # ------------------------------------------------------------ overlaps
 
 
-def overlapping_calls(calls: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+# Bucket widths in seconds, from a minute to more than the calendar holds. A call is filed under the
+# narrowest one that it fits into, so it touches two buckets at most.
+BUCKET_SECONDS = tuple(64 * 16**k for k in range(10))
+
+
+def _buckets(width: Column) -> Column:
+    """Numbers of the buckets of ``width`` that the span from s to e touches. A
+    call without length lies in the bucket of its start, as it overlaps any
+    call that runs across that instant."""
+    first = F.floor(F.col("s") / width)
+    return F.sequence(first, F.greatest(first, F.floor((F.col("e") - 1) / width)))
+
+
+def overlapping_calls(calls: DataFrame, part_rows: int = 10_000) -> DataFrame:
     """Pairs of one caller's calls whose time spans overlap:
     (caller, line_a, line_b, overlap_seconds) with line_a < line_b.
 
-    A band join: each call is copied to every time bucket its span touches
-    and calls meet only within a (caller, bucket). A pair is kept in exactly
-    one bucket, the one holding the start of their common interval, so no
-    pair is emitted twice and no caller's calls are compared all against all.
-    A (caller, bucket) holding very many calls is a skewed join partition,
-    which adaptive execution splits across tasks.
+    A band join on time buckets that are as wide as the calls are long. Two
+    calls meet in buckets of the longer one's width: the shorter one visits
+    those widths that its caller has calls of, and a pair is kept in the bucket
+    that holds the start of their common time. So neither short calls nor one
+    that lasts for years are copied often, and calls meet few others than those
+    they overlap. Buckets that are full nonetheless are split into cells of at
+    most about ``part_rows`` calls on either side.
     """
-    width = bucket_minutes * 60
-    spans = calls.where(
-        F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("end_ts") >= F.col("start_ts"))
-    ).select(
-        "caller",
-        "line_id",
-        F.unix_micros("start_ts").alias("s"),
-        F.unix_micros("end_ts").alias("e"),
-    )
-    # A call covers the buckets from its start up to the instant before its
-    # end; a zero-length call (start == end) still sits in its start bucket,
-    # since it overlaps any call running across that instant.
-    first = F.floor(F.col("s") / (width * 1_000_000))
-    last = F.greatest(first, F.floor((F.col("e") - 1) / (width * 1_000_000)))
-    bucketed = spans.withColumn("bucket", F.explode(F.sequence(first, last)))
-    a = bucketed.select("caller", "bucket", F.col("line_id").alias("line_a"), F.col("s").alias("sa"), F.col("e").alias("ea"))
-    b = bucketed.select("caller", "bucket", F.col("line_id").alias("line_b"), F.col("s").alias("sb"), F.col("e").alias("eb"))
-    pairs = a.join(b, ["caller", "bucket"]).where(
-        (F.col("line_a") < F.col("line_b")) & (F.col("sa") < F.col("eb")) & (F.col("sb") < F.col("ea"))
+    length = F.col("e") - F.col("s")
+    width = F.coalesce(*[F.when(length <= w, F.lit(w)) for w in BUCKET_SECONDS]).cast("long")
+    spans = reliable_checkpoint(
+        calls.where(F.col("end_ts") >= F.col("start_ts"))
+        .select("caller", "line_id", F.unix_seconds("start_ts").alias("s"), F.unix_seconds("end_ts").alias("e"))
+        .withColumn("width", width)
     )
-    common_start = F.greatest("sa", "sb")
-    common_end = F.least("ea", "eb")
-    return pairs.where(F.floor(common_start / (width * 1_000_000)) == F.col("bucket")).select(
-        "caller",
-        "line_a",
-        "line_b",
-        ((common_end - common_start) / 1_000_000).cast("long").alias("overlap_seconds"),
+    widths = spans.groupBy("caller").agg(F.collect_set("width").alias("widths")).where(F.size("widths") > 1)
+    visits = F.filter(F.coalesce("widths", F.array("width")), lambda w: w >= F.col("width"))
+    visiting = spans.join(widths, "caller", "left").withColumn("at_width", F.explode(visits))
+
+    def filed(side: DataFrame, at: str, suffix: str) -> DataFrame:
+        renamed = [F.col(c).alias(f"{c}_{suffix}") for c in ("caller", "line_id", "s", "e", "width", "bucket")]
+        return side.withColumn("bucket", F.explode(_buckets(F.col(at)))).select(F.xxhash64("caller", at, "bucket").alias("cell"), *renamed)
+
+    met = split_join(filed(spans, "width", "a"), filed(visiting, "at_width", "b"), "cell", "line_id_a", "line_id_b", part_rows)
+    start, end = F.greatest("s_a", "s_b"), F.least("e_a", "e_b")
+    once = (F.col("width_b") < F.col("width_a")) | ((F.col("width_b") == F.col("width_a")) & (F.col("line_id_a") < F.col("line_id_b")))
+    return met.where(
+        (F.col("caller_a") == F.col("caller_b"))
+        & once
+        & (F.col("s_a") < F.col("e_b"))
+        & (F.col("s_b") < F.col("e_a"))
+        & (F.col("bucket_a") == F.col("bucket_b"))
+        & (F.floor(start / F.col("width_a")) == F.col("bucket_a"))
+    ).select(
+        F.col("caller_a").alias("caller"),
+        F.least("line_id_a", "line_id_b").alias("line_a"),
+        F.greatest("line_id_a", "line_id_b").alias("line_b"),
+        (end - start).alias("overlap_seconds"),
     )
 
 

@@ -112,3 +112,19 @@ def test_collocation_scores_match_a_hand_worked_table(spark):
     assert row["score"] == pytest.approx(2 * sum(k * math.log(k * n / (a * b)) for k, a, b in table))
     assert text.word_collocations(landing(spark, ["a b"] * 9)).count() == 0  # no chance to beat
     assert text.word_collocations(landing(spark, ["a b"]).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part_rows", [10_000, 3])
+def test_overlaps_of_very_long_and_very_many_calls(spark, part_rows):
+    rng = random.Random(6)
+    spans = [("c", dt.datetime(1926, 1, 1), dt.datetime(2026, 6, 1)), ("c", START, START), ("c", START, START + dt.timedelta(seconds=64))]
+    for _ in range(150):
+        a = START + dt.timedelta(seconds=rng.randrange(4000))
+        spans.append((rng.choice("ccd"), a, a + dt.timedelta(seconds=rng.choice([0, 1, 3, 64, 65, 900, 20_000, 2_000_000]))))
+    got = calls.overlapping_calls(_calls(spark, spans), part_rows).collect()
+    want = {}
+    for i, (caller, a, b) in enumerate(spans, 1):
+        for j, (other, c, d) in enumerate(spans, 1):
+            if i < j and caller == other and a < d and c < b:
+                want[i, j] = (caller, int((min(b, d) - max(a, c)).total_seconds()))
+    assert {(r["line_a"], r["line_b"]): (r["caller"], r["overlap_seconds"]) for r in got} == want and len(got) == len(want)
