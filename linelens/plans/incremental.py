@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import utc_date
@@ -19,6 +19,9 @@ from ..session import scratch_path
 from .reports import list_children, publish_atomically
 
 METRIC_COLUMNS = ("track_id", "total_plays", "unique_listeners", "shares", "radio_plays", "skips")
+# Parts of the listener history that a commit can read by themselves.
+LISTENER_BUCKETS = 1024
+
 METRIC_SCHEMA = "track_id string, total_plays long, unique_listeners long, shares long, radio_plays long, skips long"
 
 
@@ -34,7 +37,12 @@ class TrackMetricsStore:
 
     - ``kind = 'M'`` rows: the whole metrics table after the commit, and
     - ``kind = 'P'`` rows: the (track_id, user_id) pairs first seen in the
-      commit, so later commits count only new listeners.
+      commit, so later commits count only new listeners. They are sorted by
+      ``bucket``, a hash of the user, and a commit reads earlier pairs of its own
+      users' buckets only;
+    - ``kind = 'L'`` rows: the lines merged, by landing day. Lines that land on a
+      day after it was merged are told by them and merged in a commit of their
+      own, ``through=<last day>.<number>``.
 
     The folder is published by a single atomic rename, so its presence is
     the record that every batch up to ``<day>`` was applied: applying such a
@@ -54,37 +62,56 @@ class TrackMetricsStore:
 
     def applied_through(self) -> str | None:
         """The last applied batch day, or None before the first commit."""
+        days = self._commits()
+        return days[-1][:10] if days else None
+
+    def _commits(self) -> list[str]:
         names = list_children(self.spark, self._state_root())
-        days = sorted(name.split("=", 1)[1] for name in names if name.startswith("through="))
-        return days[-1] if days else None
+        return sorted(name.split("=", 1)[1] for name in names if name.startswith("through="))
+
+    def merged_lines(self) -> DataFrame | None:
+        """(day, line_id) of every line merged so far; None before the first commit."""
+        if not self._commits():
+            return None
+        return self.spark.read.parquet(self._state_root()).where(F.col("kind") == "L").select("day", "line_id")
 
     def current(self) -> DataFrame:
         """The stored table after the latest commit."""
-        last = self.applied_through()
-        if last is None:
+        commits = self._commits()
+        if not commits:
             return self.spark.createDataFrame([], METRIC_SCHEMA)
-        state = self.spark.read.parquet(self._path(last))
+        state = self.spark.read.parquet(self._path(commits[-1]))
         return state.where(F.col("kind") == "M").select(*METRIC_COLUMNS)
 
-    def _earlier_listeners(self, day: str) -> DataFrame | None:
-        """Listener pairs of commits before ``day`` (partition-pruned read)."""
-        if self.applied_through() is None:
+    def _earlier_listeners(self, buckets: list[int] | None) -> DataFrame | None:
+        """Listener pairs of all commits so far in these buckets (default: all)."""
+        if not self._commits():
             return None
-        state = self.spark.read.parquet(self._state_root())
-        return state.where((F.col("kind") == "P") & (F.col("through").cast("string") < F.lit(day))).select(
-            "track_id", "user_id"
-        )
+        pairs = self.spark.read.parquet(self._state_root()).where(F.col("kind") == "P")
+        if buckets is not None:
+            pairs = pairs.where(F.col("bucket").isin(buckets))
+        return pairs.select("track_id", "user_id")
 
-    def apply(self, day: str, plays: DataFrame) -> bool:
+    def apply(self, day: str, plays: DataFrame, buckets: list[int] | None = None) -> bool:
         """Merge the valid plays (``ingest_plays`` output) of every pending
-        batch up to ``day``; False when ``day`` was already applied."""
+        batch up to ``day``; False when ``day`` was already applied. ``buckets``
+        names the plays' listener buckets if they are known."""
         last = self.applied_through()
         if last is not None and day <= last:
             return False
+        return self._commit(day, plays if "day" in plays.columns else plays.withColumn("day", F.lit(day)), buckets)
+
+    def apply_late(self, plays: DataFrame, buckets: list[int] | None = None) -> bool:
+        """Merge plays (with their landing ``day``) of days merged earlier."""
+        last = self._commits()[-1]
+        number = int(last[11:] or 0) + 1
+        return self._commit(f"{last[:10]}.{number:06d}", plays, buckets)
+
+    def _commit(self, name: str, plays: DataFrame, buckets: list[int] | None) -> bool:
         # New listener pairs: pairs of this commit not seen in earlier ones.
         # Both merges are a union plus one aggregation instead of joins.
         pairs = plays.select("track_id", "user_id", F.lit(1).alias("_new"))
-        earlier = self._earlier_listeners(day)
+        earlier = self._earlier_listeners(buckets)
         if earlier is not None:
             pairs = pairs.unionByName(earlier.withColumn("_new", F.lit(0)))
         new_pairs = (
@@ -116,15 +143,22 @@ class TrackMetricsStore:
             )
         )
         merged = rows.groupBy("track_id").agg(*[F.sum(c).cast("long").alias(c) for c in METRIC_COLUMNS[1:]])
-        state = merged.select(F.lit("M").alias("kind"), *METRIC_COLUMNS, F.lit(None).cast("int").alias("user_id")).unionByName(
-            new_pairs.select(
-                F.lit("P").alias("kind"),
-                "track_id",
-                *[F.lit(None).cast("long").alias(c) for c in METRIC_COLUMNS[1:]],
-                "user_id",
-            )
+        columns = {"track_id": "string", **dict.fromkeys(METRIC_COLUMNS[1:], "long"), "user_id": "int", "bucket": "int", "day": "string", "line_id": "long"}
+
+        def kind(letter: str, rows: DataFrame) -> DataFrame:
+            values = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()]
+            return rows.select(F.lit(letter).alias("kind"), *values)
+
+        state = (
+            kind("M", merged)
+            .unionByName(kind("P", new_pairs.withColumn("bucket", listener_bucket())))
+            .unionByName(kind("L", plays.select("day", "line_id")))
         )
-        return publish_atomically(self.spark, lambda p: state.write.parquet(p), self._path(day))
+        return publish_atomically(self.spark, lambda p: state.sortWithinPartitions("kind", "bucket").write.parquet(p), self._path(name))
+
+
+def listener_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(LISTENER_BUCKETS)).cast("int")
 
 
 def daily_batches(lines: DataFrame) -> DataFrame:
@@ -138,25 +172,39 @@ def merge_daily_batches(store: TrackMetricsStore, lines: DataFrame, days_per_com
     """Apply every pending landing day of ``lines`` in day order, committing
     ``days_per_commit`` consecutive days at a time; returns the final table.
 
-    The lines of all days after the last commit are parsed once and staged by
-    day, so each commit reads only its own days. A later call stages the days
-    that have landed since.
+    The lines that aren't merged yet are parsed once and staged by day, so each
+    commit reads only its own days. Lines that landed on days merged earlier come
+    first, in one commit.
     """
     spark = store.spark
     last = store.applied_through()
     batches = daily_batches(lines)
     if last is not None:
-        batches = batches.where(F.col("day") > last)
+        merged = store.merged_lines()
+        # One row per day reaches the driver; only days that grew are compared line by line.
+        landed, known = batches.groupBy("day").agg(F.count(F.lit(1)).alias("n")), merged.groupBy("day").agg(F.count(F.lit(1)).alias("known"))
+        grown = [r["day"] for r in landed.join(known, "day", "left").where(F.col("n") > F.coalesce("known", F.lit(0))).collect()]
+        old = merged.where(F.col("day").isin(grown)).select("line_id")
+        batches = batches.where(F.col("day").isin(grown)).join(old, "line_id", "left_anti")
     staged_path = scratch_path(spark, "plays-by-day")
     # Rebalancing splits a large day over several tasks and files.
     batches.hint("rebalance", "day").write.partitionBy("day").parquet(staged_path)
     pending = sorted(name.split("=", 1)[1] for name in list_children(spark, staged_path) if name.startswith("day="))
     if not pending:
         return store.current()
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.parquet(staged_path).withColumn("day", F.col("day").cast("string"))
+    touched = {r["day"]: r["buckets"] for r in staged.groupBy("day").agg(F.collect_set(listener_bucket()).alias("buckets")).collect()}
+
+    def part(days: list[str]) -> tuple[DataFrame, list[int]]:
+        return staged.where(F.col("day").isin(days)), sorted(set().union(*(touched[day] for day in days)))
+
+    late = [day for day in pending if last is not None and day <= last]
+    if late:
+        store.apply_late(*part(late))
+    pending = pending[len(late) :]
     for start in range(0, len(pending), days_per_commit):
         group = pending[start : start + days_per_commit]
-        store.apply(group[-1], staged.where(F.col("day").cast("string").isin(group)))
+        store.apply(group[-1], *part(group))
     return store.current()
 
 

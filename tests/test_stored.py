@@ -133,3 +133,20 @@ def test_days_that_land_later_are_merged_into_the_same_store(spark, tmp_path):
     want = sorted(tuple(r) for r in music.track_play_summary(ingest.ingest_plays(lines)).drop("radio_skips").collect())
     assert merged == want
     assert sorted(tuple(r) for r in incremental.merge_daily_batches(store, lines, 50).collect()) == want
+
+
+def test_lines_that_land_on_a_merged_day_are_merged_later(spark, tmp_path):
+    from rows import landing
+
+    t = dt.datetime(2026, 1, 1, 5)
+    first = [(1, None, None, t, "1,7,0,0,0"), (2, None, None, t + dt.timedelta(days=1), "1,7,1,0,0")]
+    late = [(3, None, None, t, "1,7,0,1,0"), (4, None, None, t, "2,7,0,0,1")]
+    later = [(5, None, None, t + dt.timedelta(days=1), "2,8,0,0,0"), (6, None, None, t + dt.timedelta(days=2), "3,7,0,0,0")]
+    store = incremental.TrackMetricsStore(spark, str(tmp_path / "late"))
+    for landed in (first, first + late, first + late, first + late + later):
+        lines = landing(spark, landed)
+        got = sorted(tuple(r) for r in incremental.merge_daily_batches(store, lines).collect())
+        want = sorted(tuple(r) for r in music.track_play_summary(ingest.ingest_plays(lines)).drop("radio_skips").collect())
+        assert got == want
+    assert store.applied_through() == "2026-01-03"
+    assert len(os.listdir(tmp_path / "late" / "state")) == 5
