@@ -12,6 +12,8 @@ from ..session import reliable_checkpoint
 MAX_SHARE = 0.1
 # On fewer pages than this, a share says nothing about a site.
 MIN_PAGES = 5
+# A line on fewer pages than this is never boilerplate.
+MIN_REPEATS = 3
 
 
 def _line_key(line: Column) -> Column:
@@ -25,10 +27,12 @@ def _has_words(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the hashes of its boilerplate lines: (_site, _lines).
 
-    A line's share is the number of the site's distinct pages that hold it
-    over the number of all its distinct pages; a page landed several times
-    counts once, so copies don't turn a page into boilerplate. A site has at
-    most (mean lines per page / max_share) such lines.
+    A line's share is the number of the site's pages that hold it over the
+    number of all its pages, where near copies count as one page, so copies
+    don't turn their own text into boilerplate. Pages whose smallest or largest
+    line hash is the same count as near copies; pages that have only
+    boilerplate in common may do so too, but they then drop out of both numbers
+    alike. A site has at most (mean lines per page / max_share) such lines.
     """
     pages = docs.select(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"),
@@ -36,16 +40,34 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, max_share: float =
         F.array_distinct(F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), _has_words), _line_key)).alias("_keys"),
     )
     # One row per distinct page of a site; the counts below combine map-side.
-    pages = pages.groupBy("_site", "_page").agg(F.first("_keys").alias("_keys"))
+    pages = reliable_checkpoint(pages.groupBy("_site", "_page").agg(F.first("_keys").alias("_keys")))
+    ends = pages.select("_site", "_keys", F.array_min("_keys").alias("_low"), F.array_max("_keys").alias("_high"))
+    shared = ends.select("_site", F.explode(F.array_distinct(F.array("_low", "_high"))).alias("_end")).groupBy("_site", "_end").agg(F.count(F.lit(1)).alias("_n"))
+    shared = sized(reliable_checkpoint(shared.where(F.col("_end").isNotNull() & (F.col("_n") >= MIN_REPEATS))))
+    # A page belongs to the larger of the two groups that its ends name.
+    grouped = ends.join(shared.toDF("_site", "_low", "_n_low"), ["_site", "_low"], "left").join(
+        shared.toDF("_site", "_high", "_n_high"), ["_site", "_high"], "left"
+    )
+    larger = F.coalesce("_n_high", F.lit(0)) > F.coalesce("_n_low", F.lit(0))
     # The page itself is counted under a null line.
-    rows = pages.select("_site", F.explode(F.concat(F.array(F.lit(None).cast("long")), "_keys")).alias("_line"))
-    counts = rows.groupBy("_site", "_line").agg(F.count(F.lit(1)).alias("_pages")).where(F.col("_pages") >= min_pages)
+    rows = grouped.select(
+        "_site",
+        F.when(larger, F.col("_high")).otherwise(F.col("_low")).alias("_copies"),
+        F.explode(F.concat(F.array(F.lit(None).cast("long")), "_keys")).alias("_line"),
+    )
+    counts = (
+        rows.groupBy("_site", "_line", "_copies")
+        .agg(F.count(F.lit(1)).alias("_pages"))
+        .groupBy("_site", "_line")
+        .agg(F.sum("_pages").alias("_pages"), F.count(F.lit(1)).alias("_groups"))
+        .where(F.when(F.col("_line").isNull(), F.col("_pages") >= min_pages).otherwise((F.col("_pages") >= MIN_REPEATS) & (F.col("_groups") > 1)))
+    )
     counts = reliable_checkpoint(counts)
-    totals = counts.where(F.col("_line").isNull()).select("_site", F.col("_pages").alias("_total"))
+    totals = counts.where(F.col("_line").isNull()).select("_site", F.col("_groups").alias("_total"))
     return (
         counts.where(F.col("_line").isNotNull())
         .join(sized(totals), "_site")
-        .where(F.col("_pages") >= max_share * F.col("_total"))
+        .where(F.col("_groups") >= max_share * F.col("_total"))
         .groupBy("_site")
         .agg(F.collect_list("_line").alias("_lines"))
     )

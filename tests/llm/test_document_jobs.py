@@ -108,6 +108,24 @@ def test_boilerplate_lines_go_and_nothing_else(spark):
     assert boilerplate.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_near_copies_keep_their_text_and_small_sites_lose_their_footer(spark):
+    rng = random.Random(9)
+    line = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(8))
+    footer, body = "All rights reserved", [line() for _ in range(10)]
+    pages = [[line() for _ in range(10)] + [footer] for _ in range(100)]
+    for _ in range(50):  # a third of the site: copies with one or two lines changed
+        copy = list(body)
+        copy[rng.randrange(10)], copy[rng.randrange(10)] = line(), line()
+        pages.append(copy + [footer])
+    rows = [(k, "\n".join(p), "big") for k, p in enumerate(pages)]
+    small = [[line(), line(), line()] + [footer] * (k < 4) for k in range(6)]
+    rows += [(1000 + k, "\n".join(p), "small") for k, p in enumerate(small)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for row in boilerplate.drop_boilerplate(docs).collect():
+        before = pages[row["doc_id"]] if row["doc_id"] < 1000 else small[row["doc_id"] - 1000]
+        assert row["text"].split("\n") == [text for text in before if text != footer]
+
+
 def test_quality_model_tells_held_out_documents_apart(spark):
     rng = random.Random(2)
     prose = lambda: " ".join("".join(rng.choice("aeinrst") for _ in range(rng.randint(2, 9))) for _ in range(80)) + "."
