@@ -210,14 +210,15 @@ def repeated_passages(
             for part in slices(batch, "text"):
                 values, first = shingles(hashed_words(part.column(0)), shingle)
                 for row, wants in enumerate(part.column(1).to_pylist()):
-                    own = values[first[row] : first[row + 1]].view(np.int64)
+                    # Half of each hash is enough here, as whole windows must agree.
+                    own = (values[first[row] : first[row + 1]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([w["node"] for w in wants], pa.int64()),
                             pa.array([w["other"] for w in wants], pa.int64()),
                             pa.array([w["low"] if w["mine"] else None for w in wants], pa.int32()),
                             *(
-                                pa.array([own[w["low"] : w["high"]] if w["mine"] == side else None for w in wants], pa.list_(pa.int64()))
+                                pa.array([own[w["low"] : w["high"]] if w["mine"] == side else None for w in wants], pa.list_(pa.int32()))
                                 for side in (True, False)
                             ),
                         ],
@@ -227,7 +228,7 @@ def repeated_passages(
     # Only the ids travel to all texts; the texts in question then meet their wants.
     asked = reliable_checkpoint(wanted.select("node").distinct())
     parts = plain.join(sized(asked), "node", "left_semi").join(wanted, "node").select("text", "wants")
-    parts = parts.mapInArrow(cut, "node long, other long, low int, mine array<long>, theirs array<long>")
+    parts = parts.mapInArrow(cut, "node long, other long, low int, mine array<int>, theirs array<int>")
     sides = parts.groupBy("node", "other").agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("low", "mine", "theirs")])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
