@@ -345,14 +345,17 @@ def anomalous_caller_days(calls: DataFrame, threshold: float = 4.0, min_days: in
     history.
 
     Each day is judged against the caller's other days (days without calls
-    count as zero between the first and last active day): it is flagged when
-    it has at least ``min_calls`` calls and (calls - mean) / max(stddev, 1)
-    of the other days exceeds ``threshold``, for callers with at least
-    ``min_days`` days of history. Output: caller,
-    call_date, calls, minutes, mean_calls, stddev_calls, score.
+    count as zero between the first and last active day): its score is (calls -
+    mean) / max(stddev, 1) of the other days. It is flagged when the score
+    exceeds ``threshold`` and it has at least ``min_calls`` calls, or when the
+    score is below -``threshold`` and the other days have as many on average.
+    Callers need at least ``min_days`` days of history. Calls dated after
+    their line landed are wrongly dated and left out, as one of them would
+    stretch a history by years. Days without any call aren't reported. Output:
+    caller, call_date, calls, minutes, mean_calls, stddev_calls, score.
     """
     daily = (
-        calls.where(F.col("start_ts").isNotNull())
+        calls.where(F.col("start_ts") <= F.col("landed_at"))
         .groupBy("caller", utc_date(F.col("start_ts")).alias("call_date"))
         .agg(
             F.count(F.lit(1)).alias("calls"),
@@ -373,6 +376,9 @@ def anomalous_caller_days(calls: DataFrame, threshold: float = 4.0, min_days: in
         daily.join(stats, "caller")
         .withColumns({"mean_calls": mean, "stddev_calls": F.sqrt(var)})
         .withColumn("score", score)
-        .where((F.col("calls") >= min_calls) & (F.col("score") > threshold))
+        .where(
+            ((F.col("calls") >= min_calls) & (F.col("score") > threshold))
+            | ((F.col("mean_calls") >= min_calls) & (F.col("score") < -threshold))
+        )
         .select("caller", "call_date", "calls", "minutes", "mean_calls", "stddev_calls", "score")
     )

@@ -92,11 +92,26 @@ def test_a_spike_after_quiet_days_is_flagged(spark):
 
     days = spark.range(14).select(F.col("id").alias("day"), F.when(F.col("id") == 13, 200).otherwise(2).alias("n"))
     start = F.expr("timestamp'2026-01-01 12:00:00' + make_interval(0, 0, 0, cast(day as int))")
-    calls = days.select(F.lit("1").alias("caller"), start.alias("start_ts"), start.alias("end_ts"), F.explode(F.expr("sequence(1, n)")))
+    calls = days.select(F.lit("1").alias("caller"), start.alias("start_ts"), start.alias("end_ts"), start.alias("landed_at"), F.explode(F.expr("sequence(1, n)")))
     flagged = anomalous_caller_days(calls).collect()
     assert [(r["calls"], r["mean_calls"]) for r in flagged] == [(200, 2.0)]
 
 
+def test_drops_are_flagged_and_wrongly_dated_calls_flag_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from linelens.operators.models import anomalous_caller_days
+
+    def calls(caller, last):
+        days = spark.range(60).select(F.col("id").alias("day"), F.when(F.col("id") == 59, last).otherwise(40).alias("n"))
+        start = F.expr("timestamp'2026-01-01 12:00:00' + make_interval(0, 0, 0, cast(day as int))")
+        return days.select(F.lit(caller).alias("caller"), start.alias("start_ts"), start.alias("end_ts"), start.alias("landed_at"), F.explode(F.expr("sequence(1, n)")))
+
+    far = spark.sql("SELECT 'steady' AS caller, timestamp'2030-01-01' AS start_ts, timestamp'2030-01-01' AS end_ts, timestamp'2026-01-02' AS landed_at, 1 AS col")
+    flagged = anomalous_caller_days(calls("steady", 40).unionByName(far).unionByName(calls("dropped", 1))).collect()
+    assert [(r["caller"], r["calls"], r["score"]) for r in flagged] == [("dropped", 1, -39.0)]
+
+
 def _steady_calls(spark, weeks, per_hour=10):
     """Calls made up for the test: the same number in every hour."""
     from pyspark.sql import functions as F
