@@ -19,7 +19,8 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,8 +36,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s:,.\\-]*?)-----END \1-----")
+# Tried once per run of letters: a run is read up to its first "eyJ", which begins the token.
+TOKEN = re.compile(
+    r"(?<![A-Za-z0-9_-])[A-Za-df-z0-9_-]*+(?:e(?!yJ)[A-Za-df-z0-9_-]*+)*+"
+    r"(eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+)"
+)
+PEM_MARK = re.compile(r"-----(BEGIN|END) ([A-Z0-9 ]*PRIVATE KEY)-----")
+PEM_BODY = re.compile(r"[A-Za-z0-9+/=\s:,.\\-]*+")
 # Line ends inside an encoded value, as such or escaped, and escaped slashes.
 BREAK = re.compile(r"(?:\\+(?:[nrt]|(?=/))|[ \t]*\\?[\r\n][ \t]*)+")
 BASE64 = re.compile(r"[A-Za-z0-9+/]+")
@@ -51,86 +57,144 @@ BASE64_KEY = re.compile(
 HEX_KEY = re.compile(r"30(?<![0-9]30)[0-9A-Fa-f]{2}")
 
 OPENSSH = b"openssh-key-v1\0"
+# No form of private key has more elements, and OpenSSH writes one key per container.
+MOST_PARTS = 10
+
+# Bytes of a decoded value from an offset on, at most as many as asked for.
+Read = Callable[[int, int], bytes]
 
 
-def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
-    """Tag, start and end of the ASN.1 element at ``at``, if it fits before ``end``."""
-    if at + 2 > end:
+def _element(read: Read, at: int) -> tuple[int, int, int] | None:
+    """Tag, start and end of the ASN.1 element at ``at``."""
+    head = read(at, 6)
+    if len(head) < 2 or head[1] == 0x80:
         return None
-    tag, length, at = data[at], data[at + 1], at + 2
-    if length > 0x80:
-        size = length & 0x7F
-        if size > 4 or at + size > end:
-            return None
-        length, at = int.from_bytes(data[at : at + size], "big"), at + size
-    elif length == 0x80:
+    size = max(0, head[1] - 0x80)
+    if size > 4 or len(head) < 2 + size:
         return None
-    return (tag, at, at + length) if at + length <= end else None
+    start = at + 2 + size
+    return head[0], start, start + (int.from_bytes(head[2 : 2 + size], "big") if size else head[1])
+
+
+def _container_size(read: Read) -> int:
+    """Bytes of an OpenSSH container by its own lengths; 0 if they can't be followed."""
+
+    def number(at: int) -> int:
+        return int.from_bytes(field, "big") if len(field := read(at, 4)) == 4 else 1 << 32
+
+    at = len(OPENSSH)
+    for _ in range(3):  # cipher, key derivation and its options
+        at += 4 + number(at)
+    keys = number(at)
+    if keys > MOST_PARTS:
+        return 0
+    at += 4
+    for _ in range(keys + 1):  # public keys and the private part
+        at += 4 + number(at)
+    return at
+
+
+def _key_size(read: Read) -> int:
+    """Bytes of the private key that a value starts with, by its own lengths; 0 if it is none.
+
+    Only tags and lengths are read, so a key costs the same however long it says it is.
+    """
+    if read(0, len(OPENSSH)) == OPENSSH:
+        return _container_size(read)
+    outer = _element(read, 0)
+    if not outer or outer[0] != 0x30:
+        return 0
+    at, parts = outer[1], 0
+    while at < outer[2]:
+        inner = _element(read, at)
+        if not inner or inner[2] > outer[2] or parts == MOST_PARTS:
+            return 0
+        # Every private key form starts with a small version number.
+        if parts == 0 and (inner[0] != 0x02 or inner[2] - inner[1] != 1 or read(inner[1], 1) not in (b"\0", b"\1")):
+            return 0
+        at, parts = inner[2], parts + 1
+    return outer[2] if parts >= 3 else 0
 
 
 def is_private_key(data: bytes) -> bool:
     """Whether bytes are an OpenSSH key container or an ASN.1 private key."""
-    if data.startswith(OPENSSH):
-        return True
-    outer = _element(data, 0, len(data))
-    if not outer or outer[0] != 0x30 or outer[2] != len(data):
-        return False
-    at, tags = outer[1], []
-    while at < outer[2]:
-        inner = _element(data, at, outer[2])
-        if not inner:
-            return False
-        tags.append((inner[0], data[inner[1] : inner[2]]))
-        at = inner[2]
-    # Every private key form starts with a small version number.
-    return len(tags) >= 3 and tags[0][0] == 0x02 and tags[0][1] in (b"\0", b"\1")
-
-
-def _key_size(data: bytes) -> int:
-    """Bytes of the private key that ``data`` starts with, by its own lengths; 0 if it is none."""
-    if data.startswith(OPENSSH):
-        # Cipher, key derivation and its options; a count of public keys; these and the private part.
-        at, left = len(OPENSSH), 3
-        for last in (False, True):
-            while left and at + 4 <= len(data):
-                at, left = at + 4 + int.from_bytes(data[at : at + 4], "big"), left - 1
-            if not last:
-                at, left = at + 4, int.from_bytes(data[at : at + 4], "big") + 1
-        return at if not left and at <= len(data) else 0
-    if len(data) < 8 or data[0] != 0x30 or data[1] == 0x80 or data[1] > 0x84:
-        return 0
-    head = 2 + max(0, data[1] - 0x80)
-    size = int.from_bytes(data[2:head], "big") if head > 2 else data[1]
-    return head + size if data[head : head + 2] == b"\x02\x01" else 0
+    return data.startswith(OPENSSH) or 0 < _key_size(lambda at, n: data[at : at + n]) == len(data)
+
+
+class _Stretch:
+    """Letters of encoded text from a position on, without the line ends between them."""
 
+    def __init__(self, text: str, at: int, kind: re.Pattern):
+        self.places, self.counts, pieces = [], [0], []
+        while piece := kind.match(text, at):
+            pieces.append(piece[0])
+            self.places.append(at)
+            self.counts.append(self.counts[-1] + len(piece[0]))
+            self.end = at = piece.end()
+            if gap := BREAK.match(text, at):
+                at = gap.end()
+        self.letters = "".join(pieces)
 
-def _letters(text: str, at: int, kind: re.Pattern, count: int) -> tuple[str, int]:
-    """Up to ``count`` letters of an encoded value without the line ends between them, and their end."""
-    parts, end = [], at
-    while count and (piece := kind.match(text, at, at + count)):
-        parts.append(piece[0])
-        count, end = count - len(piece[0]), piece.end()
-        gap = BREAK.match(text, end)
-        at = gap.end() if gap else end
-    return "".join(parts), end
+    def index(self, place: int) -> int:
+        """Number of the letter at a text position."""
+        piece = bisect_right(self.places, place) - 1
+        return self.counts[piece] + place - self.places[piece]
+
+    def piece_end(self, index: int) -> int:
+        """Number of the letter after the unbroken piece that holds a letter."""
+        return self.counts[bisect_right(self.counts, index)]
+
+    def place_after(self, index: int) -> int:
+        """Text position right after a letter."""
+        piece = bisect_right(self.counts, index) - 1
+        return self.places[piece] + index - self.counts[piece] + 1
 
 
 def _key_spans(text: str) -> set[tuple[int, int]]:
     """Spans of base64 and hex values that are private keys."""
     spans = set()
-    for starts, kind, decode, bits, least in ((BASE64_KEY, BASE64, _unbase64, 6, 40), (HEX_KEY, HEX_DIGITS, _unhex, 4, 16)):
+    # Letters and bytes of a group, and the fewest letters of a key.
+    for starts, kind, decode, group, size, least in (
+        (BASE64_KEY, BASE64, _unbase64, 4, 3, 40),
+        (HEX_KEY, HEX_DIGITS, _unhex, 2, 1, 16),
+    ):
+        stretch = None
         for start in starts.finditer(text):
             at = start.start()
-            # The first letters tell how long the value has to be.
-            most = len(text) if start[0][0] == "b" else 24
-            head = _letters(text, at, kind, most)[0]
-            count = -(-8 * _key_size(decode(head[: len(head) // 4 * 4])) // bits)
-            value, end = _letters(text, at, kind, count)
-            if len(value) == count >= least and not kind.match(text, end) and is_private_key(decode(value)):
-                spans.add((at, end + len(PADDING.match(text, end)[0]) if bits == 6 else end))
-            elif start[0][0] == "b" and len(run := kind.match(text, at)[0]) >= 40:
+            if stretch is None or at >= stretch.end:
+                stretch = _Stretch(text, at, kind)
+            first = stretch.index(at)
+
+            def read(offset: int, n: int, letters=stretch.letters, first=first) -> bytes:
+                skip = offset % size
+                begin = first + offset // size * group
+                part = letters[begin : begin + -(-(skip + n) // size) * group]
+                return decode(part[:-1] if len(part) % group == 1 else part)[skip : skip + n]
+
+            count = -(-_key_size(read) * group // size)
+            last = first + count - 1
+            if count >= least and last < len(stretch.letters) and stretch.piece_end(last) == last + 1:
+                end = stretch.place_after(last)
+            elif start[0][0] == "b" and stretch.piece_end(first) - first >= 40:
                 # A container that is cut off is still a key.
-                spans.add((at, at + len(run) + len(PADDING.match(text, at + len(run))[0])))
+                end = stretch.place_after(stretch.piece_end(first) - 1)
+            else:
+                continue
+            spans.add((at, PADDING.match(text, end).end() if group == 4 else end))
+    return spans
+
+
+def _armoured_spans(text: str) -> list[tuple[int, int]]:
+    """Spans of private keys between PEM lines, each from the last opening line before its end."""
+    spans, opened = [], None
+    for mark in PEM_MARK.finditer(text):
+        if mark[1] == "BEGIN":
+            opened = mark
+        elif opened and opened[2] == mark[2]:
+            if PEM_BODY.fullmatch(text, opened.end(), mark.start()):
+                if is_private_key(_unbase64(ESCAPED.sub("", text[opened.end() : mark.start()]))):
+                    spans.append((opened.start(), mark.end()))
+            opened = None
     return spans
 
 
@@ -162,13 +226,14 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     runs = [m.span() for m in HEX.finditer(text)]
     found += [("hex", *span) for span in runs]
     if "eyJ" in text:
-        found += [("token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-    armoured = []
-    if "PRIVATE KEY-----" in text:
-        armoured = [m.span() for m in PEM.finditer(text) if is_private_key(_unbase64(ESCAPED.sub("", m[2])))]
-    keys = _key_spans(text)
+        found += [("token", *m.span(1)) for m in TOKEN.finditer(text) if is_signed_token(m[1])]
+    armoured = _armoured_spans(text) if "PRIVATE KEY-----" in text else []
     found += [("key", a, b) for a, b in armoured]
-    found += [("key", a, b) for a, b in keys if not any(x <= a and b <= y for x, y in armoured)]
+    begins = [a for a, _ in armoured]
+    for a, b in _key_spans(text):
+        around = bisect_right(begins, a) - 1
+        if around < 0 or b > armoured[around][1]:
+            found.append(("key", a, b))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 

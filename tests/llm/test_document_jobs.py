@@ -1,15 +1,17 @@
 """Per-document corpus operators against libraries and known answers."""
 
 import base64
+import hashlib
 import json
 import os
 import random
+import time
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from linelens.llm import boilerplate, bpe, decontaminate, quality, secret_scan, token_counts
+from linelens.llm import boilerplate, bpe, decontaminate, quality, queries, secret_scan, token_counts
 
 ODD = ["", None, " ", "a", "It's  <|endoftext|>\n\n x\t", "ÀÉ中文 ﬁİſẞ Σίσυφος 👍\x00\x85 ½²", "word " * 3000, "a\x00b", "x" * 5000]
 
@@ -95,6 +97,35 @@ def test_private_keys_are_found_however_their_lines_end():
     assert not [s for s in secret_scan.secret_spans("k " + key.hex().upper()[:-2]) if s[0] == "key"]
 
 
+def test_texts_full_of_unfinished_secrets_take_time_in_proportion():
+    # Made-up beginnings of keys and tokens, each of which says or seems to go on to the end.
+    ssh = base64.b64encode(b"openssh-key-v1\0\0\0\x80\0xxxxx").decode()
+    der = base64.b64encode(b"\x30\x83\x00\xf0\x00\x02\x01\x00\x04\x83\x00\x80\x00xx").decode()
+    for start in (f"{ssh}\n", f"{der}\n", "-----BEGIN PRIVATE KEY-----\n", "eyJ"):
+        begun = time.process_time()
+        secret_scan.secret_spans(start * 60_000)
+        assert time.process_time() - begun < 20  # comparing each start with all the rest takes over ten minutes
+
+
+def test_a_key_after_an_unclosed_header_is_found():
+    # Made up for the test.
+    key = base64.b64encode(_der(0x30, _der(2, b"\0") + _der(2, b"a" * 40) + _der(2, b"b" * 40))).decode()
+    pem = f"-----BEGIN RSA PRIVATE KEY-----\n{key}\n-----END RSA PRIVATE KEY-----"
+    text = f"-----BEGIN RSA PRIVATE KEY-----\n{pem}"
+    assert secret_scan.secret_spans(text) == [("key", len(text) - len(pem), len(text))]
+
+
+def test_secret_report_counts_and_digests_the_pattern_kinds(spark, tmp_path):
+    # All credentials here are made up for the test.
+    texts = ["token: abcdefghijkl AKIAABCDEFGHIJKLMN", "0123456789abcdef0 👍 0123456789abcdef", "", None, "token: short"]
+    _docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in queries.secret_report(spark, str(tmp_path)).collect()}
+    spans = ["assign:0:19,access:20:38", "hex:0:17,hex:20:36", "", "", ""]
+    assert [got[k]["spans"] for k in range(5)] == spans
+    assert [got[k]["base_sha256"] for k in range(5)] == [hashlib.sha256(s.encode()).hexdigest() for s in spans]
+    assert [(r["n_assign"], r["n_access"], r["n_hex"]) for _, r in sorted(got.items())] == [(1, 1, 0), (0, 0, 2)] + [(0, 0, 0)] * 3
+
+
 def test_boilerplate_lines_go_and_nothing_else(spark):
     pages = [(k, f"own line {k}\nShare this page \n\nend {k}", "a") for k in range(20)]
     pages += [(100 + k, "copied page\nwith two lines", "a") for k in range(20)]  # copies of one page count once
