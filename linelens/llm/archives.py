@@ -25,6 +25,8 @@ from ..session import reliable_checkpoint
 MIN_REVISIT_BYTES = 100
 # Bytes of records that a task hands on at once.
 BATCH_BYTES = 4 << 20
+# Bytes of an archive file that are unpacked at once.
+PIECE_BYTES = 16 << 10
 
 RECORD_END = "\r\n\r\n"
 
@@ -33,11 +35,16 @@ def _unpacked(data: bytes) -> memoryview:
     """Content of an archive file, with all gzip members joined."""
     if data[:2] != b"\x1f\x8b":
         return memoryview(data)
-    out = []
-    while data:
+    view, at, out = memoryview(data), 0, []
+    while at < len(view):
         member = zlib.decompressobj(31)
-        out.append(member.decompress(data))
-        data = member.unused_data
+        while not member.eof:
+            if at >= len(view):
+                raise ValueError("a gzip member of an archive is cut off")
+            # Fixed pieces, as a member's end is known only once it is reached.
+            piece = view[at : at + PIECE_BYTES]
+            out.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
     return memoryview(b"".join(out))
 
 

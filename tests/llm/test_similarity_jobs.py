@@ -1,5 +1,6 @@
 """Similarity operators against brute-force comparison of all pairs."""
 
+import gzip
 import random
 
 import numpy as np
@@ -124,7 +125,9 @@ def test_legacy_archives_become_warc_records(spark, tmp_path):
         for order, payload in ((10 - version, body), (20 + version, b"small"), (30 + version, b"")):
             record = head % (order, len(payload)) + payload
             data += b"http://x.test/a b 192.0.2.1 20200102030405 text/html " + more + b"%d\n" % len(record) + record + b"\n"
-        (tmp_path / "arc" / f"v{version}.arc").write_bytes(data)
+        # The second file is packed, in members that end anywhere.
+        packed = b"".join(gzip.compress(data[k : k + 100]) for k in range(0, len(data), 100))
+        (tmp_path / "arc" / f"v{version}.arc").write_bytes(packed if version == 2 else data)
     archives.convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
     records = {r["order"]: r for r in archives.read_archives(spark, str(tmp_path / "warc")).collect()}
     assert {k: r["record_type"] for k, r in records.items()} == {8: "response", 9: "revisit", **{k: "response" for k in (21, 22, 31, 32)}}
