@@ -401,3 +401,26 @@ def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
         .where(F.col("_starts") > 0)
         .select(F.timestamp_seconds("_hour").alias("hour_start"), "peak_calls", "busy_seconds")
     )
+
+
+def lasting_code(text: Column, secret: Column) -> Column:
+    """A code of 64 letters for a text, the same whenever the secret is.
+
+    Without the secret, codes can't be computed from a list of all texts. They
+    hold no digits, so no phone number ever shows in one by chance.
+    """
+    inner = F.unhex(F.sha2(F.concat(secret, text.cast("binary")), 256))
+    return F.translate(F.sha2(F.concat(secret, inner), 256), "0123456789", "ghijklmnop")
+
+
+def shareable_call_records(calls: DataFrame, secret: Column) -> DataFrame:
+    """Calls without phone numbers: (line_id, caller_code, callee_code,
+    start_ts, end_ts, long_distance). A number has the same code on both ends."""
+    return calls.select(
+        "line_id",
+        lasting_code(F.col("caller"), secret).alias("caller_code"),
+        lasting_code(F.col("callee"), secret).alias("callee_code"),
+        "start_ts",
+        "end_ts",
+        (F.col("std_flag") == "1").alias("long_distance"),
+    )

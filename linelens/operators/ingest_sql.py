@@ -167,3 +167,19 @@ FROM (SELECT landed_at, ok, file_name IS NULL OR row_number() OVER (PARTITION BY
       FROM ({rows})) GROUP BY 2"""
     for name, rows in _SOURCES
 )
+
+FILE_DELIVERY_AUDIT_SQL = """
+WITH r AS (%s),
+n AS (SELECT source, file_name, line_no, count(*) AS n,
+             count(DISTINCT line) + CAST(bool_or(line IS NULL) AS INTEGER) AS texts
+      FROM r WHERE line_no >= 1 GROUP BY ALL),
+f AS (SELECT source, file_name, max(line_no) AS last_line, count(*) AS numbers,
+             count(*) FILTER (WHERE n > 1) AS resent, count(*) FILTER (WHERE texts > 1) AS conflicting FROM n GROUP BY ALL),
+a AS (SELECT source, file_name, count(*) AS rows_landed, min(landed_at) AS first_landed, max(landed_at) AS last_landed FROM r GROUP BY ALL)
+SELECT source, file_name, rows_landed, CAST(coalesce(last_line, 0) AS BIGINT) AS last_line, coalesce(last_line - numbers, 0) AS missing_lines,
+       coalesce(resent, 0) AS resent_lines, coalesce(conflicting, 0) AS conflicting_lines, first_landed, last_landed
+FROM a LEFT JOIN f USING (source, file_name)
+""" % " UNION ALL ".join(
+    f"SELECT '{name}' AS source, file_name, line_no, landed_at, line FROM {name} WHERE file_name IS NOT NULL"
+    for name in ("text_lines", *[source for source, _ in _SOURCES])
+)

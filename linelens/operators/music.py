@@ -275,21 +275,50 @@ def track_daily_listeners(plays: DataFrame) -> DataFrame:
     )
 
 
-def listener_retention(plays: DataFrame) -> DataFrame:
-    """How many of the listeners who first appear in a week listen in each later
-    one: (cohort_week, weeks_later, listeners, retention).
+def _plays_by_week(plays: DataFrame, *fields: str) -> DataFrame:
+    """``fields`` of every play with the ``week`` (its Monday, UTC) in which its line landed.
 
-    ``plays`` holds valid lines with user_id, file_name, line_no and landed_at;
-    a play counts in the week (from Monday, UTC) in which its line landed. A
-    line delivered again counts at its first landing only, so that a file sent
+    ``plays`` holds valid lines with file_name, line_no and landed_at. A line
+    delivered again counts at its first landing only, so that a file sent
     twice isn't taken for listening.
     """
     # A feed line has no file to be sent again with; its own id keeps it single.
     delivered = plays.groupBy("file_name", "line_no", F.when(F.col("file_name").isNull(), F.col("line_id")).alias("_feed")).agg(
-        F.min(F.struct("landed_at", "line_id", "user_id")).alias("first")
+        F.min(F.struct("landed_at", "line_id", *fields)).alias("first")
     )
     day = utc_date(F.col("first.landed_at"))
-    weeks = delivered.select(F.col("first.user_id").alias("user_id"), F.date_sub(day, F.weekday(day)).alias("week"))
+    return delivered.select(*[F.col(f"first.{name}").alias(name) for name in fields], F.date_sub(day, F.weekday(day)).alias("week"))
+
+
+def weekly_track_chart(plays: DataFrame, length: int = 100) -> DataFrame:
+    """The ``length`` tracks with the most distinct listeners of each week:
+    (week, position, track_id, listeners, previous_position, weeks_on_chart,
+    peak_position). Equal tracks stand in the order of their ids.
+
+    previous_position is null for a track that wasn't on the chart of the week
+    just before; the last two count every chart up to this one.
+    """
+    listeners = _plays_by_week(plays, "user_id", "track_id").groupBy("week", "track_id").agg(F.count_distinct("user_id").alias("listeners"))
+    # Each task keeps only its own best tracks of a week before they meet.
+    order = Window.partitionBy("week").orderBy(F.desc("listeners"), "track_id")
+    chart = listeners.withColumn("position", F.row_number().over(order)).where(F.col("position") <= length)
+    earlier = Window.partitionBy("track_id").orderBy("week")
+    before = F.lag(F.struct("week", "position")).over(earlier)
+    return chart.select(
+        "week",
+        "position",
+        "track_id",
+        "listeners",
+        F.when(before.week == F.date_sub("week", 7), before.position).alias("previous_position"),
+        F.row_number().over(earlier).alias("weeks_on_chart"),
+        F.min("position").over(earlier).alias("peak_position"),
+    )
+
+
+def listener_retention(plays: DataFrame) -> DataFrame:
+    """How many of the listeners who first appear in a week listen in each later
+    one: (cohort_week, weeks_later, listeners, retention)."""
+    weeks = _plays_by_week(plays, "user_id")
     # A listener has at most one entry per week, however much they play.
     listeners = weeks.groupBy("user_id").agg(F.collect_set("week").alias("weeks"))
     counts = (

@@ -114,10 +114,23 @@ SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, track_id, count(*) AS pl
 FROM plays GROUP BY 1, 2
 """
 
-LISTENER_RETENTION_SQL = f"""{_TU},
-once AS (SELECT user_id, CAST(date_trunc('week', timezone('UTC', landed_at)) AS DATE) AS week FROM plays
-         QUALIFY file_name IS NULL OR row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line_id) = 1),
-active AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM (SELECT DISTINCT * FROM once)),
+_ONCE = f"""{_TU},
+once AS (SELECT user_id, track_id, CAST(date_trunc('week', timezone('UTC', landed_at)) AS DATE) AS week FROM plays
+         QUALIFY file_name IS NULL OR row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line_id) = 1)"""
+
+WEEKLY_TRACK_CHART_SQL = f"""{_ONCE},
+chart AS (SELECT week, track_id, count(DISTINCT user_id) AS listeners,
+                 row_number() OVER (PARTITION BY week ORDER BY count(DISTINCT user_id) DESC, track_id) AS position
+          FROM once GROUP BY week, track_id QUALIFY position <= 100)
+SELECT week, position, track_id, listeners,
+       (SELECT b.position FROM chart b WHERE b.track_id = c.track_id AND b.week = c.week - 7) AS previous_position,
+       (SELECT count(*) FROM chart b WHERE b.track_id = c.track_id AND b.week <= c.week) AS weeks_on_chart,
+       (SELECT min(b.position) FROM chart b WHERE b.track_id = c.track_id AND b.week <= c.week) AS peak_position
+FROM chart c
+"""
+
+LISTENER_RETENTION_SQL = f"""{_ONCE},
+active AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM (SELECT DISTINCT user_id, week FROM once)),
 n AS (SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS listeners FROM active GROUP BY 1, 2)
 SELECT *, listeners / max(listeners) FILTER (WHERE weeks_later = 0) OVER (PARTITION BY cohort_week) AS retention FROM n
 """

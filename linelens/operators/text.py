@@ -9,7 +9,7 @@ repeated lines and redelivered copies included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.frames import attach_totals, ranked
@@ -72,6 +72,64 @@ def word_count_folded(lines: DataFrame) -> DataFrame:
     )
 
 
+def _spelling_neighbours(word: Column) -> Column:
+    """Groups in which a word meets all words one edit away, as structs of
+    (bucket, offers, asks): it offers itself to those who ask there.
+
+    Words that differ in one letter or in the order of two neighbours share a
+    bucket with a mark at that place. A word and those with one letter more
+    share the shorter one, in a bucket for each direction.
+    """
+    size = F.length(word)
+
+    def part(start, length):
+        return F.substr(word, start, length)
+
+    def entries(last, bucket, offers, asks):
+        return F.transform(
+            F.sequence(F.lit(1), last), lambda k: F.struct(bucket(k).alias("bucket"), F.lit(offers).alias("offers"), F.lit(asks).alias("asks"))
+        )
+
+    def without(mark):
+        return lambda k: F.concat(F.lit(mark), part(F.lit(1), k - 1), part(k + 1, size))
+
+    def replaced(k):
+        return F.concat(part(F.lit(1), k - 1), F.lit("?"), part(k + 1, size))
+
+    def swapped(k):
+        one, two = part(k, F.lit(1)), part(k + 1, F.lit(1))
+        return F.concat(part(F.lit(1), k - 1), F.lit("~"), F.least(one, two), F.greatest(one, two), part(k + 2, size))
+
+    return F.concat(
+        entries(size, replaced, True, True),
+        entries(size - 1, swapped, True, True),
+        entries(size, without("-"), False, True),
+        entries(F.lit(1), lambda k: F.concat(F.lit("-"), word), True, False),
+        entries(size, without("+"), True, False),
+        entries(F.lit(1), lambda k: F.concat(F.lit("+"), word), False, True),
+    )
+
+
+def spelling_suggestions(lines: DataFrame, times: int = 10) -> DataFrame:
+    """Likely misspellings with the word that was probably meant: (word,
+    occurrences, suggestion, suggestion_occurrences).
+
+    A word of four letters or more is listed if another one occurs at least
+    ``times`` as often and differs by one letter too many, missing or wrong, or
+    by two neighbours swapped. The most frequent such word is suggested.
+    """
+    words = reliable_checkpoint(word_count_folded(lines).where(F.col("word").rlike("^[\\p{L}\\p{M}]{4,}\\z")))
+    met = words.select("word", "occurrences", F.inline(_spelling_neighbours(F.col("word"))))
+    # Each bucket keeps its most frequent word, so no pairs are formed.
+    best = met.where("offers").groupBy("bucket").agg(F.min(F.struct((-F.col("occurrences")).alias("rank"), F.col("word").alias("suggestion"))).alias("best"))
+    asked = met.where("asks").join(best, "bucket").where(-F.col("best.rank") >= times * F.col("occurrences"))
+    return (
+        asked.groupBy("word", "occurrences")
+        .agg(F.min("best").alias("best"))
+        .select("word", "occurrences", "best.suggestion", (-F.col("best.rank")).alias("suggestion_occurrences"))
+    )
+
+
 def bigram_count(lines: DataFrame, min_occurrences: int = 3) -> DataFrame:
     """Adjacent token pairs within a line: (first, second, occurrences),
     keeping pairs seen at least ``min_occurrences`` times."""

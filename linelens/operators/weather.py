@@ -136,6 +136,44 @@ def daily_temperature_anomalies(records: DataFrame, sigmas: float = 3.0) -> Data
     )
 
 
+def station_break_points(records: DataFrame, min_days: int = 365) -> DataFrame:
+    """Where each station's maxima most likely jumped, as after a move or a new
+    instrument: (station_id, days, break_date, score, shift).
+
+    Days are compared with their station's mean for the calendar month, in
+    standard deviations. The split that leaves the two sides furthest from the
+    common mean wins, if it has ``min_days`` on both sides; ``shift`` is how
+    much warmer it was from break_date on. Stations that never vary have none.
+    """
+    day = calendar_date(F.col("obs_date"))
+    daily = records.select("station_id", day.alias("day"), "t_max").where(F.col("day").isNotNull() & F.col("t_max").isNotNull())
+    daily = daily.groupBy("station_id", "day").agg(F.max("t_max").alias("t_max"))
+    # A station has at most one row per calendar day, so all of its windows fit one task.
+    station = Window.partitionBy("station_id")
+    norm = F.avg("t_max").over(Window.partitionBy("station_id", F.month("day")))
+    before = station.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (
+        daily.repartition("station_id")
+        .withColumn("anomaly", F.col("t_max") - norm)
+        .select(
+            "station_id",
+            "day",
+            F.count(F.lit(1)).over(station).alias("days"),
+            F.stddev_pop("anomaly").over(station).alias("sd"),
+            F.sum("anomaly").over(station).alias("total"),
+            F.count(F.lit(1)).over(before).alias("k"),
+            F.sum("anomaly").over(before).alias("first"),
+        )
+    )
+    k, rest, later = F.col("k"), F.col("days") - F.col("k"), F.col("total") - F.col("first")
+    score = (F.col("first") * F.col("first") / k + later * later / rest) / (F.col("sd") * F.col("sd"))
+    splits = sums.where((k >= min_days) & (rest >= min_days) & (F.col("sd") > 1e-6)).select(
+        "station_id", "days", "day", score.alias("score"), (later / rest - F.col("first") / k).alias("shift")
+    )
+    best = F.min(F.struct((-F.col("score")).alias("least"), F.col("day").alias("break_date"), "days", "score", "shift"))
+    return splits.groupBy("station_id").agg(best.alias("b")).select("station_id", "b.days", "b.break_date", "b.score", "b.shift")
+
+
 def station_record_highs(records: DataFrame) -> DataFrame:
     """Dates on which a station's day maximum beat every earlier date's:
     (station_id, obs_date, t_max). Dates are ordered as text."""

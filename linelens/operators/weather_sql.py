@@ -60,3 +60,14 @@ SELECT station_id, count(*) AS lines, avg(t_max - t_min) AS mean_range, min(t_ma
        max(t_max - t_min) AS max_range
 FROM w WHERE t_max IS NOT NULL AND t_min IS NOT NULL GROUP BY station_id
 """
+
+STATION_BREAK_POINTS_SQL = f"""{_W},
+d AS (SELECT station_id, CAST({_REAL_DAY} AS DATE) AS day, max(t_max) AS t FROM w GROUP BY 1, 2 HAVING day IS NOT NULL AND t IS NOT NULL),
+a AS (SELECT station_id, day, t - avg(t) OVER (PARTITION BY station_id, month(day)) AS a FROM d),
+s AS (SELECT station_id, count(*) AS days, stddev_pop(a) AS sd FROM a GROUP BY 1 HAVING sd > 1e-6),
+k AS (SELECT station_id, day, days, sd, row_number() OVER o - 1 AS k, avg(a) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS one,
+             avg(a) OVER (o ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS two
+      FROM a JOIN s USING (station_id) WINDOW o AS (PARTITION BY station_id ORDER BY day))
+SELECT station_id, days, day AS break_date, k * (one / sd) ** 2 + (days - k) * (two / sd) ** 2 AS score, two - one AS shift
+FROM k WHERE k >= 365 AND days - k >= 365 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY score DESC, day) = 1
+"""

@@ -9,9 +9,13 @@ them).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import calls as calls_ops
+from ..operators import deliveries
 from ..operators import ingest
 from ..operators import music as music_ops
 from ..operators import patents as patent_ops
@@ -19,7 +23,7 @@ from ..operators import salary as salary_ops
 from ..operators import temperature as temp_ops
 from ..operators import text as text_ops
 from ..operators import weather as weather_ops
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from ..sources import landing
 from ..sources.landing import read_landing
 
@@ -142,6 +146,10 @@ def word_count_folded(spark: SparkSession, folder: str) -> DataFrame:
     return text_ops.word_count_folded(text_lines(spark, folder))
 
 
+def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return text_ops.spelling_suggestions(text_lines(spark, folder))
+
+
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     return text_ops.top_words(text_lines(spark, folder))
 
@@ -260,6 +268,10 @@ def weather_missing_value_report(spark: SparkSession, folder: str) -> DataFrame:
     return weather_ops.weather_missing_value_report(parsed)
 
 
+def station_break_points(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_ops.station_break_points(weather(spark, folder))
+
+
 def heat_wave_runs(spark: SparkSession, folder: str) -> DataFrame:
     return weather_ops.heat_wave_runs(weather(spark, folder))
 
@@ -326,6 +338,17 @@ def std_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     return calls_ops.std_subscribers(calls(spark, folder))
 
 
+def shareable_call_records(spark: SparkSession, folder: str, secret_path: str | None = None) -> DataFrame:
+    """Call records with lasting codes for phone numbers. The codes hang on a
+    secret at ``secret_path`` (default: in the folder that spark.checkpoint.dir
+    names), which is made by the first run and used by all later ones."""
+    from .secrets import kept_secret
+
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    secret = kept_secret(spark, secret_path or f"{root.rstrip('/')}/linelens-secrets/call-codes")
+    return calls_ops.shareable_call_records(calls(spark, folder), secret)
+
+
 def caller_std_minutes(spark: SparkSession, folder: str) -> DataFrame:
     return calls_ops.caller_std_minutes(calls(spark, folder))
 
@@ -463,6 +486,11 @@ def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
     return music_ops.listener_retention(ingest.valid(parsed))
 
 
+def weekly_track_chart(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = ingest.parse_plays(read_landing(spark, folder, landing.PLAYS), _TRACK_USER)
+    return music_ops.weekly_track_chart(ingest.valid(parsed))
+
+
 def similar_track_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
     return music_ops.similar_track_pairs_minhash(plays(spark, folder))
 
@@ -615,6 +643,23 @@ def load_typed_tables(spark: SparkSession, folder: str, root: str | None = None,
     return load(landing_tables(spark, folder), root or scratch_path(spark, "typed-tables"), through)
 
 
+def report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from .changes import report_changes as changes
+
+    return changes(landing_tables(spark, folder) | {landing.TEXT: text_lines(spark, folder)})
+
+
+def file_delivery_audit(spark: SparkSession, folder: str, ranges_path: str | None = None) -> DataFrame:
+    """Lost, repeated and conflicting lines per delivered file of all landing
+    tables. The ranges of lost lines are written as a table to the new folder
+    ``ranges_path`` (default: one under the checkpoint root)."""
+    tables = landing_tables(spark, folder) | {landing.TEXT: text_lines(spark, folder)}
+    columns = ("file_name", "line_no", "landed_at", "line")
+    lines = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("source"), *columns) for name, df in tables.items()])
+    deliveries.missing_line_ranges(lines).write.parquet(ranges_path or scratch_path(spark, "missing-lines"))
+    return deliveries.file_delivery_audit(lines)
+
+
 def track_metrics_incremental_merge(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Apply the play log day by day (UTC landing date) to a stored
     per-track metrics table and return the final table."""

@@ -27,6 +27,7 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_plays": ingest_sql.INGEST_PLAYS_SQL,
     "ingest_error_summary": ingest_sql.INGEST_ERROR_SUMMARY_SQL,
     "dedupe_redelivered_lines": ingest_sql.DEDUPE_REDELIVERED_LINES_SQL,
+    "file_delivery_audit": ingest_sql.FILE_DELIVERY_AUDIT_SQL,
     "load_typed_tables": ingest_sql.LOAD_TYPED_TABLES_SQL,
     # calls
     "std_subscribers": calls_sql.STD_SUBSCRIBERS_SQL,
@@ -48,6 +49,7 @@ ORACLE_SQL: dict[str, str] = {
     "caller_weekly_std_trend": calls_sql.CALLER_WEEKLY_STD_TREND_SQL,
     "peak_concurrent_calls": calls_sql.PEAK_CONCURRENT_CALLS_SQL,
     # music
+    "weekly_track_chart": music_sql.WEEKLY_TRACK_CHART_SQL,
     "listener_retention": music_sql.LISTENER_RETENTION_SQL,
     "track_unique_listeners": music_sql.TRACK_UNIQUE_LISTENERS_SQL,
     "track_total_plays": music_sql.TRACK_TOTAL_PLAYS_SQL,
@@ -103,6 +105,7 @@ ORACLE_SQL: dict[str, str] = {
     "weather_missing_value_report": weather_sql.WEATHER_MISSING_VALUE_REPORT_SQL,
     "heat_wave_runs": weather_sql.HEAT_WAVE_RUNS_SQL,
     "daily_temperature_anomalies": weather_sql.DAILY_TEMPERATURE_ANOMALIES_SQL,
+    "station_break_points": weather_sql.STATION_BREAK_POINTS_SQL,
     "station_record_highs": weather_sql.STATION_RECORD_HIGHS_SQL,
     "station_daily_range": weather_sql.STATION_DAILY_RANGE_SQL,
     # patents
@@ -113,6 +116,7 @@ ORACLE_SQL: dict[str, str] = {
     "reciprocal_citations": patents_sql.RECIPROCAL_CITATIONS_SQL,
     "co_cited_patents": patents_sql.CO_CITED_PATENTS_SQL,
     "patent_two_hop_reach": patents_sql.PATENT_TWO_HOP_REACH_SQL,
+    "report_changes": reports_sql.REPORT_CHANGES_SQL,
     "refresh_count_reports": reports_sql.COUNT_REPORTS_SQL,
     "patent_citation_components": patents_sql.PATENT_CITATION_COMPONENTS_SQL,
 }
