@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ..session import reliable_checkpoint
 from .words import PUNCTUATION, Words, hashed_words, shingles, slices
 
 # Share of an item's own BM25 score that makes a passage a candidate.
@@ -28,22 +29,31 @@ THRESHOLD = 0.6
 # Share of word shingles of question and answer that must occur nearby.
 OVERLAP = 0.8
 SHINGLE = 5
-# Items per index; a larger benchmark is searched in several passes.
-INDEX_ITEMS = 512
-BLOCK_ITEMS = 16
-# Terms so common that all of them together add at most this to any score.
+# Words of test items that one index holds (about 100 MB); more are searched in several passes.
+INDEX_WORDS = 2_000_000
+BLOCK_ITEMS = 32
+NEAR_BLOCKS = 8
+# Share of an item's own score that its most common terms, left out of the search, make up at most.
 COMMON_SHARE = 0.2
+# Words of a passage piece at least, and sums that are held at once while searching.
+PIECE_WORDS = 64
+SUMS = 1 << 21
 
 
 @dataclass
 class ItemIndex:
-    """BM25 scores of items by term, with the best score in each block."""
+    """BM25 scores as shares of the item's own: of all terms by item, and the
+    best of each block of items by term."""
 
     ids: list
     terms: np.ndarray  # sorted word hashes
-    scores: np.ndarray  # (terms, items), share of the item's own score
-    rare_best: np.ndarray  # (terms, blocks), 0 for common terms
-    common_most: np.ndarray  # (blocks,), all common terms together
+    item_first: np.ndarray  # where each item's terms begin
+    item_term: np.ndarray
+    item_score: np.ndarray
+    block_first: np.ndarray  # where each term's blocks begin
+    block: np.ndarray
+    block_best: np.ndarray
+    common_most: np.ndarray  # per block, all left out terms of an item together
     parts: list[list[np.ndarray]]  # words of question and answer, where there are any
     longest: int
 
@@ -61,40 +71,78 @@ def _overlap(parts: list[np.ndarray], passage: np.ndarray) -> float:
     return min(shares)
 
 
-def build_index(items: pa.Table, k1: float = 1.2, b: float = 0.75) -> ItemIndex | None:
-    """Index of (item_id, question, answer) rows that have any words."""
-    question, answer = (hashed_words(items.column(c).combine_chunks(), PUNCTUATION) for c in ("question", "answer"))
-    both = []
-    for i, name in enumerate(items.column("item_id").to_pylist()):
-        q, a = (w.hashes[w.first[i] : w.first[i + 1]] for w in (question, answer))
-        if len(q) + len(a):
-            both.append((name, q, a))
-    if not both:
-        return None
-    texts = [np.concatenate([q, a]) for _, q, a in both]
+def _item_words(items: pa.Table | pa.RecordBatch) -> list[list[np.ndarray]]:
+    """Word hashes of question and answer of each item."""
+    columns = [pa.chunked_array([items.column(c)]) if isinstance(items, pa.RecordBatch) else items.column(c) for c in ("question", "answer")]
+    hashed = [hashed_words(c.combine_chunks(), PUNCTUATION) for c in columns]
+    return [[w.hashes[w.first[i] : w.first[i + 1]] for w in hashed] for i in range(items.num_rows)]
+
+
+def build_index(items: pa.Table, found_in: pa.Table, n_items: int, mean_length: float, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+    """Index of (item_id, question, answer) rows that have any words.
+
+    ``found_in`` says in how many (``df``) of all ``n_items`` items each
+    ``term`` occurs, so scores don't hang on which items an index holds.
+    """
+    parts = _item_words(items)
+    texts = [np.concatenate(p) for p in parts]
     lengths = np.array([len(t) for t in texts])
-    terms, where = np.unique(np.concatenate(texts), return_inverse=True)
-    counts = np.zeros((len(terms), len(both)), dtype=np.float32)
-    np.add.at(counts, (where, np.repeat(np.arange(len(both)), lengths)), 1)
-    df = (counts > 0).sum(axis=1)
-    idf = np.log(1 + (len(both) - df + 0.5) / (df + 0.5))
-    scores = idf[:, None] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths / lengths.mean()))
-    scores = (scores / scores.sum(axis=0)).astype(np.float32)
-    order = np.argsort(-df, kind="stable")
-    common = np.zeros(len(terms), dtype=bool)
-    common[order[np.cumsum(scores[order], axis=0).max(axis=1) <= COMMON_SHARE]] = True
-    starts = np.arange(0, len(both), BLOCK_ITEMS)
+    order = np.argsort(known := found_in.column("term").to_numpy().view(np.uint64))
+    terms, df = known[order], found_in.column("df").to_numpy()[order]
+    pair, count = np.unique(np.repeat(np.arange(len(texts)), lengths) * len(terms) + np.searchsorted(terms, np.concatenate(texts)), return_counts=True)
+    item, term = np.divmod(pair, len(terms))
+    item_first = np.searchsorted(item, np.arange(len(texts) + 1))
+    idf = np.log(1 + (n_items - df + 0.5) / (df + 0.5))
+    score = idf[term] * count * (k1 + 1) / (count + k1 * (1 - b + b * lengths[item] / mean_length))
+    score /= np.add.reduceat(score, item_first[:-1])[item]
+
+    # Of each item, the terms that most items have are left out of the search.
+    by_df = np.lexsort((-df[term], item))
+    sums = np.cumsum(score[by_df])
+    common = np.zeros(len(score), dtype=bool)
+    common[by_df] = sums - (sums - score[by_df])[item_first[:-1]][item] <= COMMON_SHARE
+    n_blocks = -(-len(texts) // BLOCK_ITEMS)
+    common_most = np.maximum.reduceat(np.bincount(item, score * common, len(texts)), np.arange(0, len(texts), BLOCK_ITEMS))
+    cells = (term * n_blocks + item // BLOCK_ITEMS)[~common]
+    by_cell = np.argsort(cells, kind="stable")
+    cell, first = np.unique(cells[by_cell], return_index=True)
     return ItemIndex(
-        ids=[name for name, _, _ in both],
+        ids=items.column("item_id").to_pylist(),
         terms=terms,
-        scores=scores,
-        rare_best=np.where(common[:, None], 0, np.maximum.reduceat(scores, starts, axis=1)),
-        common_most=np.maximum.reduceat(scores[common].sum(axis=0), starts),
-        parts=[[p for p in (q, a) if len(p)] for _, q, a in both],
+        item_first=item_first,
+        item_term=term,
+        item_score=score,
+        block_first=np.searchsorted(cell, np.arange(len(terms) + 1) * n_blocks),
+        block=cell % n_blocks,
+        block_best=np.maximum.reduceat(score[~common][by_cell], first),
+        common_most=common_most,
+        parts=[[p for p in both if len(p)] for both in parts],
         longest=int(lengths.max()),
     )
 
 
+def _promising(index: ItemIndex, term: np.ndarray, piece: np.ndarray, goes_on: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Pieces, and blocks of which an item may reach the threshold in that
+    piece and the next; ``goes_on`` tells whether the next is of the same text."""
+    n_blocks, n_pieces = len(index.common_most), len(goes_on)
+    width = np.diff(index.block_first)[term]
+    cost = np.cumsum(np.bincount(piece, width, n_pieces) + n_blocks)
+    begin = 0
+    while begin < n_pieces:
+        spent = cost[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(cost, spent + SUMS)))
+        low, high = np.searchsorted(piece, [begin, end + 1])
+        wide = width[low:high]
+        at = np.arange(wide.sum()) + np.repeat(index.block_first[term[low:high]] - np.cumsum(wide) + wide, wide)
+        cell = np.repeat(piece[low:high] - begin, wide) * n_blocks + index.block[at]
+        sums = np.bincount(cell, index.block_best[at], (end - begin + 1) * n_blocks).reshape(-1, n_blocks)
+        most = sums[:-1] + sums[1:] * goes_on[begin:end, None] + index.common_most
+        enough = most >= THRESHOLD - 1e-6
+        for k in np.flatnonzero(enough.any(axis=1)):
+            yield begin + int(k), np.flatnonzero(enough[k])
+        begin = end
+
+
 def search(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float, float]]:
     """(text, item, score, overlap) for all items that a text contains."""
     words = hashed_words(texts, PUNCTUATION)
@@ -103,54 +151,82 @@ def search(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float, flo
         return []
     term = np.searchsorted(index.terms, h).clip(max=len(index.terms) - 1)
     known = index.terms[term] == h
-    rare = np.flatnonzero(known & (index.rare_best[term].max(axis=1) > 0))
-    sums = np.zeros((len(rare) + 1, index.rare_best.shape[1]), dtype=np.float64)
-    np.cumsum(index.rare_best[term[rare]], axis=0, out=sums[1:])
-    # Passages of two item lengths, one length apart: each item fits in one.
-    step = index.longest
-    per_text = np.maximum(1, -(-np.diff(first) // step) - 1)
-    text = np.repeat(np.arange(len(first) - 1), per_text)
-    begin = first[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text))
-    end = np.minimum(begin + 2 * step, first[text + 1])
-    low, high = np.searchsorted(rare, begin), np.searchsorted(rare, end)
-    best = {}
-    passage, block = np.nonzero(sums[high] - sums[low] + index.common_most >= THRESHOLD - 1e-6)
-    for p in np.unique(passage):
-        here = slice(begin[p], end[p])
-        own = np.unique(term[here][known[here]])
-        for blk in block[np.searchsorted(passage, p) : np.searchsorted(passage, p, side="right")]:
-            items = slice(blk * BLOCK_ITEMS, (blk + 1) * BLOCK_ITEMS)
-            scores = index.scores[own, items].sum(axis=0)
-            for item in np.flatnonzero(scores >= THRESHOLD) + blk * BLOCK_ITEMS:
+    # A passage is two pieces as long as the longest item: each item fits in one.
+    step = max(index.longest, PIECE_WORDS)
+    pieces = -(-np.diff(first) // step)
+    text = np.repeat(np.arange(len(pieces)), pieces)
+    piece_first = np.cumsum(pieces) - pieces
+    begin = first[text] + step * (np.arange(len(text)) - piece_first[text])
+    goes_on = np.append(text[1:] == text[:-1], False)
+    searched = np.flatnonzero(known & (np.diff(index.block_first)[term] > 0))
+    piece = np.searchsorted(begin, searched, side="right") - 1
+    best, own = {}, np.zeros(len(index.terms), dtype=bool)
+    for p, blocks in _promising(index, term[searched], piece, goes_on):
+        here = slice(begin[p], min(begin[p] + 2 * step, first[text[p] + 1]))
+        present = term[here][known[here]]
+        own[present] = True
+        # Blocks close to each other are scored together.
+        for near in np.split(blocks, np.flatnonzero(np.diff(blocks) > NEAR_BLOCKS) + 1):
+            start = int(near[0]) * BLOCK_ITEMS
+            items = index.item_first[start : (int(near[-1]) + 1) * BLOCK_ITEMS + 1]
+            entries = slice(items[0], items[-1])
+            scores = np.add.reduceat(index.item_score[entries] * own[index.item_term[entries]], items[:-1] - items[0])
+            for k in np.flatnonzero(scores >= THRESHOLD):
+                item = start + int(k)
                 overlap = _overlap(index.parts[item], h[here])
                 if overlap >= OVERLAP:
-                    score = float(scores[item - blk * BLOCK_ITEMS])
-                    best[text[p], item] = max(best.get((text[p], item), (0.0, 0.0)), (score, overlap))
-    return [(int(t), int(i), *found) for (t, i), found in best.items()]
+                    best[text[p], item] = max(best.get((text[p], item), (0.0, 0.0)), (float(scores[k]), overlap))
+        own[present] = False
+    return [(int(t), i, *found) for (t, i), found in best.items()]
+
+
+def _item_terms(items: DataFrame) -> DataFrame:
+    """Each distinct word of each item: item (a hash), term, and on one row per
+    item its length in words."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, parts in zip(batch.column("item"), _item_words(batch)):
+                text = np.concatenate(parts)
+                terms = np.unique(text).view(np.int64)
+                length = pa.array([len(text)] + [None] * (len(terms) - 1), pa.int64())
+                if len(terms):
+                    yield pa.RecordBatch.from_arrays([pa.repeat(name, len(terms)), pa.array(terms), length], names=["item", "term", "length"])
+
+    return items.select("item", "question", "answer").mapInArrow(emit, "item long, term long, length long")
 
 
 def contaminated_documents(
-    docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", index_words: int = INDEX_WORDS
 ) -> DataFrame:
     """One row per document and test item it contains: key, item_id, score
     (share of the item's BM25 score) and overlap (share of its word shingles).
 
     ``items`` has item_id, question and answer; either text may be null or
     empty. Whole texts are searched. Null or blank texts and items without
-    words match nothing; repeated rows give repeated results.
+    words match nothing; repeated rows give repeated results. Items of more than
+    ``index_words`` words in all are searched in several passes, with the same
+    scores.
     """
     plain = docs.select(F.col(key), F.col(text).alias("text"))
     kind, item_kind = plain.schema[0].dataType, items.schema["item_id"].dataType
     schema = StructType().add(key, kind).add("item_id", item_kind).add("score", "double").add("overlap", "double")
     item_arrow = to_arrow_type(item_kind)
-    indexed = items.select("item_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")])
-    passes = max(1, -(-indexed.count() // INDEX_ITEMS))
+    texts = [F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")]
+    indexed = items.select("item_id", *texts, F.xxhash64("item_id", "question", "answer").alias("item"))
+    terms = reliable_checkpoint(_item_terms(indexed))
+    found_in = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    n_items, n_words = terms.agg(F.count("length"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    passes = -(-n_words // index_words)
     results = []
     for k in range(passes):
         # Only one bounded share of the items is in memory at a time.
-        index = build_index(indexed.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == k).toArrow())
-        if index is None:
+        share = F.pmod("item", F.lit(passes)) == k
+        own = terms.where(share)
+        having_words = indexed.join(own.select("item").distinct(), "item", "left_semi").toArrow()
+        if not having_words.num_rows:
             continue
+        index = build_index(having_words, found_in.join(own.select("term").distinct(), "term", "left_semi").toArrow(), n_items, n_words / n_items)
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -3,9 +3,11 @@
 import base64
 import hashlib
 import json
+import math
 import os
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -181,6 +183,40 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert decontaminate.contaminated_documents(_docs(spark, docs), table.limit(0)).count() == 0
 
 
+def test_benchmark_scores_equal_plain_bm25_however_items_are_indexed(spark):
+    rng = random.Random(5)
+    # Few words, the first ones frequent, so that items share most of their terms.
+    text = lambda n: [f"w{int(300 * rng.random() ** 3)}" for _ in range(n)]
+    items = [text(rng.randint(8, 40)) for _ in range(150)]
+    docs = []
+    for k in range(120):
+        copy = list(items[k])
+        if k % 3 == 0:
+            copy[rng.randrange(len(copy))] = "changed"
+        docs.append(text(rng.randint(0, 200)) + copy + text(rng.randint(0, 200)))
+    n, mean = len(items), sum(map(len, items)) / len(items)
+    df = Counter(w for item in items for w in set(item))
+
+    def weight(word, item):
+        tf, norm = item.count(word), 1.2 * (0.25 + 0.75 * len(item) / mean)
+        return math.log(1 + (n - df[word] + 0.5) / (df[word] + 0.5)) * tf * 2.2 / (tf + norm)
+
+    runs = lambda words: {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    step, want = 64, {}
+    for d, doc in enumerate(docs):
+        for at in range(0, max(1, len(doc) - step), step):
+            passage = doc[at : at + 2 * step]
+            for i, item in enumerate(items):
+                score = sum(weight(w, item) for w in set(item) & set(passage)) / sum(weight(w, item) for w in set(item))
+                if score >= 0.6 and len(runs(item) & runs(passage)) >= 0.8 * len(runs(item)):
+                    want[d, i] = max(want.get((d, i), 0), round(score, 6))
+    table = spark.createDataFrame([(i, " ".join(item), "") for i, item in enumerate(items)], "item_id long, question string, answer string")
+    assert len(want) >= 80
+    for words in (1_000_000, 1_000):
+        found = decontaminate.contaminated_documents(_docs(spark, [" ".join(d) for d in docs]), table, index_words=words).collect()
+        assert {(r["doc_id"], r["item_id"]): round(r["score"], 6) for r in found} == want
+
+
 def test_a_changed_word_in_a_short_last_sentence_keeps_the_item_found(spark):
     body = " ".join(f"w{k}" for k in range(40))
     items = spark.createDataFrame([(1, f"{body}. It is blue.")], "item_id long, text string")
