@@ -10,9 +10,9 @@ compared without case and punctuation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +54,7 @@ class ItemIndex:
     block: np.ndarray
     block_best: np.ndarray
     common_most: np.ndarray  # per block, all left out terms of an item together
-    parts: list[list[np.ndarray]]  # words of question and answer, where there are any
+    parts: list[list[tuple[int, np.ndarray]]]  # shingle size and shingles of question and answer, where there are any
     longest: int
 
 
@@ -62,13 +62,9 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingles(Words(words, np.array([0, len(words)])), size)[0])
 
 
-def _overlap(parts: list[np.ndarray], passage: np.ndarray) -> float:
+def _overlap(parts: list[tuple[int, np.ndarray]], passage: Callable[[int], np.ndarray]) -> float:
     """The smaller share of shingles that a passage has of question and answer."""
-    shares = []
-    for part in parts:
-        size = min(SHINGLE, len(part))
-        shares.append(float(np.isin(_runs(part, size), _runs(passage, size)).mean()))
-    return min(shares)
+    return min(float(np.isin(runs, passage(size), assume_unique=True).mean()) for size, runs in parts)
 
 
 def _item_words(items: pa.Table | pa.RecordBatch) -> list[list[np.ndarray]]:
@@ -116,7 +112,7 @@ def build_index(items: pa.Table, found_in: pa.Table, n_items: int, mean_length:
         block=cell % n_blocks,
         block_best=np.maximum.reduceat(score[~common][by_cell], first),
         common_most=common_most,
-        parts=[[p for p in both if len(p)] for both in parts],
+        parts=[[(size := min(SHINGLE, len(p)), _runs(p, size)) for p in both if len(p)] for both in parts],
         longest=int(lengths.max()),
     )
 
@@ -165,6 +161,7 @@ def search(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float, flo
         here = slice(begin[p], min(begin[p] + 2 * step, first[text[p] + 1]))
         present = term[here][known[here]]
         own[present] = True
+        passage = cache(partial(_runs, h[here]))
         # Blocks close to each other are scored together.
         for near in np.split(blocks, np.flatnonzero(np.diff(blocks) > NEAR_BLOCKS) + 1):
             start = int(near[0]) * BLOCK_ITEMS
@@ -173,7 +170,7 @@ def search(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float, flo
             scores = np.add.reduceat(index.item_score[entries] * own[index.item_term[entries]], items[:-1] - items[0])
             for k in np.flatnonzero(scores >= THRESHOLD):
                 item = start + int(k)
-                overlap = _overlap(index.parts[item], h[here])
+                overlap = _overlap(index.parts[item], passage)
                 if overlap >= OVERLAP:
                     best[text[p], item] = max(best.get((text[p], item), (0.0, 0.0)), (float(scores[k]), overlap))
         own[present] = False
