@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.components import component_labels
@@ -26,6 +26,10 @@ from .words import hashed_words, mixed, shingles, slices
 
 # A shingle in more than this share of the texts is left out of the segments.
 FREQUENT = 0.002
+# Index entries that are matched at a time.
+BUCKET_ENTRIES = 500_000
+# Bytes of an entry that travel; the bucket stands for further bits.
+KEY_BYTES = 6
 # Shingles that one comparing task holds per part of a group.
 CELL_SHINGLES = 1_000_000
 
@@ -100,6 +104,19 @@ def segment_entries(values: np.ndarray, band: int, plan: Allocation, frequent: n
     return mixed(np.concatenate([sums[kept], lacking]) ^ mixed(names))
 
 
+def packed(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of 64-bit values, one after another."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    """All values of a binary column of ``packed`` values."""
+    data = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, width)
+    values = np.zeros((len(data), 8), dtype=np.uint8)
+    values[:, :width] = data
+    return values.view("<i8").ravel()
+
+
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     hashes, first = shingles(hashed_words(texts), words)
     for a, b in zip(first, first[1:]):
@@ -181,7 +198,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
 
 def _class_links(plain: DataFrame, measured: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between different sets, each under its first key: (node, n_links, component)."""
-    bands, plans = _plans(classes, percent)
+    bands, plans, expected = _plans(classes, percent)
+    buckets = max(1, expected // BUCKET_ENTRIES)
+    lowest, highest = classes.agg(F.min("first"), F.max("first")).first()
+    lowest, highest = lowest or 0, highest or 0
+    node_bytes = max(1, -(-(highest - lowest).bit_length() // 8))
     counts = measured.select(F.explode(F.arrays_zip("frequent", "times")).alias("s")).groupBy("s.frequent").agg(F.sum("s.times").alias("n"))
     # At most (2 * mean set size / FREQUENT) shingles pass, whatever the number of texts.
     counts = counts.where(F.col("n") >= FREQUENT / 2 * measured.count()).select("frequent").toArrow()
@@ -193,7 +214,9 @@ def _class_links(plain: DataFrame, measured: DataFrame, classes: DataFrame, word
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Index entries of every set. Sets of a batch that share an entry are
-        linked here, and only the first of them goes on to meet the others."""
+        linked here, and only the first of them goes on to meet the others.
+        Entries travel packed, one row per bucket: they are most of what this
+        join moves, and as rows of their own they would take twice the room."""
         bands, plans, common = shared.value
         for batch in batches:
             nodes, entries, owners = batch.column(0).to_numpy(), [np.zeros(0, np.uint64)], []
@@ -214,20 +237,32 @@ def _class_links(plain: DataFrame, measured: DataFrame, classes: DataFrame, word
             first[1:] = entry[1:] != entry[:-1]
             head = owner[np.flatnonzero(first)][np.cumsum(first) - 1] if len(entry) else owner
             pairs = np.unique(np.stack([owner, head], axis=1)[~first & (owner != head)], axis=0)
+            entry, owner = entry[first], owner[first]
+            bucket = ((entry >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            ends = [*starts[1:], len(entry)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([entry[first].view(np.int64), mixed(pairs.sum(axis=1).view(np.uint64)).view(np.int64)])),
-                    pa.array(np.concatenate([owner[first], pairs[:, 0]])),
-                    pa.concat_arrays([pa.nulls(int(first.sum()), pa.int64()), pa.array(pairs[:, 1])]),
+                    pa.array(bucket[starts], pa.int32()),
+                    pa.array([packed(entry[a:b], KEY_BYTES) for a, b in zip(starts, ends)], pa.binary()),
+                    pa.array([packed(owner[a:b] - lowest, node_bytes) for a, b in zip(starts, ends)], pa.binary()),
+                    pa.array([packed(p.ravel() - lowest, node_bytes) for p in np.array_split(pairs, max(1, len(starts)))][: len(starts)], pa.binary()),
                 ],
-                names=["entry", "node", "other"],
+                names=["bucket", "entries", "nodes", "pairs"],
             )
 
-    before = F.lag("node").over(Window.partitionBy("entry").orderBy("node"))
-    met = firsts.mapInArrow(index, "entry long, node long, other long").select(
-        F.col("node").alias("u"), F.coalesce("other", before).alias("v")
-    )
-    groups = component_labels(met.where(F.col("v").isNotNull()))
+    def meet(rows: pa.Table) -> pa.Table:
+        """Link the sets of a bucket that share an entry, each to the one before."""
+        entry, node = unpacked(rows["entries"], KEY_BYTES), unpacked(rows["nodes"], node_bytes)
+        order = np.lexsort([node, entry])
+        entry, node = entry[order], node[order]
+        same = np.flatnonzero((entry[1:] == entry[:-1]) & (node[1:] != node[:-1]))
+        met = np.stack([node[same], node[same + 1]], axis=1)
+        met = np.unique(np.concatenate([met, unpacked(rows["pairs"], node_bytes).reshape(-1, 2)]), axis=0) + lowest
+        return pa.table({"u": met[:, 0], "v": met[:, 1]})
+
+    met = firsts.mapInArrow(index, "bucket int, entries binary, nodes binary, pairs binary")
+    groups = component_labels(met.groupBy("bucket").applyInArrow(meet, "u long, v long"))
     groups = groups.join(classes.select(F.col("first").alias("node"), "copies"), "node")
     groups = reliable_checkpoint(groups.groupBy("node").agg(F.first("component").alias("group"), F.max("copies").alias("copies")))
 
@@ -259,17 +294,20 @@ def _class_links(plain: DataFrame, measured: DataFrame, classes: DataFrame, word
     return links_in_groups(members, compare, CELL_SHINGLES)
 
 
-def _plans(classes: DataFrame, percent: int) -> tuple[np.ndarray, list[Allocation]]:
-    """The size bands and the allocation of each, from the number of sets by size."""
+def _plans(classes: DataFrame, percent: int) -> tuple[np.ndarray, list[Allocation], int]:
+    """The size bands, the allocation of each and about how many index entries
+    they make in all, from the number of sets by size."""
     step = 8  # per doubling of the size, so there are few rows however large the sets are
     sizes = classes.groupBy(F.floor(F.log2("n_shingles") * step).alias("k")).agg(
         F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("largest")
     )
     rows = sizes.collect()
     bands = size_bands(max([1, *(r["largest"] for r in rows)]), percent)
-    plans = []
+    plans, entries = [], 0
     for low, after in zip(bands, bands[1:]):
         reach = after * 100 / percent
         sets = sum(r["n"] for r in rows if 2 ** ((r["k"] + 1) / step) > low and 2 ** (r["k"] / step) <= reach)
-        plans.append(allocate(low, (100 - percent) * (after - 1) // percent, max(1, sets)))
-    return np.array(bands), plans
+        plan = allocate(low, (100 - percent) * (after - 1) // percent, max(1, sets))
+        plans.append(plan)
+        entries += sets * (plan.same + plan.near * (1 + after // (plan.same + plan.near)))
+    return np.array(bands), plans, entries

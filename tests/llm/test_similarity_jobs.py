@@ -133,3 +133,27 @@ def test_legacy_archives_become_warc_records(spark, tmp_path):
     assert {k: r["record_type"] for k, r in records.items()} == {8: "response", 9: "revisit", **{k: "response" for k in (21, 22, 31, 32)}}
     assert records[9]["refers_to"] == records[8]["record_id"] and records[9]["payload_bytes"] == len(body)
     assert records[8]["url"] == "http://x.test/a b" and records[8]["captured_at"] == "2020-01-02T03:04:05Z"
+
+
+def test_index_entries_travel_packed_and_meet_in_any_number_of_buckets(spark, monkeypatch):
+    import random
+
+    import numpy as np
+    import pyarrow as pa
+
+    from linelens.llm import shingle_join
+
+    values = np.array([3, 2**40 + 5, 0], dtype=np.uint64)
+    data = shingle_join.packed(values, shingle_join.KEY_BYTES)
+    assert len(data) == 3 * shingle_join.KEY_BYTES < 3 * 8
+    assert shingle_join.unpacked(pa.chunked_array([[data, data[:6]]]), 6).tolist() == [*values.tolist(), 3]
+
+    rng = random.Random(4)
+    texts = [[str(rng.randrange(10**6)) for _ in range(60)] for _ in range(20)]
+    texts += [words[:-1] + ["end"] for words in texts[:10]]  # near copies made for the test
+    docs = spark.createDataFrame([(n - 5, " ".join(words)) for n, words in enumerate(texts)], "doc_id long, text string")
+    want = [(n - 5, n - 5 if n < 20 else n - 25) for n in range(30)]
+    for entries in (100, 10**9):
+        monkeypatch.setattr(shingle_join, "BUCKET_ENTRIES", entries)
+        found = shingle_join.similar_documents(docs.repartition(3)).select("doc_id", "component_id")
+        assert sorted(tuple(r) for r in found.collect()) == want
