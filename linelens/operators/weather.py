@@ -219,13 +219,15 @@ def weather_gap_fill(records: DataFrame, short_gap_days: int = 7) -> DataFrame:
     shifts = daily.groupBy("day").agg(
         F.avg(F.col("t_max") - F.col("usual_max")).alias("shift_max"), F.avg(F.col("t_min") - F.col("usual_min")).alias("shift_min")
     )
-    by_day = Window.partitionBy("station_id").orderBy("day")
-    before, after = by_day.rowsBetween(Window.unboundedPreceding, -1), by_day.rowsBetween(1, Window.unboundedFollowing)
+    station = Window.partitionBy("station_id")
+    # Later days are the ones before in falling order: a frame that grows takes one
+    # step per day, while one that ends at the last day is gone through again for each.
+    before, after = (station.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("day"), F.desc("day")))
 
     def filled(tag: str):
         value = F.col(f"t_{tag}")
         known = F.when(value.isNotNull(), F.struct("day", value.alias("value")))
-        earlier, later = F.last(known, ignorenulls=True).over(before), F.first(known, ignorenulls=True).over(after)
+        earlier, later = F.last(known, ignorenulls=True).over(before), F.last(known, ignorenulls=True).over(after)
         gap, since = F.datediff(later["day"], earlier["day"]), F.datediff("day", earlier["day"])
         between = earlier["value"] + (later["value"] - earlier["value"]) * since / gap
         nearest = F.when(later.isNull() | (since <= gap - since), earlier["value"]).otherwise(later["value"])

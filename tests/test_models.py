@@ -134,3 +134,11 @@ def test_steady_calls_forecast_the_same_volume(spark):
         assert len(rows) == 168
         assert rows[0]["hour_start"] == dt.datetime(2026, 1, 5) + dt.timedelta(weeks=weeks)
         assert all(abs(r["forecast_calls"] - 10) < 1e-9 for r in rows)
+
+
+def test_gap_fill_goes_through_a_station_once(spark):
+    from linelens.operators.weather import weather_gap_fill
+
+    records = spark.createDataFrame([("a", "20250701", 1.0, None)], "station_id string, obs_date string, t_max double, t_min double")
+    # A frame up to the last day is gone through again for every day.
+    assert "unboundedfollowing" not in weather_gap_fill(records)._jdf.queryExecution().toString().lower()
