@@ -7,6 +7,11 @@ scoring run distributed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.frames import attach_totals, number_lines
 from ..functions.rules import utc_date, utc_hour_of_day, utc_hour_start, whole_minutes
-from ..session import reliable_checkpoint
+from ..session import reliable_checkpoint, stored
 
 # ------------------------------------------------------------ skip model
 
@@ -197,38 +202,91 @@ def recommend_tracks(plays: DataFrame, per_user: int = 10, rank: int = 16, seed:
         coldStartStrategy="drop",
     )
     model = als.fit(data)
-    heard = data.select("user", "item")
-    heard_count = heard.groupBy("user").agg(F.count(F.lit(1)).alias("h"))
-    n_items = track_ids.count()
-    ordered = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    done = None
-    # Ask each user for k candidates; users left with fewer than per_user
-    # unheard tracks (they have heard most of their top k) ask again with 4k,
-    # until every user is served or k covers the whole catalogue. The answer
-    # is exact and no user is asked for more candidates than it needs.
-    pending = heard_count.select("user")
-    k = per_user + 40
-    while True:
-        recs = model.recommendForUserSubset(pending, min(k, n_items)).select(
-            "user", F.explode("recommendations").alias("rec")
-        )
-        fresh = recs.select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")).join(
-            heard, ["user", "item"], "left_anti"
-        )
-        top = reliable_checkpoint(
-            fresh.withColumn("rank", F.row_number().over(ordered).cast("int")).where(F.col("rank") <= per_user)
-        )
-        counts = top.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-        complete = counts.where(F.col("n") >= per_user).select("user")
-        if k >= n_items:
-            complete = pending
-        served = top.join(complete, "user", "left_semi")
-        done = served if done is None else done.unionByName(served)
-        pending = reliable_checkpoint(pending.join(complete, "user", "left_anti"))
-        if k >= n_items or pending.limit(1).count() == 0:
+    best = best_unheard(model.userFactors, model.itemFactors, data.select("user", "item"), per_user)
+    found = best.select("user", F.posexplode(F.arrays_zip("items", "scores")).alias("at", "rec"))
+    recs = found.select("user", (F.col("at") + 1).alias("rank"), F.col("rec.items").alias("item"), F.col("rec.scores").alias("score"))
+    return recs.join(track_ids, "item").select(F.col("user").alias("user_id"), "rank", "track_id", "score")
+
+
+def best_unheard(users: DataFrame, items: DataFrame, heard: DataFrame, per_user: int, slice_items: int = 50_000) -> DataFrame:
+    """The ``per_user`` items of each user with the highest products of factors,
+    without those in ``heard`` (user, item): (user, items, scores).
+
+    ``users`` and ``items`` hold (id, features). A product is at most the product
+    of both lengths, so items are gone through from the longest on, and a user is
+    done once no later item can be among their best. The answer is exact. Items
+    travel in slices of ``slice_items``; later slices meet only the users who
+    still need them.
+    """
+    spark = users.sparkSession
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    ordered = number_lines(items.withColumn("length", length).orderBy(F.desc("length"), "id")).withColumn("at", (F.col("line_no") - 1).cast("int"))
+    n_items = ordered.count()
+    lists = heard.join(ordered.select(F.col("id").alias("item"), "at"), "item").groupBy("user").agg(F.sort_array(F.collect_list("at")).alias("heard"))
+    pending, _ = stored(
+        users.select(F.col("id").alias("user"), "features").join(lists, "user").select(
+            "*", F.array().cast("array<int>").alias("items"), F.array().cast("array<float>").alias("scores")
+        ),
+        "listeners",
+    )
+    answers = []
+    for start in range(0, n_items, slice_items):
+        part = ordered.where(F.col("at").between(start, start + slice_items)).orderBy("at").select("id", "features", "length").toArrow()
+        factors = np.array(part["features"].to_pylist(), dtype=np.float32)
+        shared = spark.sparkContext.broadcast((part["id"].to_numpy(), factors, part["length"].to_numpy()))
+
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, start=start) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, len(batch), 1024):
+                    yield _search(batch.slice(at, 1024), *shared.value, start, slice_items, per_user)
+
+        found, _ = stored(pending.mapInArrow(search, "user int, items array<int>, scores array<float>, done boolean"), "best-items")
+        answers.append(found.where("done").drop("done"))
+        open_users = found.where(~F.col("done")).drop("done")
+        if open_users.isEmpty():
+            break
+        pending, _ = stored(pending.select("user", "features", "heard").join(open_users, "user"), "listeners")
+    return reduce(DataFrame.unionByName, answers)
+
+
+def _search(users: pa.RecordBatch, ids, factors, lengths, start: int, slice_items: int, per_user: int, step: int = 2048) -> pa.RecordBatch:
+    """Go on with some users through one slice of items, until it ends or none of
+    its items can be among their best. The row after the slice, if there is one,
+    tells how long later items are."""
+    own = np.array(users.column("features").to_pylist(), dtype=np.float32)
+    reach = np.linalg.norm(own.astype(np.float64), axis=1) * (1 + 1e-5)  # scores are rounded
+    n = len(own)
+    scores, items = np.full((n, per_user), -np.inf, dtype=np.float32), np.full((n, per_user), -1, dtype=np.int64)
+    for i, (known, values) in enumerate(zip(users.column("items").to_pylist(), users.column("scores").to_pylist())):
+        items[i, : len(known)], scores[i, : len(known)] = known, values
+    lists = users.column("heard")
+    heard, owner = lists.flatten().to_numpy() - start, np.repeat(np.arange(n), lists.value_lengths().to_numpy())
+    inside = (heard >= 0) & (heard < slice_items)
+    order = np.argsort(heard[inside], kind="stable")
+    heard, owner = heard[inside][order], owner[inside][order]
+    size = min(slice_items, len(ids))
+    for at in range(0, size, step):
+        to = min(at + step, size)
+        rows = np.flatnonzero(scores[:, -1] <= reach * lengths[at])
+        if not len(rows):
             break
-        k *= 4
-    return done.join(track_ids, "item").select(F.col("user").alias("user_id"), "rank", "track_id", "score")
+        place = np.full(n, -1)
+        place[rows] = np.arange(len(rows))
+        offers = own[rows] @ factors[at:to].T
+        a, b = np.searchsorted(heard, [at, to])
+        row = place[owner[a:b]]
+        offers[row[row >= 0], heard[a:b][row >= 0] - at] = -np.inf
+        offers = np.concatenate([scores[rows], offers], axis=1)
+        names = np.concatenate([items[rows], np.broadcast_to(ids[at:to], (len(rows), to - at))], axis=1)
+        best = np.argpartition(-offers, per_user - 1, axis=1)[:, :per_user]
+        offers, names = np.take_along_axis(offers, best, axis=1), np.take_along_axis(names, best, axis=1)
+        order = np.lexsort([names, -offers], axis=1)
+        scores[rows], items[rows] = np.take_along_axis(offers, order, axis=1), np.take_along_axis(names, order, axis=1)
+    done = np.full(n, True) if len(ids) <= slice_items else scores[:, -1] > reach * lengths[slice_items]
+    there = np.isfinite(scores)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(there.sum(axis=1))]), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x[there], t)) for x, t in ((items, pa.int32()), (scores, pa.float32()))]
+    return pa.RecordBatch.from_arrays([users.column("user"), *lists, pa.array(done)], names=["user", "items", "scores", "done"])
 
 
 # --------------------------------------------------------------- clusters

@@ -142,3 +142,20 @@ def test_gap_fill_goes_through_a_station_once(spark):
     records = spark.createDataFrame([("a", "20250701", 1.0, None)], "station_id string, obs_date string, t_max double, t_min double")
     # A frame up to the last day is gone through again for every day.
     assert "unboundedfollowing" not in weather_gap_fill(records)._jdf.queryExecution().toString().lower()
+
+
+def test_best_unheard_items_match_all_products(spark):
+    import numpy as np
+
+    from linelens.operators.models import best_unheard
+
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(30, 4)), rng.normal(size=(200, 4)) * rng.exponential(size=(200, 1))
+    heard = {(u, i) for u in range(30) for i in rng.choice(200, size=195 if u == 7 else 20, replace=False)}
+    frame = lambda x: spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "id int, features array<float>")
+    pairs = spark.createDataFrame([(int(u), int(i)) for u, i in heard], "user int, item int")
+    for slice_items in (50, 1000):
+        got = {r["user"]: r["items"] for r in best_unheard(frame(users), frame(items), pairs, 10, slice_items).collect()}
+        for u in range(30):
+            left = [i for i in np.argsort(-(items @ users[u])) if (u, i) not in heard]
+            assert got[u] == left[:10]
