@@ -209,3 +209,21 @@ def test_medians_of_large_tied_and_small_groups(spark):
     df = spark.createDataFrame(rows, "dept_id string, salary double").repartition(5)
     got = dict(map(tuple, exact_median(df, "dept_id", "salary").collect()))
     assert {k: v for k, v in got.items() if k} == {k: median(v) for k, v in groups.items()}
+
+
+def test_co_listening_pairs_are_the_same_over_many_parts(spark):
+    import random
+    from collections import Counter
+    from itertools import combinations
+
+    rng = random.Random(3)
+    heard = {(str(rng.randrange(40)), rng.randrange(30)) for _ in range(600)}
+    plays = spark.createDataFrame(sorted(heard), "track_id string, user_id int")
+    sizes = Counter(track for track, _ in heard)
+    common = Counter(
+        pair for user in range(30) for pair in combinations(sorted(track for track, who in heard if who == user), 2)
+    )
+    want = [(a, b, n, n / (sizes[a] + sizes[b] - n)) for (a, b), n in sorted(common.items()) if n >= 5]
+    for part_listeners in (60, 10_000):
+        got = sorted(tuple(r) for r in music.track_co_listening_pairs(plays, part_listeners=part_listeners).collect())
+        assert got == want
