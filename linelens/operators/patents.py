@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.components import component_labels
 from ..functions.frames import attach_totals, number_lines, split_join
 from ..functions.reach import BLOCK_EDGES, circle_groups, highest_reachable
-from ..session import reliable_checkpoint, stored
+from ..session import reliable_checkpoint, remove_stored, scratch_path, stored
 
 
 def patent_pair_count(pairs: DataFrame) -> DataFrame:
@@ -112,11 +112,6 @@ def patent_two_hop_reach(pairs: DataFrame) -> DataFrame:
     return one.join(both, "a").select(F.col("a").alias("patent_id"), "reach_1", "reach_2")
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage through the session's reliable checkpoint folder."""
-    return reliable_checkpoint(df)
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node (string order) of its
     undirected connected component: (node, component)."""
@@ -142,51 +137,47 @@ def pagerank(
     """PageRank over distinct directed edges, dangling mass spread evenly:
     r(v) = (1-d)/N + d * (sum over u->v of r(u)/outdeg(u) + dangling/N).
 
-    Power iteration over an (src, dst, weight) edge table. Each round is one
-    join of the edges with the current ranks and one aggregation per node
-    (contributions and a zero row per node are summed together, so nodes
-    without in-edges need no extra join); the dangling mass is a one-row
-    aggregate. Ranks are checkpointed every round and the L1 change is
-    checked every ``check_every`` rounds until it falls below ``tolerance``;
-    the remaining error is then below tolerance * d / (1 - d) in L1. Ranks
-    that have not settled after ``max_iterations`` raise an error.
+    The terms that are the same for all nodes only scale the ranks, so the
+    sum x = 1 + dP1 + (dP)^2 1 + ... is taken and then scaled to 1. Each
+    round passes the last term on along the edges. Only nodes at the end of a
+    long enough path still get something, and they never become more, so
+    edges that nothing passes any more are dropped; where few citations lie on
+    circles or lead on from them, most rounds touch a small part of the graph.
+
+    Every ``check_every`` rounds the last term's share of the sum is compared
+    with ``tolerance``; the remaining error is then below tolerance * d / (1 - d)
+    in L1. Ranks that have not settled after ``max_iterations`` raise an error.
     """
-    n_nodes = nodes.count()
-    if n_nodes == 0:
+    if nodes.isEmpty():
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
+    spark = nodes.sparkSession
+    folder = scratch_path(spark, "rank-terms")
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = _checkpointed(edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    state = _checkpointed(
-        nodes.join(out_deg.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.col("deg").isNull().alias("dangling"), F.lit(1.0 / n_nodes).alias("rank")
-        )
-    )
-    base = (1.0 - damping) / n_nodes
+    open_edges, edges_path = stored(edges.join(out_deg, "src").select("src", "dst", (damping / F.col("deg")).alias("w")), "weighted-citations")
+
+    def kept(term: DataFrame, number: int) -> DataFrame:
+        term.write.parquet(f"{folder}/term={number}")
+        return spark.read.schema(term.schema).parquet(f"{folder}/term={number}")
+
+    term = kept(nodes.select("node", F.lit(1.0).alias("amount")), 0)
+    reached = n_nodes = term.count()
     for iteration in range(1, max_iterations + 1):
-        dangling = state.where(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        contrib = weighted.join(state.select(F.col("node").alias("src"), "rank"), "src").select(
-            F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("dangling"), (F.col("rank") * F.col("w")).alias("c")
-        )
-        own = state.select("node", "dangling", F.lit(0.0).alias("c"))
-        summed = contrib.unionByName(own).groupBy("node").agg(F.sum("c").alias("c"), F.max("dangling").alias("dangling"))
-        # The new ranks read the old ones twice, so they are checkpointed
-        # every round to keep the plan from doubling each time.
-        updated = _checkpointed(
-            attach_totals(summed, dangling).select(
-                "node",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * (F.col("c") + F.col("dm") / n_nodes)).alias("rank"),
-            )
-        )
-        previous, state = state, updated
-        if iteration % check_every == 0:
-            delta = (
-                state.join(previous.select("node", F.col("rank").alias("old")), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
-                .first()["d"]
-            )
-            if delta is not None and delta < tolerance:
-                return state.select("node", "rank")
+        sources = term.withColumnRenamed("node", "src")
+        passed = open_edges.join(sources.hint("merge"), "src").groupBy(F.col("dst").alias("node"))
+        term = kept(passed.agg(F.sum(F.col("amount") * F.col("w")).alias("amount")), iteration)
+        now = term.count()
+        if now < 0.8 * reached:
+            last, reached = edges_path, now
+            sources = term.select(F.col("node").alias("src"))
+            open_edges, edges_path = stored(open_edges.join(sources.hint("merge"), "src", "left_semi"), "weighted-citations")
+            remove_stored(spark, last)
+        if now == 0 or (iteration % check_every == 0 and term.agg(F.sum("amount")).first()[0] < tolerance * n_nodes):
+            terms = spark.read.schema(term.schema).parquet(folder)
+            sums = reliable_checkpoint(terms.groupBy("node").agg(F.sum("amount").alias("amount")))
+            for done in (folder, edges_path):
+                remove_stored(spark, done)
+            total = sums.agg(F.sum("amount").alias("total"))
+            return attach_totals(sums, total).select("node", (F.col("amount") / F.col("total")).alias("rank"))
     raise RuntimeError(f"ranks still changed by more than {tolerance} after {max_iterations} iterations")
 
 

@@ -161,3 +161,15 @@ def test_citation_depth_is_the_same_over_many_blocks(spark):
     got = {r["patent"]: r["depth"] for r in patent_citation_depth(frame, block_edges=3).collect()}
     assert got == _longest_chains(pairs)
     assert patent_citation_depth(frame.limit(0)).count() == 0
+
+
+def test_ranks_settle_once_nothing_is_passed_on(spark):
+    """Without circles, a citation's weight ends where its chain does."""
+    edges = [(f"n{k}", f"n{k + 1}") for k in range(5)] + [("x", "n3")]
+    nodes = sorted({n for edge in edges for n in edge})
+    ranks = patents.pagerank(
+        spark.createDataFrame([(n,) for n in nodes], "node string"), spark.createDataFrame(edges, "src string, dst string"), max_iterations=7
+    )
+    want = _exact_pagerank(nodes, edges)
+    got = {r["node"]: r["rank"] for r in ranks.collect()}
+    assert set(got) == set(want) and all(abs(got[n] - want[n]) < 1e-12 for n in nodes)
