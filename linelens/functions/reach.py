@@ -19,6 +19,12 @@ from ..session import remove_stored, stored
 BLOCK_EDGES = 2_000_000
 
 
+def _shuffled(nodes: DataFrame) -> DataFrame:
+    """``nodes`` for a join that never collects them: a table of numbers is small as a
+    file but several times as large once broadcast, and these joins come in every round."""
+    return nodes.hint("merge")
+
+
 def _settle(edges: pd.DataFrame) -> pd.DataFrame:
     """Raise the values of one block's nodes until none of its edges can raise
     another, and return those that rose. Only edges into nodes that have just
@@ -57,7 +63,7 @@ def highest_reachable(edges: DataFrame, values: DataFrame, block_edges: int = BL
     dealt = edges.withColumn("block", F.pmod(F.xxhash64("src", "dst"), F.lit(blocks)).cast("int"))
     current, path = stored(values, "node-values")
     while True:
-        sides = dealt.join(current.toDF("src", "src_value"), "src").join(current.toDF("dst", "dst_value"), "dst")
+        sides = dealt.join(_shuffled(current.toDF("src", "src_value")), "src").join(_shuffled(current.toDF("dst", "dst_value")), "dst")
         found = sides.groupBy("block").applyInPandas(lambda rows: _settle(rows), "node long, value long")
         risen, found_path = stored(found, "risen-values")
         any_rose = not risen.isEmpty()
@@ -89,12 +95,14 @@ def circle_groups(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame
         forward = left.withColumn("gain", F.lit(0).cast("long"))
         down, down_path = highest_reachable(forward, own, block_edges)
         up, up_path = highest_reachable(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "gain"), own, block_edges)
-        both, both_path = stored(down.toDF("node", "down").join(up.toDF("node", "up"), "node"), "reach")
+        both, both_path = stored(down.toDF("node", "down").join(_shuffled(up.toDF("node", "up")), "node"), "reach")
         groups.append(both.where(F.col("down") == F.col("up")).select("node", F.col("down").alias("circle")))
         unsettled = both.where(F.col("down") != F.col("up"))
         last = path
         left, path = stored(
-            left.join(unsettled.toDF("src", "down", "up"), "src").join(unsettled.toDF("dst", "down", "up"), ["dst", "down", "up"]).select("src", "dst"),
+            left.join(_shuffled(unsettled.toDF("src", "down", "up")), "src")
+            .join(_shuffled(unsettled.toDF("dst", "down", "up")), ["dst", "down", "up"])
+            .select("src", "dst"),
             "open-edges",
         )
         for done in (last, down_path, up_path):

@@ -173,3 +173,19 @@ def test_ranks_settle_once_nothing_is_passed_on(spark):
     want = _exact_pagerank(nodes, edges)
     got = {r["node"]: r["rank"] for r in ranks.collect()}
     assert set(got) == set(want) and all(abs(got[n] - want[n]) < 1e-12 for n in nodes)
+
+
+def test_values_along_edges_are_never_broadcast(spark, monkeypatch):
+    from linelens.functions import reach
+
+    plans, plain = [], reach.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return plain(df, name)
+
+    monkeypatch.setattr(reach, "stored", noted)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    circles = {r["node"]: r["circle"] for r in reach.circle_groups(edges).collect()}
+    assert [circles[n] for n in (1, 2, 3)] == [3, 3, 3]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
