@@ -38,8 +38,7 @@ class TrackMetricsStore:
     - ``kind = 'M'`` rows: the whole metrics table after the commit, and
     - ``kind = 'P'`` rows: the (track_id, user_id) pairs first seen in the
       commit, so later commits count only new listeners. They are sorted by
-      ``bucket``, a hash of the user, and a commit reads earlier pairs of its own
-      users' buckets only;
+      ``bucket``, a hash of the user, so that only the pairs of some users can be read;
     - ``kind = 'L'`` rows: the lines merged, by landing day. Lines that land on a
       day after it was merged are told by them and merged in a commit of their
       own, ``through=<last day>.<number>``.
@@ -92,31 +91,36 @@ class TrackMetricsStore:
             pairs = pairs.where(F.col("bucket").isin(buckets))
         return pairs.select("track_id", "user_id")
 
-    def apply(self, day: str, plays: DataFrame, buckets: list[int] | None = None) -> bool:
+    def new_listeners(self, pairs: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+        """Those (track_id, user_id) of ``pairs`` that no commit has stored yet, each
+        once, with the first ``day`` they have if there is one. ``buckets`` names
+        the pairs' listener buckets if they are known."""
+        day = F.col("day") if "day" in pairs.columns else F.lit(None).cast("string")
+        pairs = pairs.select("track_id", "user_id", day.alias("day"), F.lit(1).alias("_new"))
+        earlier = self._earlier_listeners(buckets)
+        if earlier is not None:
+            # A union plus one aggregation instead of a join.
+            pairs = pairs.unionByName(earlier.select("*", F.lit(None).cast("string").alias("day"), F.lit(0).alias("_new")))
+        firsts = pairs.groupBy("track_id", "user_id").agg(F.min("day").alias("day"), F.min("_new").alias("_new"))
+        return firsts.where(F.col("_new") == 1).drop("_new")
+
+    def apply(self, day: str, plays: DataFrame, new_pairs: DataFrame | None = None) -> bool:
         """Merge the valid plays (``ingest_plays`` output) of every pending
-        batch up to ``day``; False when ``day`` was already applied. ``buckets``
-        names the plays' listener buckets if they are known."""
+        batch up to ``day``; False when ``day`` was already applied. ``new_pairs``
+        holds the plays' ``new_listeners`` if they are known."""
         last = self.applied_through()
         if last is not None and day <= last:
             return False
-        return self._commit(day, plays if "day" in plays.columns else plays.withColumn("day", F.lit(day)), buckets)
+        return self._commit(day, plays if "day" in plays.columns else plays.withColumn("day", F.lit(day)), new_pairs)
 
-    def apply_late(self, plays: DataFrame, buckets: list[int] | None = None) -> bool:
+    def apply_late(self, plays: DataFrame, new_pairs: DataFrame | None = None) -> bool:
         """Merge plays (with their landing ``day``) of days merged earlier."""
         last = self._commits()[-1]
         number = int(last[11:] or 0) + 1
-        return self._commit(f"{last[:10]}.{number:06d}", plays, buckets)
+        return self._commit(f"{last[:10]}.{number:06d}", plays, new_pairs)
 
-    def _commit(self, name: str, plays: DataFrame, buckets: list[int] | None) -> bool:
-        # New listener pairs: pairs of this commit not seen in earlier ones.
-        # Both merges are a union plus one aggregation instead of joins.
-        pairs = plays.select("track_id", "user_id", F.lit(1).alias("_new"))
-        earlier = self._earlier_listeners(buckets)
-        if earlier is not None:
-            pairs = pairs.unionByName(earlier.withColumn("_new", F.lit(0)))
-        new_pairs = (
-            pairs.groupBy("track_id", "user_id").agg(F.min("_new").alias("_new")).where(F.col("_new") == 1).drop("_new")
-        )
+    def _commit(self, name: str, plays: DataFrame, new_pairs: DataFrame | None) -> bool:
+        new_pairs = (self.new_listeners(plays) if new_pairs is None else new_pairs).select("track_id", "user_id")
         zero = F.lit(0).cast("long")
         one = F.lit(1).cast("long")
         rows = (
@@ -172,9 +176,10 @@ def merge_daily_batches(store: TrackMetricsStore, lines: DataFrame, days_per_com
     """Apply every pending landing day of ``lines`` in day order, committing
     ``days_per_commit`` consecutive days at a time; returns the final table.
 
-    The lines that aren't merged yet are parsed once and staged by day, so each
-    commit reads only its own days. Lines that landed on days merged earlier come
-    first, in one commit.
+    The lines that aren't merged yet are parsed once and staged by day, and so are
+    the listeners that are new on each day, found in one pass for all days. So a
+    commit reads only its own days, however many came before. Lines that landed on
+    days merged earlier come first, in one commit.
     """
     spark = store.spark
     last = store.applied_through()
@@ -193,10 +198,15 @@ def merge_daily_batches(store: TrackMetricsStore, lines: DataFrame, days_per_com
     if not pending:
         return store.current()
     staged = spark.read.parquet(staged_path).withColumn("day", F.col("day").cast("string"))
-    touched = {r["day"]: r["buckets"] for r in staged.groupBy("day").agg(F.collect_set(listener_bucket()).alias("buckets")).collect()}
+    buckets = None
+    if last is not None:
+        buckets = [r["bucket"] for r in staged.select(listener_bucket().alias("bucket")).distinct().collect()]
+    listeners_path = scratch_path(spark, "new-listeners-by-day")
+    store.new_listeners(staged, buckets).hint("rebalance", "day").write.partitionBy("day").parquet(listeners_path)
+    listeners = spark.read.schema("track_id string, user_id int, day string").parquet(listeners_path)
 
-    def part(days: list[str]) -> tuple[DataFrame, list[int]]:
-        return staged.where(F.col("day").isin(days)), sorted(set().union(*(touched[day] for day in days)))
+    def part(days: list[str]) -> tuple[DataFrame, DataFrame]:
+        return staged.where(F.col("day").isin(days)), listeners.where(F.col("day").isin(days))
 
     late = [day for day in pending if last is not None and day <= last]
     if late:

@@ -150,3 +150,15 @@ def test_lines_that_land_on_a_merged_day_are_merged_later(spark, tmp_path):
         assert got == want
     assert store.applied_through() == "2026-01-03"
     assert len(os.listdir(tmp_path / "late" / "state")) == 5
+
+
+def test_a_commit_does_not_read_the_days_before(spark, tmp_path, monkeypatch):
+    from rows import landing
+
+    t = dt.datetime(2026, 1, 1, 5)
+    lines = landing(spark, [(n, None, None, t + dt.timedelta(days=n), f"{n % 2},7,0,0,0") for n in range(4)])
+    store, reads = incremental.TrackMetricsStore(spark, str(tmp_path / "days")), []
+    plain = store._earlier_listeners
+    monkeypatch.setattr(store, "_earlier_listeners", lambda buckets: reads.append(buckets) or plain(buckets))
+    assert [tuple(r) for r in incremental.merge_daily_batches(store, lines).collect()] == [("7", 4, 2, 0, 0, 0)]
+    assert len(store._commits()) == 4 and len(reads) == 1
