@@ -163,44 +163,58 @@ class FragmentEncoder:
 _worker_encoder: dict[str, FragmentEncoder] = {}
 
 
-def _mapped(df: DataFrame, tokenizer_file: str, column: str, into: str, kind: str, method: str) -> DataFrame:
-    """``df`` with ``column`` replaced by ``into``, the result of an encoder method."""
+def _mapped(df: DataFrame, tokenizer_file: str, column: str, steps: list[tuple[str, str, str]]) -> DataFrame:
+    """``df`` with ``column`` replaced by the results of encoder methods.
+
+    ``steps`` has the name, type and method of each new column; the first
+    method reads ``column`` and every other one the result before it. All
+    steps run in one Python worker: steps of their own would each keep another
+    worker, with another copy of the vocabulary, for every running task.
+    """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     checked(definition)  # an unsupported tokenizer fails here, not in a task
     name = hashlib.sha256(definition.encode()).hexdigest()
     shared = df.sparkSession.sparkContext.broadcast(definition)
-    arrow = {"binary": pa.binary(), "string": pa.string()}[kind]
-    kept = [c for c in df.columns if c not in (column, into)]
+    arrow = {"binary": pa.binary(), "string": pa.string()}
+    added = [into for into, _, _ in steps]
+    kept = [c for c in df.columns if c not in (column, *added)]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _worker_encoder:
             _worker_encoder.clear()
             _worker_encoder[name] = FragmentEncoder(shared.value)
         encoder = _worker_encoder[name]
-        convert = getattr(encoder, method)
         for batch in batches:
-            for part in slices(batch, column) if kind == "binary" else (batch.slice(k, 500) for k in range(0, len(batch), 500)):
-                done = [None if x is None else convert(x) for x in part.column(column).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [pa.array(done, arrow)], names=[*kept, into])
+            for part in slices(batch, column) if steps[0][2] == "encode" else (batch.slice(k, 500) for k in range(0, len(batch), 500)):
+                done, results = part.column(column).to_pylist(), []
+                for _, kind, method in steps:
+                    convert = getattr(encoder, method)
+                    done = [None if x is None else convert(x) for x in done]
+                    results.append(pa.array(done, arrow[kind]))
+                yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + results, names=[*kept, *added])
         encoder.forget()  # an idle worker keeps only the vocabulary
 
-    schema = StructType([f for f in df.schema if f.name in kept]).add(into, kind)
+    schema = StructType([f for f in df.schema if f.name in kept])
+    for into, kind, _ in steps:
+        schema = schema.add(into, kind)
     return df.select(*[f"`{c}`" for c in kept], f"`{column}`").mapInArrow(apply, schema)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Replace the ``text`` column by ``ids``: the token ids of the whole text,
     packed as little-endian unsigned 32-bit integers, without begin or end
     tokens. A null text stays null, an empty one gives no ids; all other
-    columns stay as they are."""
-    return _mapped(docs, tokenizer_file, text, ids, "binary", "encode")
+    columns stay as they are. ``decoded`` names a further column for the text
+    that the ids decode to, as ``decode_ids`` gives it."""
+    steps = [(ids, "binary", "encode")] + ([(decoded, "string", "decode")] if decoded else [])
+    return _mapped(docs, tokenizer_file, text, steps)
 
 
 def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """Replace packed ``ids`` by the ``text`` they decode to, special tokens
     included. Null stays null; all other columns stay as they are."""
-    return _mapped(docs, tokenizer_file, ids, text, "string", "decode")
+    return _mapped(docs, tokenizer_file, ids, [(text, "string", "decode")])
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,7 +223,6 @@ def round_trip(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text:
     A null text counts as empty; null and repeated keys are carried through.
     """
     plain = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("text"))
-    coded = encode_texts(plain, tokenizer_file).select(key, F.col("ids"), F.col("ids").alias("_again"))
-    return decode_ids(coded, tokenizer_file, ids="_again", text="decoded").select(
+    return encode_texts(plain, tokenizer_file, decoded="decoded").select(
         key, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "decoded"
     )

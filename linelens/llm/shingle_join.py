@@ -10,7 +10,7 @@ compared exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ from .words import hashed_words, mixed, shingles, slices
 FREQUENT = 0.002
 # Index entries that are matched at a time.
 BUCKET_ENTRIES = 500_000
+# Index entries that an indexing task holds at a time before it passes them on.
+HELD_ENTRIES = 500_000
 # Bytes of an entry that travel; the bucket stands for further bits.
 KEY_BYTES = 6
 # Shingles that one comparing task holds per part of a group.
@@ -123,6 +125,77 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield np.unique(hashes[a:b])
 
 
+def in_runs(found: Iterable[tuple[int, np.ndarray]], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The entries of many sets and the set that each belongs to, about ``most`` at a time."""
+    nodes, entries, held = [], [], 0
+    for node, some in found:
+        nodes.append(node)
+        entries.append(some)
+        held += len(some)
+        if held >= most:
+            yield np.concatenate(entries), np.repeat(np.array(nodes, dtype=np.int64), list(map(len, entries)))
+            nodes, entries, held = [], [], 0
+    if held:
+        yield np.concatenate(entries), np.repeat(np.array(nodes, dtype=np.int64), list(map(len, entries)))
+
+
+@dataclass(frozen=True)
+class SetIndex:
+    """How sets are indexed, and how their entries are dealt into buckets and packed."""
+
+    words: int
+    percent: int
+    bands: np.ndarray
+    plans: list[Allocation]
+    common: np.ndarray
+    buckets: int
+    lowest: int
+    node_bytes: int
+
+    def entries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set's node with its index entries, once for each band it is indexed in."""
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for node, values in zip(part.column(0).to_pylist(), _sets(part.column(1), self.words)):
+                    if not len(values):
+                        continue
+                    band = int(np.searchsorted(self.bands, len(values), side="right")) - 1
+                    yield node, segment_entries(values, band, self.plans[band], self.common)
+                    if band and -(-self.percent * len(values) // 100) < self.bands[band]:
+                        yield node, segment_entries(values, band - 1, self.plans[band - 1], self.common)
+
+    def rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Index entries of every set: bucket, entries, nodes, pairs.
+
+        Entries are handled in runs of about HELD_ENTRIES, so a task's memory
+        doesn't grow with its batches. Sets of a run that share an entry are
+        linked here, and only the first of them goes on to meet the others.
+        Entries travel packed, one row per bucket: they are most of what this
+        join moves, and as rows of their own they would take twice the room."""
+        for entry, owner in in_runs(self.entries(batches), HELD_ENTRIES):
+            order = np.lexsort([owner, entry])
+            entry, owner = entry[order], owner[order]
+            first = np.ones(len(entry), dtype=bool)
+            first[1:] = entry[1:] != entry[:-1]
+            heads, again = np.flatnonzero(first), np.flatnonzero(~first)
+            head, again = owner[heads[np.searchsorted(heads, again) - 1]], owner[again]
+            pairs = np.unique(np.stack([again, head], axis=1)[again != head], axis=0)
+            entry, owner = entry[first], owner[first]
+            bucket = ((entry >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            ends = [*starts[1:], len(entry)]
+            width = self.node_bytes
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(bucket[starts], pa.int32()),
+                    pa.array([packed(entry[a:b], KEY_BYTES) for a, b in zip(starts, ends)], pa.binary()),
+                    pa.array([packed(owner[a:b] - self.lowest, width) for a, b in zip(starts, ends)], pa.binary()),
+                    pa.array([packed(p.ravel() - self.lowest, width) for p in np.array_split(pairs, len(starts))], pa.binary()),
+                ],
+                names=["bucket", "entries", "nodes", "pairs"],
+            )
+
+
 def _shared_counts(values: list[np.ndarray], rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Number of shared shingles between each of ``rows`` and each of ``others``."""
     owner = np.repeat(np.arange(len(values)), [len(v) for v in values])
@@ -207,49 +280,13 @@ def _class_links(plain: DataFrame, measured: DataFrame, classes: DataFrame, word
     # At most (2 * mean set size / FREQUENT) shingles pass, whatever the number of texts.
     counts = counts.where(F.col("n") >= FREQUENT / 2 * measured.count()).select("frequent").toArrow()
     common = np.sort(counts.column(0).to_numpy().view(np.uint64))
-    shared = plain.sparkSession.sparkContext.broadcast((bands, plans, common))
+    shared = plain.sparkSession.sparkContext.broadcast(SetIndex(words, percent, bands, plans, common, buckets, lowest, node_bytes))
     marks = ["n_shingles", "mark", "check"]
     copies = reliable_checkpoint(measured.join(classes, marks).where(F.col("node") != F.col("first")).select("node").distinct())
     firsts = plain.where(F.col("node").isNotNull()).join(sized(copies), "node", "left_anti")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Index entries of every set. Sets of a batch that share an entry are
-        linked here, and only the first of them goes on to meet the others.
-        Entries travel packed, one row per bucket: they are most of what this
-        join moves, and as rows of their own they would take twice the room."""
-        bands, plans, common = shared.value
-        for batch in batches:
-            nodes, entries, owners = batch.column(0).to_numpy(), [np.zeros(0, np.uint64)], []
-            for part in slices(batch, "text"):
-                for values in _sets(part.column(1), words):
-                    band = int(np.searchsorted(bands, len(values), side="right")) - 1
-                    found = []
-                    if len(values):
-                        found.append(segment_entries(values, band, plans[band], common))
-                        if band and -(-percent * len(values) // 100) < bands[band]:
-                            found.append(segment_entries(values, band - 1, plans[band - 1], common))
-                    entries += found
-                    owners.append(sum(map(len, found)))
-            entry, owner = np.concatenate(entries), nodes[np.repeat(np.arange(len(owners)), owners)]
-            order = np.lexsort([owner, entry])
-            entry, owner = entry[order], owner[order]
-            first = np.ones(len(entry), dtype=bool)
-            first[1:] = entry[1:] != entry[:-1]
-            head = owner[np.flatnonzero(first)][np.cumsum(first) - 1] if len(entry) else owner
-            pairs = np.unique(np.stack([owner, head], axis=1)[~first & (owner != head)], axis=0)
-            entry, owner = entry[first], owner[first]
-            bucket = ((entry >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            ends = [*starts[1:], len(entry)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(bucket[starts], pa.int32()),
-                    pa.array([packed(entry[a:b], KEY_BYTES) for a, b in zip(starts, ends)], pa.binary()),
-                    pa.array([packed(owner[a:b] - lowest, node_bytes) for a, b in zip(starts, ends)], pa.binary()),
-                    pa.array([packed(p.ravel() - lowest, node_bytes) for p in np.array_split(pairs, max(1, len(starts)))][: len(starts)], pa.binary()),
-                ],
-                names=["bucket", "entries", "nodes", "pairs"],
-            )
+        return shared.value.rows(batches)
 
     def meet(rows: pa.Table) -> pa.Table:
         """Link the sets of a bucket that share an entry, each to the one before."""

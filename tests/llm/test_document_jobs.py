@@ -51,6 +51,11 @@ def test_bpe_round_trip_equals_the_tokenizer_library(spark):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_round_trip_takes_one_python_worker_per_task(spark):
+    coded = bpe.round_trip(_docs(spark, ["a", None]), _tokenizer("word_bpe_49k.json"))
+    assert coded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def _der(tag, body):
     size = len(body)
     return bytes([tag, size]) + body if size < 128 else bytes([tag, 0x82]) + size.to_bytes(2, "big") + body

@@ -157,3 +157,41 @@ def test_index_entries_travel_packed_and_meet_in_any_number_of_buckets(spark, mo
         monkeypatch.setattr(shingle_join, "BUCKET_ENTRIES", entries)
         found = shingle_join.similar_documents(docs.repartition(3)).select("doc_id", "component_id")
         assert sorted(tuple(r) for r in found.collect()) == want
+
+
+def test_indexing_memory_does_not_grow_with_the_batch(monkeypatch):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    monkeypatch.setattr(shingle_join, "HELD_ENTRIES", 20_000)
+    bands = shingle_join.size_bands(200, 80)
+    plans = [shingle_join.allocate(low, 20 * (after - 1) // 100, 1000) for low, after in zip(bands, bands[1:])]
+    index = shingle_join.SetIndex(5, 80, np.array(bands), plans, np.zeros(0, dtype=np.uint64), 7, 0, 4)
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(150)) for _ in range(1200)]
+
+    def batch(n):
+        return pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array((texts * 5)[:n])], names=["node", "text"])
+
+    def peak(n):
+        rows = batch(n)
+        tracemalloc.start()
+        for _ in index.rows([rows]):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(1200)  # makes tables that stay
+    assert peak(6000) < 1.3 * peak(1200)
+
+    # Node 1200 repeats the text of node 0 and is indexed much later.
+    found = {}
+    for rows in index.rows([batch(1201)]):
+        for bucket, entries, nodes, _ in zip(*(c.to_pylist() for c in rows.columns)):
+            entries, nodes = (shingle_join.unpacked(pa.chunked_array([[x]]), width) for x, width in ((entries, shingle_join.KEY_BYTES), (nodes, 4)))
+            for entry, node in zip(entries.tolist(), nodes.tolist()):
+                found.setdefault((bucket, entry), set()).add(node)
+    assert {0, 1200} in found.values()
+    assert set.union(*found.values()) == set(range(1201))
