load_typed_tables: decide on new lines in the pass that parses them

Symptom: A load wrote all parsed lines to scratch, read them back to find copies, and wrote them again before making its tables.
Evidence: On 0.09 GB of landed lines it read 22.7 million rows, shuffled 312 MB, used 0.43 GB of scratch disk and 983 CPU seconds a GB.
Fix: Lines are parsed, ranked and stored once; texts of valid lines are left out, and malformed lines sort last so the quarantine's scan skips the rest. Only files that came before take a second pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 1173 s, shuffle 3.25 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 2.05 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 203 -> 235 MB; at 6 GB of input CPU 4871 -> 4334 s, shuffle 20.04 -> 14.50 GB, spill 0.00 -> 0.00 GB, read 30.37 -> 12.67 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1173 -> 1019 s, shuffle 3.25 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 2.05 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 203 -> 235 MB.

@@ -88,13 +88,13 @@ class TypedTable:
             pending = pending.join(known, "line_id", "left_anti")
         return pending
 
-    def _loaded_before(self, parsed: DataFrame) -> DataFrame | None:
+    def _loaded_before(self, decided: DataFrame) -> DataFrame | None:
         """(file_name, line_no) loaded earlier from the files of these lines.
         Only the days on which those files landed are read."""
         files = self._read("files")
         if files is None:
             return None
-        names = sized(stored(parsed.where(F.col("file_name").isNotNull()).select("file_name").distinct(), "file-names")[0])
+        names = sized(stored(decided.where(F.col("file_name").isNotNull()).select("file_name").distinct(), "file-names")[0])
         days = [r[0] for r in files.join(names, "file_name", "left_semi").select("load_date").distinct().collect()]
         if not days:
             return None
@@ -111,16 +111,23 @@ class TypedTable:
         pending = self._pending(lines, through)
         if pending is None:
             return False
-        parsed, parsed_path = stored(ingest.PARSERS[self.source](pending), "parsed-lines")
+        parsed = ingest.PARSERS[self.source](pending)
+        malformed = F.col("reason").isNotNull()
         # Lines without a file, and malformed ones, stand alone, so no group is large.
-        alone = F.when(F.col("file_name").isNull() | F.col("reason").isNotNull(), F.col("line_id"))
-        order = Window.partitionBy("file_name", "line_no", alone).orderBy("landed_at", "line_id")
-        ranked = parsed.withColumn("_copy", F.row_number().over(order) > 1)
-        before = self._loaded_before(parsed)
+        alone = F.when(F.col("file_name").isNull() | malformed, F.col("line_id"))
+        # Malformed lines sort last, so the quarantine's scan skips the pages before them.
+        order = Window.partitionBy(malformed, "file_name", "line_no", alone).orderBy("landed_at", "line_id")
+        outcome = F.when(malformed, "malformed").when(F.row_number().over(order) > 1, "copy").otherwise("loaded")
+        # Only the quarantine needs a line's text, so that of valid lines isn't shuffled or stored.
+        parsed = parsed.withColumn("line", F.when(malformed, F.col("line")))
+        decided, path = stored(parsed.withColumn("outcome", outcome).drop("landed_at"), "decided-lines")
+        paths = [path]
+        before = self._loaded_before(decided)
         if before is not None:
-            ranked = ranked.join(before, ["file_name", "line_no"], "left").withColumn("_copy", F.col("_copy") | F.coalesce("_before", F.lit(False)))
-        outcome = F.when(F.col("reason").isNotNull(), "malformed").when(F.col("_copy"), "copy").otherwise("loaded")
-        decided, decided_path = stored(ranked.withColumn("outcome", outcome), "decided-lines")
+            again = (F.col("outcome") == "loaded") & F.col("_before").isNotNull()
+            joined = decided.join(before, ["file_name", "line_no"], "left")
+            decided, path = stored(joined.withColumn("outcome", F.when(again, "copy").otherwise(F.col("outcome"))), "decided-lines")
+            paths.append(path)
 
         def write(path: str) -> None:
             ingest.TYPED_ROWS[self.source](decided.where(F.col("outcome") == "loaded")).write.parquet(f"{path}/rows")
@@ -136,7 +143,7 @@ class TypedTable:
         number = int(loads[-1].split("=")[1]) + 1 if loads else 1
         if not publish_atomically(self.spark, write, f"{self.root}/load={number:06d}"):
             raise RuntimeError(f"another load of {self.source} finished first; run this one again")
-        for path in (parsed_path, decided_path):
+        for path in paths:
             remove_stored(self.spark, path)
         return True
 
@@ -153,8 +160,9 @@ def load_typed_tables(tables: dict[str, DataFrame], root: str, through: str | No
     for source, lines in tables.items():
         table = TypedTable(lines.sparkSession, root, source)
         table.load(lines, through)
-        if table.counts() is not None:
-            counts.append(table.counts())
+        loaded = table.counts()
+        if loaded is not None:
+            counts.append(loaded)
     if not counts:
         schema = "source string, load_date date, " + ", ".join(f"{name} long" for name in COUNTS)
         return next(iter(tables.values())).sparkSession.createDataFrame([], schema)

@@ -8,6 +8,7 @@ from rows import landing
 
 from linelens.operators import ingest
 from linelens.plans import jobs, typed_tables
+from linelens.session import stored
 from linelens.sources.landing import SALARIES, read_landing
 
 DAY = dt.datetime(2026, 1, 1, 5)
@@ -88,6 +89,41 @@ def test_typed_rows_equal_the_ingest_jobs_on_deduplicated_lines(spark, tmp_path)
         assert totals[source] == first.count()
 
 
+def test_a_first_load_stores_its_lines_once_and_only_malformed_texts(spark, tmp_path, monkeypatch):
+    texts = []
+
+    def noted(df, name):
+        table, path = stored(df, name)
+        texts.append(sorted(r["line"] for r in table.collect() if r["line"] is not None))
+        return table, path
+
+    monkeypatch.setattr(typed_tables, "stored", noted)
+    typed_tables.load_typed_tables({SALARIES: landing(spark, LINES)}, str(tmp_path / "t"))
+    assert texts == [["bad"]]
+
+
+def test_null_and_repeated_rows_are_counted_alike_in_one_load_or_two(spark, tmp_path):
+    # Made-up payroll lines: null texts, a file without line numbers, and rows that come twice.
+    odd = [
+        (1, "a", 1, _at(0), None),
+        (2, "a", 1, _at(0), "ENG 1"),
+        (2, "a", 1, _at(0), "ENG 1"),
+        (3, None, 4, _at(0), "OPS 2"),
+        (3, None, 4, _at(0), "OPS 2"),
+        (4, "b", None, _at(0), "HR 3"),
+        (5, "b", None, _at(0, 1), "HR 4"),
+        (6, "a", 1, _at(1), None),
+        (7, "a", 1, _at(1), "ENG 5"),
+        (8, "b", None, _at(1), ""),
+    ]
+    lines, one, two = landing(spark, odd), str(tmp_path / "one"), str(tmp_path / "two")
+    typed_tables.load_typed_tables({SALARIES: lines}, one)
+    typed_tables.load_typed_tables({SALARIES: lines}, two, through="2026-01-01")
+    typed_tables.load_typed_tables({SALARIES: lines}, two)
+    assert _state(spark, one) == _state(spark, two) == ([("01", 7, 3, 3, 1), ("02", 3, 0, 1, 2)], [2, 3, 4], [1, 6, 8])
+    assert {r["line"] for r in typed_tables.TypedTable(spark, two, SALARIES).quarantine().collect()} == {None, ""}
+
+
 def test_tables_without_lines_load_nothing(spark, tmp_path):
     empty = landing(spark, LINES).limit(0)
     assert typed_tables.load_typed_tables({SALARIES: empty}, str(tmp_path / "none")).count() == 0
