report_changes: get old and new sums and maxima from one pass

Symptom: Each of the twelve reports was computed twice, once over the earlier lines and once over all lines, with a scan and a parse each time.
Evidence: On 0.11 GB of landed lines it read 21.8 million rows, shuffled 111 MB and used 860 CPU seconds a GB.
Fix: Reports of sums and maxima are grouped by whether a line landed before the last day, and the two parts are combined. Mean salaries and distinct listeners don't combine and keep their two passes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1441 -> 931 s, shuffle 0.87 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6693 -> 4517 s, shuffle 5.01 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 20.29 -> 13.35 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 436 -> 705 MB; with hot keys, at 1 GB of input CPU 1594 -> 1265 s, shuffle 0.87 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.21 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -19,6 +19,9 @@ from ..session import reliable_checkpoint
 
 STD_FLAG = "1"
 
+# Long-distance minutes that make a caller a subscriber.
+STD_MINUTES = 60
+
 
 def is_std(calls_flag: Column | None = None) -> Column:
     return (calls_flag if calls_flag is not None else F.col("std_flag")) == STD_FLAG
@@ -38,18 +41,15 @@ def caller_std_minutes(calls: DataFrame) -> DataFrame:
     )
 
 
-def std_subscribers(calls: DataFrame, min_minutes: int = 60) -> DataFrame:
+def std_subscribers(calls: DataFrame, min_minutes: int | None = STD_MINUTES, by: tuple[str, ...] = ()) -> DataFrame:
     """Callers whose long-distance minutes total at least ``min_minutes``.
 
     Minutes are summed (partially per task, then per caller) and the
-    threshold applies to the final total only.
+    threshold applies to the final total only, for each value of the columns
+    ``by``. None keeps every total, for totals that are yet to be added up.
     """
-    return (
-        calls.where(is_std())
-        .groupBy("caller")
-        .agg(F.sum(call_minutes()).cast("long").alias("total_minutes"))
-        .where(F.col("total_minutes") >= min_minutes)
-    )
+    totals = calls.where(is_std()).groupBy(*by, "caller").agg(F.sum(call_minutes()).cast("long").alias("total_minutes"))
+    return totals if min_minutes is None else totals.where(F.col("total_minutes") >= min_minutes)
 
 
 def caller_call_summary(calls: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ otherwise. ``ingest_*`` keeps the valid rows in their typed schema and
 line lands in exactly one of them.
 
 All parsing is column expressions (splits, regexes, guarded casts), so it is
-fused into the scan's generated code and never leaves the JVM.
+fused into the scan's generated code and never leaves the JVM. Columns of the
+lines that ``keep`` names are added to the typed rows.
 """
 
 from __future__ import annotations
@@ -100,8 +101,8 @@ def parse_temperatures(lines: DataFrame) -> DataFrame:
     ).drop("_t")
 
 
-def ingest_temperatures(lines: DataFrame) -> DataFrame:
-    return valid(parse_temperatures(lines)).select("line_id", "year", "temperature")
+def ingest_temperatures(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return valid(parse_temperatures(lines)).select("line_id", "year", "temperature", *keep)
 
 
 # ------------------------------------------------------------------ weather
@@ -147,8 +148,8 @@ def parse_weather(lines: DataFrame) -> DataFrame:
     ).drop("_bad_max", "_bad_min")
 
 
-def ingest_weather(lines: DataFrame) -> DataFrame:
-    return valid(parse_weather(lines)).select("line_id", "station_id", "obs_date", "t_max", "t_min")
+def ingest_weather(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return valid(parse_weather(lines)).select("line_id", "station_id", "obs_date", "t_max", "t_min", *keep)
 
 
 # ------------------------------------------------------------------ patents
@@ -177,19 +178,20 @@ def parse_citations(lines: DataFrame) -> DataFrame:
     ).drop("_n")
 
 
-def ingest_patent_pairs(lines: DataFrame) -> DataFrame:
+def ingest_patent_pairs(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per citation pair: line_id, pair_no (1-based), patent_id, related_id."""
-    return _patent_pairs(valid(parse_citations(lines)))
+    return _patent_pairs(valid(parse_citations(lines)), keep)
 
 
-def _patent_pairs(parsed: DataFrame) -> DataFrame:
+def _patent_pairs(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return parsed.select(
-        "line_id", F.posexplode("pairs").alias("pos", "pair")
+        "line_id", F.posexplode("pairs").alias("pos", "pair"), *keep
     ).select(
         "line_id",
         (F.col("pos") + 1).cast("int").alias("pair_no"),
         F.col("pair.patent_id").alias("patent_id"),
         F.col("pair.related_id").alias("related_id"),
+        *keep,
     )
 
 
@@ -232,8 +234,8 @@ def parse_calls(lines: DataFrame) -> DataFrame:
 CALL_COLUMNS = ("line_id", "caller", "callee", "start_ts", "end_ts", "std_flag")
 
 
-def ingest_calls(lines: DataFrame) -> DataFrame:
-    return valid(parse_calls(lines)).select(*CALL_COLUMNS)
+def ingest_calls(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return valid(parse_calls(lines)).select(*CALL_COLUMNS, *keep)
 
 
 # -------------------------------------------------------------------- plays
@@ -268,9 +270,9 @@ def parse_plays(lines: DataFrame, fields: tuple[str, ...] = PLAY_FIELDS) -> Data
     return typed.select("*", _first_reason(*checks).alias("reason")).drop("_t")
 
 
-def ingest_plays(lines: DataFrame, fields: tuple[str, ...] = PLAY_FIELDS) -> DataFrame:
+def ingest_plays(lines: DataFrame, fields: tuple[str, ...] = PLAY_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid play rows; fields outside ``fields`` are not checked and may be null."""
-    return valid(parse_plays(lines, fields)).select("line_id", *PLAY_FIELDS)
+    return valid(parse_plays(lines, fields)).select("line_id", *PLAY_FIELDS, *keep)
 
 
 # ------------------------------------------------------------- quarantine

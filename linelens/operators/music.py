@@ -3,7 +3,7 @@
 Input is the typed output of ``ingest_plays`` (line_id, user_id, track_id,
 shared, radio, skipped). ``track_id`` is text ('007' and '7' are different
 tracks) while ``user_id`` is an integer ('007' and '7' are one user). Every
-valid line is a play, repeats included.
+valid line is a play, repeats included. ``by`` names columns to group by as well.
 """
 
 from __future__ import annotations
@@ -36,25 +36,25 @@ def track_unique_listeners(plays: DataFrame) -> DataFrame:
     return plays.groupBy("track_id").agg(F.count_distinct("user_id").alias("unique_listeners"))
 
 
-def track_total_plays(plays: DataFrame) -> DataFrame:
+def track_total_plays(plays: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Play rows per track: (track_id, total_plays)."""
-    return plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("total_plays"))
+    return plays.groupBy(*by, "track_id").agg(F.count(F.lit(1)).alias("total_plays"))
 
 
-def track_shares(plays: DataFrame) -> DataFrame:
+def track_shares(plays: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Total share count per track, zero totals kept: (track_id, shares)."""
-    return plays.groupBy("track_id").agg(F.sum("shared").cast("long").alias("shares"))
+    return plays.groupBy(*by, "track_id").agg(F.sum("shared").cast("long").alias("shares"))
 
 
-def track_radio_plays(plays: DataFrame) -> DataFrame:
+def track_radio_plays(plays: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Total radio plays per track, zero totals kept: (track_id, radio_plays)."""
-    return plays.groupBy("track_id").agg(F.sum("radio").cast("long").alias("radio_plays"))
+    return plays.groupBy(*by, "track_id").agg(F.sum("radio").cast("long").alias("radio_plays"))
 
 
-def track_skips(plays: DataFrame) -> DataFrame:
+def track_skips(plays: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per track: total_plays, skips (sum of the skip field) and radio_skips
     (rows both on radio and skipped)."""
-    return plays.groupBy("track_id").agg(
+    return plays.groupBy(*by, "track_id").agg(
         F.count(F.lit(1)).alias("total_plays"),
         F.sum("skipped").cast("long").alias("skips"),
         F.count_if(_radio_skip()).alias("radio_skips"),

@@ -16,9 +16,10 @@ from ..functions.reach import BLOCK_EDGES, circle_groups, highest_reachable
 from ..session import reliable_checkpoint, remove_stored, scratch_path, stored
 
 
-def patent_pair_count(pairs: DataFrame) -> DataFrame:
-    """Pairs per citing patent, duplicates counted: (patent_id, pair_count)."""
-    return pairs.groupBy("patent_id").agg(F.count(F.lit(1)).alias("pair_count"))
+def patent_pair_count(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs per citing patent, duplicates counted: (patent_id, pair_count), for
+    each value of the columns ``by``."""
+    return pairs.groupBy(*by, "patent_id").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
 def patent_distinct_related(pairs: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def max_temperature(readings: DataFrame) -> DataFrame:
-    """True maximum reading per year (negative when all readings are)."""
-    return readings.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
+def max_temperature(readings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """True maximum reading per year (negative when all readings are), for each
+    value of the columns ``by``."""
+    return readings.groupBy(*by, "year").agg(F.max("temperature").alias("max_temperature"))
 
 
 def yearly_temperature_stats(readings: DataFrame) -> DataFrame:

@@ -23,20 +23,22 @@ def tokens(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, F.explode(word_tokens(F.col("line"))).alias("word"))
 
 
-def word_count(lines: DataFrame) -> DataFrame:
-    """Occurrences of every distinct token: (word, occurrences)."""
-    return tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+def word_count(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Occurrences of every distinct token: (word, occurrences), for each value
+    of the columns ``by``."""
+    return tokens(lines, *by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def word_length_histogram(lines: DataFrame) -> DataFrame:
-    """Token occurrences per token length in UTF-16 units: (word_length, occurrences).
+def word_length_histogram(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Token occurrences per token length in UTF-16 units: (word_length,
+    occurrences), for each value of the columns ``by``.
 
     The length is computed per occurrence and grouped directly, so the
     shuffle carries one partial count per length and task, not the words.
     """
     return (
-        tokens(lines)
-        .groupBy(utf16_length(F.col("word")).alias("word_length"))
+        tokens(lines, *by)
+        .groupBy(*by, utf16_length(F.col("word")).alias("word_length"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
 

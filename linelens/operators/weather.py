@@ -30,12 +30,15 @@ def _labelled(records: DataFrame, hot_above: float, cold_below: float, *keep: st
     return records.where(hot | cold).select(*keep, "obs_date", F.inline(entries))
 
 
-def hot_cold_days(records: DataFrame, hot_above: float = 40.0, cold_below: float = 10.0) -> DataFrame:
+def hot_cold_days(
+    records: DataFrame, hot_above: float = 40.0, cold_below: float = 10.0, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Per (label, obs_date) over all stations: the hottest qualifying
-    maximum ('Hot Day') or the warmest qualifying minimum ('Cold Day')."""
+    maximum ('Hot Day') or the warmest qualifying minimum ('Cold Day'), for each
+    value of the columns ``by``."""
     return (
-        _labelled(records, hot_above, cold_below)
-        .groupBy("label", "obs_date")
+        _labelled(records, hot_above, cold_below, *by)
+        .groupBy(*by, "label", "obs_date")
         .agg(F.max("temperature").alias("temperature"))
     )
 

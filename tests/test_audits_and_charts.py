@@ -69,6 +69,42 @@ def test_changes_turn_the_old_reports_into_the_new(spark):
         assert {k: round(v, 5) for k, v in old.items() if v is not None} == {k: round(v, 5) for k, v in new.items()}
 
 
+def test_changes_of_odd_lines_equal_two_separate_results(spark):
+    first, last = dt.datetime(2026, 1, 1, 5), dt.datetime(2026, 1, 2, 5)
+    call = "{}|Z|2026-01-01 09:00:00|2026-01-01 {}:00|1"
+    # Made-up lines: (landed first, landed last) per table, with null, empty and repeated ones.
+    texts = {
+        "text_lines": (["a b a", None, ""], ["a c", "a c", None]),
+        "salary_lines": (["ENG 10", "ENG 10", " 5", None], ["ENG 40", "OPS 1", "bad"]),
+        "temperature_lines": (["1990,-3", "1991,4"], ["1990,-1", "1991,2", ","]),
+        "weather_lines": ([], []),
+        "citation_lines": (["1 2 1 2", "3 4"], ["1 5", "", "7"]),
+        # One caller reaches an hour on the last day, one falls below it, one stays below.
+        "call_log_lines": ([call.format("up", "09:50"), call.format("down", "10:10"), call.format("low", "09:01")],
+                           [call.format("up", "09:10"), call.format("down", "08:40"), call.format("low", "09:01"), None]),
+        "play_log_lines": (["1,a,1,1,1", "1,a,1,1,1", "2, ,0,0,0"], ["1,a,0,1,0", "3,b,x,1,1", "4,b", "5,a,2", None]),
+    }
+    tables = {
+        name: landing(spark, [(k, None, None, at, line) for k, (at, line) in enumerate([(first, x) for x in old] + [(last, x) for x in new])] or [(0, None, None, last, None)])
+        for name, (old, new) in texts.items()
+    }
+    want = set()
+    for job, (table, result, keys) in changes.REPORTS.items():
+        old, new = (
+            {(r["report_key"], r["measure"]): r["v"] for r in changes._figures(result(lines), keys, "v").collect()}
+            for lines in (tables[table].where(F.col("landed_at") < last), tables[table])
+        )
+        want |= {(job, *k, old.get(k), new.get(k)) for k in old | new if old.get(k) != new.get(k)}
+    assert {tuple(r) for r in changes.report_changes(tables).collect()} == want
+    assert {r[1:] for r in want if r[0] == "std_subscribers"} == {("up", "total_minutes", None, 60.0), ("down", "total_minutes", 70.0, None)}
+
+
+def test_changes_read_a_table_once_per_report_of_sums_or_maxima(spark):
+    plan = jobs.report_changes(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    # Two reports take a second pass, and each one asks for its table's last day.
+    assert plan.count("Relation [") == 2 * len(changes.REPORTS) + 2
+
+
 def test_number_codes_last_and_tell_nothing(spark, tmp_path):
     folder = data_dir("odd")
     calls = {r["line_id"]: r for r in jobs.calls(spark, folder).collect()}
