@@ -7,7 +7,7 @@ import random
 import pytest
 from rows import landing
 
-from linelens.functions.frames import running_total
+from linelens.functions.frames import running_total, split_join
 from linelens.operators import calls, ingest, models, music, text
 
 START = dt.datetime(2026, 1, 1)
@@ -128,3 +128,22 @@ def test_overlaps_of_very_long_and_very_many_calls(spark, part_rows):
             if i < j and caller == other and a < d and c < b:
                 want[i, j] = (caller, int((min(b, d) - max(a, c)).total_seconds()))
     assert {(r["line_a"], r["line_b"]): (r["caller"], r["overlap_seconds"]) for r in got} == want and len(got) == len(want)
+
+
+def test_only_callers_with_many_calls_have_their_buckets_counted(spark, monkeypatch):
+    counted = []
+
+    def noted(left, right, *options):
+        counted.extend({r["caller"] for r in side.collect()} for side in options[-1])
+        return split_join(left, right, *options)
+
+    monkeypatch.setattr(calls, "split_join", noted)
+    minute = dt.timedelta(minutes=1)
+    typed = _calls(spark, [("many", START, START + k * minute) for k in range(1, 6)] + [("few", START, START + k * minute) for k in (1, 90)])
+    # Made up: calls without a caller or an end, and one whose row comes twice.
+    odd = spark.createDataFrame([(8, None, START, START + minute), (10, "few", START, None), (9, "few", START, START + minute), (9, "few", START, START + minute)],
+                                "line_id bigint, caller string, start_ts timestamp, end_ts timestamp")
+    pairs = calls.overlapping_calls(typed.select(odd.columns).unionByName(odd), part_rows=4).collect()
+    assert counted == [{"many"}, {"many"}]
+    many = [("many", a, b, 60 * a) for a in range(1, 6) for b in range(a + 1, 6)]
+    assert sorted(tuple(r) for r in pairs) == sorted([*many, ("few", 6, 7, 60), *2 * [("few", 6, 9, 60)], *2 * [("few", 7, 9, 60)]])
